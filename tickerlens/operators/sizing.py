@@ -1,0 +1,32 @@
+"""Broadcast only what is proven small.
+
+A dimension (listed symbols, the removal words, the lexicon, a table of days) is
+broadcast to every task only after a bounded count shows it fits; beyond the bound
+the plan keeps Spark's shuffle join, which is slower but never runs out of memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Default row bound for broadcasting a dimension table.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is proven to have at most ``max_rows`` rows."""
+    return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def collect_bounded(df: DataFrame, max_rows: int) -> list:
+    """Collect a small table to the driver, failing if it exceeds ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows to collect, found more")
+    return rows
