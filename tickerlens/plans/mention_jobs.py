@@ -215,7 +215,8 @@ def backfill(spark: SparkSession, inputs: MentionInputs, store: MentionStore,
     replaces it, so no day is ever doubled or left partial.  ``max_days`` bounds
     the days handled by this call.  Returns the days written.
     """
-    todo = [d for d in _days(start, end) if d not in done.days()]
+    recorded = done.days()
+    todo = [d for d in _days(start, end) if d not in recorded]
     if max_days is not None:
         todo = todo[:max_days]
     if not todo:
@@ -225,8 +226,13 @@ def backfill(spark: SparkSession, inputs: MentionInputs, store: MentionStore,
      .where(F.col("run_date").isin(todo))
      .write.partitionBy("run_date").parquet(staged_path))
     staged = spark.read.schema(schemas.MENTIONS).parquet(staged_path)
+    with_rows = {r.run_date for r in collect_bounded(staged.select("run_date").distinct(),
+                                                     MAX_DAYS)}
     for day in todo:
-        store.replace_days(staged.where(F.col("run_date") == F.lit(day)), [day])
+        if day in with_rows:
+            store.write_day(staged.where(F.col("run_date") == F.lit(day)))
+        else:
+            store.clear_days([day])
         done.mark(day)
     return todo
 

@@ -70,13 +70,18 @@ class MentionStore:
         """
         written = {r.run_date for r in collect_bounded(
             rows.select("run_date").distinct(), MAX_DAYS_PER_WRITE)}
+        self.write_day(rows)
+        self.clear_days(sorted(set(days) - written))
+
+    def write_day(self, rows: DataFrame) -> None:
+        """Replace the days present in ``rows`` (a dynamic partition overwrite)."""
         (self._writer(rows).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path))
-        empty = sorted(set(days) - written)
-        if empty and self.exists():
-            self._clear_days(empty)
 
-    def _clear_days(self, days: list[_dt.date]) -> None:
+    def clear_days(self, days: list[_dt.date]) -> None:
+        """Leave the listed days without rows."""
+        if not days or not self.exists():
+            return
         view = f"mention_store_{uuid.uuid4().hex[:10]}"
         self.spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet "
                        f"OPTIONS (path '{self.path}')")
