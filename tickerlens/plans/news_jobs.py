@@ -77,3 +77,27 @@ def run_mentions_vs_news_volume(spark, tables_dir) -> DataFrame:
     counts = calendar_counts(MentionInputs.load(spark, tables_dir))
     volume = N.headline_volume(N.headline_history(_pages(spark, tables_dir)))
     return mentions_vs_news_volume(counts, volume)
+
+
+# -- reference SQL (DuckDB) over tables registered as views ---------------------------
+
+#: Landed pages and tickers per fetch day and status.
+PAGE_FETCH_STATUS_SQL = """
+WITH d AS (
+  SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date, status,
+         split_part(page_key, '_', 1) AS ticker, page_key, fetched_at
+  FROM news_pages)
+SELECT fetch_date, status, CAST(COUNT(*) AS BIGINT) AS pages,
+       CAST(COUNT(DISTINCT ticker) AS BIGINT) AS tickers
+FROM d GROUP BY fetch_date, status
+"""
+
+#: Each ticker's latest good page.
+NEWS_PAGES_LATEST_SQL = """
+SELECT ticker, page_key, fetched_at, status, html FROM (
+  SELECT split_part(page_key, '_', 1) AS ticker, *,
+         ROW_NUMBER() OVER (PARTITION BY split_part(page_key, '_', 1)
+                            ORDER BY fetched_at DESC, page_key ASC) AS rn
+  FROM news_pages WHERE status BETWEEN 200 AND 299) t
+WHERE rn = 1
+"""

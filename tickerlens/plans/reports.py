@@ -27,8 +27,12 @@ DEFAULT_START = _dt.date(2021, 7, 23)
 #: Base address of the quote pages the sentiment job fetches, one per ticker.
 QUOTE_PAGE_BASE = "https://finviz.com/quote.ashx?t="
 
-RANK_ORDER = [F.col("submission_count").desc(), F.col("symbol").asc_nulls_first(),
-              F.col("name").asc_nulls_first(), F.col("exchange").asc_nulls_first()]
+
+
+def rank_order() -> list:
+    """Most mentioned first, then symbol, name and exchange by code point, nulls first."""
+    return [F.col("submission_count").desc(), F.col("symbol").asc_nulls_first(),
+            F.col("name").asc_nulls_first(), F.col("exchange").asc_nulls_first()]
 
 
 def since(history: DataFrame, start=DEFAULT_START) -> DataFrame:
@@ -45,7 +49,7 @@ def mention_totals(rows: DataFrame) -> DataFrame:
 
 def rank_totals(totals: DataFrame) -> DataFrame:
     """Number the totals: most mentioned first, ties by symbol, name, exchange."""
-    position = F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("long")
+    position = F.row_number().over(Window.orderBy(*rank_order())).cast("long")
     return totals.select(position.alias("position"), "symbol", "name", "exchange",
                          "submission_count")
 
@@ -189,3 +193,92 @@ def run_history_audit(spark, tables_dir):
 
 def run_news_fetch_list(spark, tables_dir, base=QUOTE_PAGE_BASE):
     return news_fetch_list(_history(spark, tables_dir), base)
+
+
+# -- reference SQL (DuckDB) for the reports, over tables registered as views ----------
+
+#: Stored rows since the dashboard's default start, in the current layout.
+MENTIONS_SINCE_SQL = """
+SELECT symbol, mention_count, CAST(timezone('UTC', run_date) AS DATE) AS run_date, name, exchange
+FROM mention_history
+WHERE CAST(timezone('UTC', run_date) AS DATE) >= DATE '2021-07-23'
+"""
+
+#: Totals per symbol, name and exchange over the whole history.
+MENTION_TOTALS_SQL = """
+SELECT symbol, name, exchange, CAST(SUM(mention_count) AS BIGINT) AS submission_count
+FROM mention_history GROUP BY symbol, name, exchange
+"""
+
+#: The ranked dashboard table since the default start.
+LEADERBOARD_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY submission_count DESC, symbol ASC NULLS FIRST,
+                               name ASC NULLS FIRST, exchange ASC NULLS FIRST) AS BIGINT)
+         AS position, symbol, name, exchange, submission_count
+FROM (SELECT symbol, name, exchange, CAST(SUM(mention_count) AS BIGINT) AS submission_count
+      FROM mention_history
+      WHERE CAST(timezone('UTC', run_date) AS DATE) >= DATE '2021-07-23'
+      GROUP BY symbol, name, exchange) t
+"""
+
+#: The word-cloud input: the hundred best-ranked rows with at least one mention.
+TOP_SYMBOLS_SQL = f"""
+SELECT * FROM ({LEADERBOARD_SQL}) b WHERE position <= 100 AND submission_count >= 1
+"""
+
+#: Word sizes and colour classes for the top symbols.
+CLOUD_WEIGHTS_SQL = f"""
+SELECT position, symbol, name, exchange, submission_count,
+       1.0 + 7.0 * submission_count / MAX(submission_count) OVER () AS size,
+       CAST(CEIL(8.0 * submission_count / MAX(submission_count) OVER ()) AS INTEGER) AS colour
+FROM ({TOP_SYMBOLS_SQL}) t
+"""
+
+#: Distinct symbols stored since the default start.
+SYMBOL_OPTIONS_SQL = """
+SELECT DISTINCT symbol FROM mention_history
+WHERE CAST(timezone('UTC', run_date) AS DATE) >= DATE '2021-07-23'
+"""
+
+#: The most mentioned symbol's stored rows since the default start.
+MENTION_SERIES_SQL = f"""
+SELECT CAST(timezone('UTC', run_date) AS DATE) AS run_date, mention_count
+FROM mention_history
+WHERE CAST(timezone('UTC', run_date) AS DATE) >= DATE '2021-07-23'
+  AND symbol = (SELECT symbol FROM ({LEADERBOARD_SQL}) b WHERE position = 1)
+"""
+
+#: The first page of ten rows of the ranked table, no search.
+LEADERBOARD_PAGE_SQL = f"""
+SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY submission_count DESC, position) AS BIGINT) AS page_row
+FROM ({LEADERBOARD_SQL}) b
+QUALIFY page_row <= 10
+"""
+
+#: History in the current layout with exact repeats collapsed.
+HISTORY_NORMALIZE_SQL = """
+SELECT DISTINCT symbol, mention_count, CAST(timezone('UTC', run_date) AS DATE) AS run_date,
+       name, exchange
+FROM mention_history
+"""
+
+#: Missing and repeated days between the first and last stored day.
+HISTORY_AUDIT_SQL = """
+WITH rows AS (
+  SELECT symbol, mention_count, CAST(timezone('UTC', run_date) AS DATE) AS d, name, exchange
+  FROM mention_history),
+copies AS (
+  SELECT d, COUNT(*) AS c FROM rows GROUP BY symbol, mention_count, d, name, exchange),
+per_day AS (SELECT d, CAST(SUM(c) AS BIGINT) AS n, MAX(c) > 1 AS rep FROM copies GROUP BY d),
+cal AS (
+  SELECT CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS d FROM per_day)
+SELECT cal.d AS run_date, 'missing' AS problem, CAST(0 AS BIGINT) AS rows
+FROM cal LEFT JOIN per_day p ON cal.d = p.d WHERE p.d IS NULL
+UNION ALL
+SELECT d AS run_date, 'repeated' AS problem, n AS rows FROM per_day WHERE rep
+"""
+
+#: One quote-page address per symbol ever stored.
+NEWS_FETCH_LIST_SQL = f"""
+SELECT DISTINCT symbol, '{QUOTE_PAGE_BASE}' || symbol AS url FROM mention_history
+"""
