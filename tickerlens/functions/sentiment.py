@@ -130,6 +130,11 @@ def _in(word: Column, options: tuple[str, ...]) -> Column:
     return F.coalesce(word.isin(*options), F.lit(False))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (keeps expression trees small)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def word_valences(ws: Column, cap_diff: Column) -> Column:
     """Adjusted valence of every word of ``ws`` (an array column reference)."""
     boosters = _booster_map()
@@ -143,42 +148,42 @@ def word_valences(ws: Column, cap_diff: Column) -> Column:
         skip = (F.map_contains_key(boosters, x["lw"])
                 | ((x["lw"] == "kind") & F.coalesce(nxt["lw"] == "of", F.lit(False)))
                 | x["v"].isNull())
-        base = x["v"]
-        emphasized = F.when(x["up"] & cap_diff,
-                            F.when(base > 0, base + CAPS_INCREMENT)
-                            .otherwise(base - CAPS_INCREMENT)).otherwise(base)
+        emphasized = _let(x["v"], lambda base: F.when(
+            x["up"] & cap_diff, F.when(base > 0, base + CAPS_INCREMENT)
+            .otherwise(base - CAPS_INCREMENT)).otherwise(base))
+        w1, w2, w3 = _at(ws, i - 1)["w"], _at(ws, i - 2)["w"], _at(ws, i - 3)["w"]
 
         def step(acc, k):
-            prev = _at(ws, i - k)
-            b = booster_value(prev["lw"])
-            signed = F.when(acc < 0, -b).otherwise(b)
-            capped = F.when((b != 0) & prev["up"] & cap_diff,
-                            F.when(acc > 0, signed + CAPS_INCREMENT)
-                            .otherwise(signed - CAPS_INCREMENT)).otherwise(signed)
-            scaled = (F.when(k == 2, capped * 0.95).when(k == 3, capped * 0.9)
-                      .otherwise(capped))
-            boosted = acc + scaled
-            w1, w2, w3 = _at(ws, i - 1)["w"], _at(ws, i - 2)["w"], _at(ws, i - 3)["w"]
-            never_near = ((k == 2) & F.coalesce(w2 == "never", F.lit(False))
-                          & _in(w1, ("so", "this")))
-            never_far = ((k == 3) & ((F.coalesce(w3 == "never", F.lit(False))
-                                      & _in(w2, ("so", "this")))
-                                     | _in(w1, ("so", "this"))))
-            negated = (F.when(never_near, boosted * 1.5)
-                       .when(never_far, boosted * 1.25)
-                       .when(_negated(prev["lw"]), boosted * NEGATION_SCALAR)
-                       .otherwise(boosted))
-            with_idioms = F.when(k == 3, _idioms(negated, ws, i, x, idioms, boosters)) \
-                .otherwise(negated)
-            applies = (i >= k) & prev["v"].isNull()
-            return F.when(applies, with_idioms).otherwise(acc)
+            def with_prev(prev):
+                def boost(b):
+                    signed = F.when(acc < 0, -b).otherwise(b)
+                    capped = _let(signed, lambda sg: F.when(
+                        (b != 0) & prev["up"] & cap_diff,
+                        F.when(acc > 0, sg + CAPS_INCREMENT).otherwise(sg - CAPS_INCREMENT))
+                        .otherwise(sg))
+                    scale = F.when(k == 2, F.lit(0.95)).when(k == 3, F.lit(0.9)).otherwise(1.0)
+                    return acc + capped * scale
+
+                never_near = ((k == 2) & F.coalesce(w2 == "never", F.lit(False))
+                              & _in(w1, ("so", "this")))
+                never_far = ((k == 3) & ((F.coalesce(w3 == "never", F.lit(False))
+                                          & _in(w2, ("so", "this")))
+                                         | _in(w1, ("so", "this"))))
+                factor = (F.when(never_near, F.lit(1.5)).when(never_far, F.lit(1.25))
+                          .when(_negated(prev["lw"]), F.lit(NEGATION_SCALAR)).otherwise(1.0))
+                negated = _let(boost(booster_value(prev["lw"])), lambda bo: bo * factor)
+                adjusted = _let(negated, lambda ng: F.when(
+                    k == 3, _idioms(ng, ws, i, x, idioms, boosters)).otherwise(ng))
+                return F.when((i >= k) & prev["v"].isNull(), adjusted).otherwise(acc)
+
+            return _let(_at(ws, i - k), with_prev)
 
         folded = F.aggregate(F.sequence(F.lit(1), F.lit(3)), emphasized, step)
         p1, p2 = _at(ws, i - 1), _at(ws, i - 2)
         least_1 = (i > 0) & p1["v"].isNull() & F.coalesce(p1["lw"] == "least", F.lit(False))
         not_at_least = ~((i > 1) & _in(p2["lw"], ("at", "very")))
-        least = F.when(least_1 & not_at_least, folded * NEGATION_SCALAR).otherwise(folded)
-        return F.when(skip, F.lit(0.0)).otherwise(least)
+        factor = F.when(least_1 & not_at_least, F.lit(NEGATION_SCALAR)).otherwise(1.0)
+        return F.when(skip, F.lit(0.0)).otherwise(folded * factor)
 
     return F.transform(ws, valence)
 
@@ -191,14 +196,14 @@ def _idioms(acc: Column, ws: Column, i: Column, x, idioms: Column, boosters: Col
                  F.concat_ws(" ", w2, w1), F.concat_ws(" ", w3, w2, w1),
                  F.concat_ws(" ", w3, w2)]
     idiom = F.coalesce(*[F.try_element_at(idioms, s) for s in sequences])
-    value = F.coalesce(idiom, acc)
     zero_one = F.when(n1.isNotNull(), F.try_element_at(boosters, F.concat_ws(" ", w, n1)))
     zero_one_two = F.when(n2.isNotNull(),
                           F.try_element_at(boosters, F.concat_ws(" ", w, n1, n2)))
-    value = value + F.coalesce(zero_one, F.lit(0.0)) + F.coalesce(zero_one_two, F.lit(0.0))
     dampened = (F.map_contains_key(boosters, F.concat_ws(" ", w3, w2))
                 | F.map_contains_key(boosters, F.concat_ws(" ", w2, w1)))
-    return F.when(dampened, value - BOOSTER_DECREMENT).otherwise(value)
+    value = (F.coalesce(idiom, acc) + F.coalesce(zero_one, F.lit(0.0))
+             + F.coalesce(zero_one_two, F.lit(0.0)))
+    return value - F.when(dampened, F.lit(BOOSTER_DECREMENT)).otherwise(0.0)
 
 
 def contrast(valences: Column, ws: Column) -> Column:
@@ -223,22 +228,43 @@ def punctuation_amplifier(text: Column) -> Column:
 
 def polarity(valences: Column, text: Column) -> Column:
     """``struct(neg, neu, pos, compound)`` from adjusted valences and the raw text."""
-    total = F.aggregate(valences, F.lit(0.0), lambda a, s: a + s)
-    amp = punctuation_amplifier(text)
-    emphasized = F.when(total > 0, total + amp).when(total < 0, total - amp).otherwise(total)
-    compound = emphasized / F.sqrt(emphasized * emphasized + NORMALIZATION_ALPHA)
-    compound = F.least(F.greatest(compound, F.lit(-1.0)), F.lit(1.0))
-    pos_sum = F.aggregate(valences, F.lit(0.0), lambda a, s: a + F.when(s > 0, s + 1).otherwise(0.0))
-    neg_sum = F.aggregate(valences, F.lit(0.0), lambda a, s: a + F.when(s < 0, s - 1).otherwise(0.0))
-    neutral = F.aggregate(valences, F.lit(0.0), lambda a, s: a + F.when(s == 0, 1.0).otherwise(0.0))
-    pos_adj = F.when(pos_sum > F.abs(neg_sum), pos_sum + amp).otherwise(pos_sum)
-    neg_adj = F.when(pos_sum < F.abs(neg_sum), neg_sum - amp).otherwise(neg_sum)
-    denom = pos_adj + F.abs(neg_adj) + neutral
+    sums = F.aggregate(
+        valences,
+        F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("pos"), F.lit(0.0).alias("neg"),
+                 F.lit(0.0).alias("neu")),
+        lambda a, s: F.struct(
+            (a["total"] + s).alias("total"),
+            (a["pos"] + F.when(s > 0, s + 1).otherwise(0.0)).alias("pos"),
+            (a["neg"] + F.when(s < 0, s - 1).otherwise(0.0)).alias("neg"),
+            (a["neu"] + F.when(s == 0, 1.0).otherwise(0.0)).alias("neu")))
     empty = F.size(valences) == 0
 
-    def share(x):
-        return F.when(empty | (denom == 0), F.lit(0.0)).otherwise(F.round(F.abs(x / denom), 3))
+    def scores(t):
+        amp = punctuation_amplifier(text)
+
+        def with_amp(a):
+            total = t["total"]
+            emphasized = total + F.when(total > 0, a).when(total < 0, -a).otherwise(0.0)
+            compound = _let(emphasized, lambda e: F.least(F.greatest(
+                e / F.sqrt(e * e + NORMALIZATION_ALPHA), F.lit(-1.0)), F.lit(1.0)))
+            pos_adj = F.when(t["pos"] > F.abs(t["neg"]), t["pos"] + a).otherwise(t["pos"])
+            neg_adj = F.when(t["pos"] < F.abs(t["neg"]), t["neg"] - a).otherwise(t["neg"])
+
+            def parts(p):
+                denom = p["pos"] + F.abs(p["neg"]) + p["neu"]
+
+                def share(x):
+                    return F.when(empty | (denom == 0), F.lit(0.0)) \
+                        .otherwise(F.round(F.abs(x / denom), 3))
+
+                return F.struct(share(p["neg"]).alias("neg"), share(p["neu"]).alias("neu"),
+                                share(p["pos"]).alias("pos"),
+                                F.when(empty, F.lit(0.0)).otherwise(F.round(compound, 4))
+                                .alias("compound"))
+
+            return _let(F.struct(pos_adj.alias("pos"), neg_adj.alias("neg"),
+                                 t["neu"].alias("neu")), parts)
+
+        return _let(amp, with_amp)
 
-    return F.struct(share(neg_adj).alias("neg"), share(neutral).alias("neu"),
-                    share(pos_adj).alias("pos"),
-                    F.when(empty, F.lit(0.0)).otherwise(F.round(compound, 4)).alias("compound"))
+    return _let(sums, scores)

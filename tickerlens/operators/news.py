@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions.html import carry_dates, dated_records, has_news_table, parse_news_date
 from tickerlens.functions.text import ticker_of_page_key
-from tickerlens.operators.sizing import bounded_broadcast
+from tickerlens.operators.sizing import bounded_broadcast, spread_for_cpu
 
 #: Tickers, and so latest pages, are bounded by the asset listing.
 MAX_TICKERS = 5_000_000
@@ -57,7 +57,7 @@ def page_headlines(pages: DataFrame, keep: tuple[str, ...] = ("ticker",)) -> Dat
 
     Columns: the ``keep`` columns, then ``row_idx, news_date, news_time, headline``.
     """
-    staged = pages.select(*keep, dated_records(F.col("html")).alias("_rows"))
+    staged = spread_for_cpu(pages).select(*keep, dated_records(F.col("html")).alias("_rows"))
     carried = staged.select(*keep, carry_dates(F.col("_rows")).alias("_rows"))
     exploded = carried.select(*keep, F.explode("_rows").alias("r"))
     return exploded.select(*keep, F.col("r.row_idx").cast("int").alias("row_idx"),

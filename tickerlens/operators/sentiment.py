@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions import sentiment as S
-from tickerlens.operators.sizing import bounded_broadcast
+from tickerlens.operators.sizing import bounded_broadcast, spread_for_cpu
 
 #: A lexicon is a word list of a language: bounded, and broadcast after a check.
 MAX_LEXICON = 5_000_000
@@ -27,12 +27,13 @@ def lexicon_valences(lexicon: DataFrame) -> DataFrame:
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, column: str = "headline") -> DataFrame:
     """Polarity of every distinct value of ``column``: ``column, neg, neu, pos, compound``."""
-    distinct = texts.select(column).where(F.col(column).isNotNull()).distinct()
+    distinct = spread_for_cpu(texts.select(column).where(F.col(column).isNotNull()),
+                              column).dropDuplicates()
     tokens = distinct.select(column, F.posexplode(S.words(F.col(column))).alias("pos", "w"))
     tokens = tokens.withColumn("lw", F.lower("w")).withColumn("up", S.is_all_caps(F.col("w")))
     tokens = tokens.join(lexicon_valences(lexicon), "lw", "left")
     grouped = tokens.groupBy(column).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "w", "lw", "v", "up"))).alias("ws"))
+        F.sort_array(F.collect_list(F.struct("pos", "w", "lw", "v", "up"))).alias("ws"))
     with_caps = grouped.withColumn(
         "caps", F.aggregate("ws", F.lit(0), lambda a, x: a + x["up"].cast("int")))
     cap_diff = (F.col("caps") > 0) & (F.col("caps") < F.size("ws"))

@@ -30,3 +30,25 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows} rows to collect, found more")
     return rows
+
+
+def parallelism(df: DataFrame) -> int:
+    """Task slots of the session running ``df``."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over every task slot before CPU-heavy, low-volume work.
+
+    Adaptive execution sizes shuffles by bytes, which would put a few megabytes of
+    HTML or headlines needing heavy regex or rule evaluation into one task.  An
+    explicit partition count keeps every slot busy.  With ``keys`` rows are hashed on
+    them (so a later grouping on the same keys adds no shuffle); without keys the
+    input is only re-spread when it arrives in fewer splits than there are slots.
+    """
+    slots = parallelism(df)
+    if keys:
+        return df.repartition(slots, *keys)
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

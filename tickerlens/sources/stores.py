@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickerlens import schemas
 from tickerlens.functions.dates import midnight_utc
 from tickerlens.operators.sizing import collect_bounded
+from tickerlens.session import work_path
 
 #: At most this many distinct days are handled by one store write.
 MAX_DAYS_PER_WRITE = 100_000
@@ -68,10 +69,17 @@ class MentionStore:
         Days outside ``rows`` and ``days`` are left untouched.  Running the same call
         again leaves the store unchanged.
         """
+        days = set(days)
+        if not days:
+            self.write_day(rows)
+            return
+        staged_path = work_path(self.spark, "mention_rows_staged")
+        rows.select(*schemas.MENTION_COLUMNS).write.partitionBy("run_date").parquet(staged_path)
+        staged = self.spark.read.schema(schemas.MENTIONS).parquet(staged_path)
         written = {r.run_date for r in collect_bounded(
-            rows.select("run_date").distinct(), MAX_DAYS_PER_WRITE)}
-        self.write_day(rows)
-        self.clear_days(sorted(set(days) - written))
+            staged.select("run_date").distinct(), MAX_DAYS_PER_WRITE)}
+        self.write_day(staged)
+        self.clear_days(sorted(days - written))
 
     def write_day(self, rows: DataFrame) -> None:
         """Replace the days present in ``rows`` (a dynamic partition overwrite)."""
