@@ -66,3 +66,117 @@ def calendar_counts(posts, assets, common, stop, forum="wallstreetbets"):
     rows = listed_token_rows(posts, assets, common, stop, forum)
     return (rows.groupby(["symbol", "run_date"]).size()
             .rename("mention_count").reset_index())
+
+
+# -- lexicon-and-rules sentiment, written out as a plain loop ---------------------------
+
+import math
+import string
+
+from tickerlens.functions import sentiment as rules
+
+
+def _words(text):
+    out = []
+    for tok in text.split():
+        stripped = tok.strip(string.punctuation)
+        word = tok if len(stripped) <= 2 else stripped
+        if len(word) > 1:
+            out.append(word)
+    return out
+
+
+def _negated(word):
+    w = word.lower()
+    return w in rules.NEGATIONS or "n't" in w
+
+
+def polarity(text, lexicon):
+    boosters = {w: rules.BOOSTER_INCREMENT for w in rules.BOOSTERS_UP}
+    boosters.update({w: rules.BOOSTER_DECREMENT for w in rules.BOOSTERS_DOWN})
+    words = _words(text)
+    caps = sum(1 for w in words if w.isupper())
+    cap_diff = 0 < caps < len(words)
+    sentiments = []
+    for i, item in enumerate(words):
+        low = item.lower()
+        if low in boosters or (low == "kind" and i + 1 < len(words)
+                               and words[i + 1].lower() == "of") or low not in lexicon:
+            sentiments.append(0.0)
+            continue
+        valence = lexicon[low]
+        if item.isupper() and cap_diff:
+            valence += rules.CAPS_INCREMENT if valence > 0 else -rules.CAPS_INCREMENT
+        for start in range(3):
+            if i > start and words[i - (start + 1)].lower() not in lexicon:
+                prev = words[i - (start + 1)]
+                s = 0.0
+                if prev.lower() in boosters:
+                    s = boosters[prev.lower()]
+                    if valence < 0:
+                        s = -s
+                    if prev.isupper() and cap_diff:
+                        s += rules.CAPS_INCREMENT if valence > 0 else -rules.CAPS_INCREMENT
+                s *= (1.0, 0.95, 0.9)[start]
+                valence += s
+                if start == 0 and _negated(words[i - 1]):
+                    valence *= rules.NEGATION_SCALAR
+                elif start == 1:
+                    if words[i - 2] == "never" and words[i - 1] in ("so", "this"):
+                        valence *= 1.5
+                    elif _negated(words[i - 2]):
+                        valence *= rules.NEGATION_SCALAR
+                elif start == 2:
+                    if (words[i - 3] == "never" and words[i - 2] in ("so", "this")) or \
+                            words[i - 1] in ("so", "this"):
+                        valence *= 1.25
+                    elif _negated(words[i - 3]):
+                        valence *= rules.NEGATION_SCALAR
+                    seqs = [f"{words[i-1]} {item}", f"{words[i-2]} {words[i-1]} {item}",
+                            f"{words[i-2]} {words[i-1]}", f"{words[i-3]} {words[i-2]} {words[i-1]}",
+                            f"{words[i-3]} {words[i-2]}"]
+                    for seq in seqs:
+                        if seq in rules.IDIOMS:
+                            valence = rules.IDIOMS[seq]
+                            break
+                    if len(words) - 1 > i and f"{item} {words[i+1]}" in boosters:
+                        valence += boosters[f"{item} {words[i+1]}"]
+                    if len(words) - 1 > i + 1 and f"{item} {words[i+1]} {words[i+2]}" in boosters:
+                        valence += boosters[f"{item} {words[i+1]} {words[i+2]}"]
+                    if seqs[4] in boosters or seqs[2] in boosters:
+                        valence -= rules.BOOSTER_DECREMENT
+        if i > 1 and words[i - 1].lower() not in lexicon and words[i - 1].lower() == "least":
+            if words[i - 2].lower() not in ("at", "very"):
+                valence *= rules.NEGATION_SCALAR
+        elif i > 0 and words[i - 1].lower() not in lexicon and words[i - 1].lower() == "least":
+            valence *= rules.NEGATION_SCALAR
+        sentiments.append(valence)
+    lowered = [w.lower() for w in words]
+    if "but" in lowered:
+        bi = lowered.index("but")
+        sentiments = [s * 0.5 if j < bi else (s * 1.5 if j > bi else s)
+                      for j, s in enumerate(sentiments)]
+    if not sentiments:
+        return {"neg": 0.0, "neu": 0.0, "pos": 0.0, "compound": 0.0}
+    total = sum(sentiments)
+    ep = min(text.count("!"), 4) * 0.292
+    qm = text.count("?")
+    qa = (qm * 0.18 if qm <= 3 else 0.96) if qm > 1 else 0.0
+    amp = ep + qa
+    if total > 0:
+        total += amp
+    elif total < 0:
+        total -= amp
+    compound = max(-1.0, min(1.0, total / math.sqrt(total * total + 15)))
+    pos = sum(s + 1 for s in sentiments if s > 0)
+    neg = sum(s - 1 for s in sentiments if s < 0)
+    neu = sum(1 for s in sentiments if s == 0)
+    if pos > abs(neg):
+        pos += amp
+    elif pos < abs(neg):
+        neg -= amp
+    denom = pos + abs(neg) + neu
+    return {"neg": round(abs(neg / denom), 3) if denom else 0.0,
+            "neu": round(abs(neu / denom), 3) if denom else 0.0,
+            "pos": round(abs(pos / denom), 3) if denom else 0.0,
+            "compound": round(compound, 4)}
