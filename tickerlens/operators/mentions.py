@@ -57,7 +57,9 @@ def post_tokens(posts: DataFrame, pattern: str | None,
 
 def keep_listed(tokens: DataFrame, assets: DataFrame) -> DataFrame:
     """Tokens equal to a listed symbol, renamed ``symbol`` (broadcast semi join)."""
-    listed = bounded_broadcast(listed_symbols(assets).withColumnRenamed("symbol", "token"))
+    # A semi join needs no distinct build side: the listing is broadcast as it is.
+    listed = bounded_broadcast(assets.select(F.col("symbol").alias("token"))
+                               .where(F.col("token").isNotNull()))
     return tokens.join(listed, "token", "left_semi").withColumnRenamed("token", "symbol")
 
 

@@ -39,7 +39,7 @@ def _load(spark: SparkSession, tables_dir: str) -> MentionInputs:
 
 def day_span(inputs: MentionInputs, forum: str = DEFAULT_FORUM):
     """First and last UTC day of the forum's posts, as a one-row DataFrame."""
-    return forum_posts(inputs, forum).agg(F.min("run_date").alias("first_day"),
+    return forum_posts(inputs, forum, fields=()).agg(F.min("run_date").alias("first_day"),
                                           F.max("run_date").alias("last_day"))
 
 
@@ -376,7 +376,7 @@ def run_exchange_rollup(spark, tables_dir):
 
 def run_hourly_profile(spark, tables_dir):
     inputs = _load(spark, tables_dir)
-    posts = forum_posts(inputs)
+    posts = forum_posts(inputs, fields=())
     tokens = listed_tokens(inputs, keep=("created_utc",))
     return hourly_profile(posts, tokens)
 

@@ -28,12 +28,15 @@ DEFAULT_FORUM = "wallstreetbets"
 #: Days in a table of days are bounded by the calendar, not by the data volume.
 MAX_DAYS = 200_000
 
+#: Post columns ticker counting needs: the day, the forum and the title.
+TOKEN_FIELDS = ("created_utc", "subreddit", "title")
+
 
 @dataclass
 class MentionInputs:
     """Everything ticker counting reads: de-duplicated posts, listing, removal regex."""
 
-    posts: DataFrame
+    raw_posts: DataFrame
     assets: DataFrame
     pattern: str | None
 
@@ -41,23 +44,29 @@ class MentionInputs:
     def load(cls, spark: SparkSession, tables_dir: str) -> "MentionInputs":
         common = tables.read_common_words(spark, tables_dir)
         stop = tables.read_stop_words(spark, tables_dir)
-        return cls(posts=P.latest_copies(tables.read_posts(spark, tables_dir)),
+        return cls(raw_posts=tables.read_posts(spark, tables_dir),
                    assets=tables.read_assets(spark, tables_dir),
                    pattern=M.removal_regex(common, stop))
 
+    def posts(self, fields=TOKEN_FIELDS) -> DataFrame:
+        """Latest copy of every post, carrying only ``fields`` through the shuffle."""
+        return P.latest_copies(self.raw_posts, list(dict.fromkeys(fields)))
+
 
 def forum_posts(inputs: MentionInputs, forum: str | None = DEFAULT_FORUM,
-                start=None, end=None) -> DataFrame:
+                start=None, end=None, fields=TOKEN_FIELDS) -> DataFrame:
     """Latest copies of a forum's posts with their UTC day, within ``[start, end)``."""
-    posts = P.with_post_date(P.in_forum(inputs.posts, forum))
-    return P.in_date_range(posts, start, end)
+    posts = inputs.posts(("created_utc", "subreddit", *fields))
+    return P.in_date_range(P.with_post_date(P.in_forum(posts, forum)), start, end)
 
 
 def listed_tokens(inputs: MentionInputs, forum: str | None = DEFAULT_FORUM,
                   start=None, end=None,
                   keep: tuple[str, ...] = ("post_id", "created_utc", "run_date")) -> DataFrame:
     """One row per listed-token occurrence, with the named post columns."""
-    tokens = M.post_tokens(forum_posts(inputs, forum, start, end), inputs.pattern, keep)
+    extra = tuple(k for k in keep if k in P.POST_FIELDS)
+    posts = forum_posts(inputs, forum, start, end, TOKEN_FIELDS + extra)
+    tokens = M.post_tokens(posts, inputs.pattern, keep)
     return M.keep_listed(tokens, inputs.assets)
 
 
@@ -125,7 +134,7 @@ def run_mention_job_legacy(spark: SparkSession, tables_dir: str, start_epoch: in
                            forum: str = DEFAULT_FORUM) -> DataFrame:
     """The historical bucketing over posts created at or after ``start_epoch``."""
     inputs = MentionInputs.load(spark, tables_dir)
-    posts = P.with_post_date(P.created_since(P.in_forum(inputs.posts, forum), start_epoch))
+    posts = P.with_post_date(P.created_since(P.in_forum(inputs.posts(), forum), start_epoch))
     labelled = legacy_labels(posts).select("post_id", "title",
                                            F.col("label").alias("run_date"))
     tokens = M.keep_listed(M.post_tokens(labelled, inputs.pattern, keep=("run_date",)),
@@ -151,7 +160,7 @@ def seed_store(spark: SparkSession, tables_dir: str, store_path: str) -> Mention
 
 def post_day_span(inputs: MentionInputs, forum: str = DEFAULT_FORUM):
     """First and last UTC day of the forum's posts (``None`` when there are none)."""
-    row = (forum_posts(inputs, forum)
+    row = (forum_posts(inputs, forum, fields=())
            .agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
            .first())
     return row["first"], row["last"]
