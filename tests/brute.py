@@ -180,3 +180,97 @@ def polarity(text, lexicon):
             "neu": round(abs(neu / denom), 3) if denom else 0.0,
             "pos": round(abs(pos / denom), 3) if denom else 0.0,
             "compound": round(compound, 4)}
+
+
+# -- news pages, parsed with the standard library's HTML parser --------------------------
+
+from html.parser import HTMLParser
+
+
+class _NewsTableRows(HTMLParser):
+    """Rows of the first element whose id is exactly news-table: (has_a, a_text, has_td, td_text)."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.tag = None
+        self.depth = 0
+        self.done = False
+        self.rows = []
+        self.row = None
+        self.in_a = 0
+        self.in_td = False
+
+    def handle_starttag(self, tag, attrs):
+        if self.done:
+            return
+        if self.tag is None:
+            if dict(attrs).get("id") == "news-table":
+                self.tag, self.depth = tag, 1
+            return
+        if tag == self.tag:
+            self.depth += 1
+        if tag == "tr":
+            self.row = {"a": None, "td": None}
+            self.rows.append(self.row)
+            self.in_a, self.in_td = 0, False
+        elif self.row is not None and tag == "td" and self.row["td"] is None:
+            self.row["td"] = ""
+            self.in_td = True
+        elif self.row is not None and tag == "a" and self.row["a"] is None:
+            self.row["a"] = ""
+            self.in_a = 1
+
+    def handle_endtag(self, tag):
+        if self.tag is None or self.done:
+            return
+        if tag == self.tag:
+            self.depth -= 1
+            if self.depth == 0:
+                self.done = True
+                return
+        if tag == "a":
+            self.in_a = 0
+        elif tag == "td":
+            self.in_td = False
+        elif tag == "tr":
+            self.in_a, self.in_td = 0, False
+
+    def handle_data(self, data):
+        if self.row is None or self.done or self.tag is None:
+            return
+        if self.in_a:
+            self.row["a"] += data
+        if self.in_td:
+            self.row["td"] += data
+
+
+def page_rows(html):
+    """(row_idx, date_text, news_time, headline) of one page, before date carrying."""
+    parser = _NewsTableRows()
+    parser.feed(html)
+    out = []
+    for idx, row in enumerate(parser.rows):
+        if row["a"] is None or row["td"] is None:
+            continue
+        pieces = row["td"].split()
+        if not pieces:
+            continue
+        date_text = pieces[0] if len(pieces) >= 2 else None
+        news_time = pieces[1] if len(pieces) >= 2 else pieces[0]
+        out.append((idx, date_text, news_time, row["a"]))
+    carried, last = [], None
+    for idx, date_text, news_time, headline in out:
+        last = date_text if date_text is not None else last
+        carried.append((idx, date_text if date_text is not None else last, news_time, headline))
+    return carried
+
+
+def parse_news_date(text):
+    import datetime as _dt
+    if text is None:
+        return None
+    try:
+        parsed = _dt.datetime.strptime(text, "%b-%d-%y")
+    except ValueError:
+        return None
+    return parsed.date().replace(year=2000 + parsed.year % 100)
