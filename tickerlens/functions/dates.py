@@ -54,3 +54,21 @@ def local_hour(epoch_seconds: Column, tz: str) -> Column:
     """
     shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), tz))
     return F.floor(F.pmod(shifted, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
+
+
+def local_date_from_epoch(epoch_seconds: Column, tz: str = "UTC") -> Column:
+    """The calendar day of an epoch instant in a named time zone."""
+    if tz == "UTC":
+        return utc_date_from_epoch(epoch_seconds)
+    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), tz))
+    return utc_date_from_epoch(shifted)
+
+
+def window_start_epoch(as_of: Column, days: int = 1) -> Column:
+    """Epoch seconds of midnight UTC ``days`` before the ``as_of`` day."""
+    return F.unix_date(F.date_sub(as_of, days)).cast("long") * SECONDS_PER_DAY
+
+
+def numeric_count(value: Column) -> Column:
+    """A count as a double for charts; text that is not a number becomes null."""
+    return value.try_cast("double")

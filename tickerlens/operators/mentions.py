@@ -68,10 +68,26 @@ def daily_counts(listed: DataFrame, keys: tuple[str, ...] = ("symbol", "run_date
     return listed.groupBy(*keys).agg(F.count(F.lit(1)).alias("mention_count"))
 
 
-def enrich(counts: DataFrame, assets: DataFrame) -> DataFrame:
-    """Left join name and exchange; a symbol with two listings yields two rows."""
+def enrich(counts: DataFrame, assets: DataFrame, one_row_per_symbol: bool = False) -> DataFrame:
+    """Left join name and exchange; a symbol with two listings yields two rows.
+
+    With ``one_row_per_symbol`` the listing is first reduced to its preferred row per
+    symbol (see :func:`tickerlens.operators.listings.listing_dimension`), so counts
+    cannot fan out.
+    """
+    if one_row_per_symbol:
+        from tickerlens.operators.listings import listing_dimension
+        assets = listing_dimension(assets)
     listing = bounded_broadcast(assets.select("symbol", "name", "exchange")
                                 .where(F.col("symbol").isNotNull()))
     return (counts.join(listing, "symbol", "left")
             .select("symbol", F.col("mention_count").cast("long").alias("mention_count"),
                     "run_date", "name", "exchange"))
+
+
+def combine_batches(*counts: DataFrame) -> DataFrame:
+    """Union of several count tables with the same columns (duplicates kept)."""
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out

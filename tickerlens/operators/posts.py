@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions.dates import utc_date_from_epoch
+from tickerlens.functions.dates import local_date_from_epoch
 
 POST_FIELDS = ["created_utc", "subreddit", "author", "title", "url"]
 
@@ -35,9 +35,9 @@ def created_since(posts: DataFrame, start_epoch: int) -> DataFrame:
     return posts.where(F.col("created_utc") >= F.lit(start_epoch))
 
 
-def with_post_date(posts: DataFrame, name: str = "run_date") -> DataFrame:
-    """Add the UTC calendar day of ``created_utc``."""
-    return posts.withColumn(name, utc_date_from_epoch(F.col("created_utc")))
+def with_post_date(posts: DataFrame, name: str = "run_date", tz: str = "UTC") -> DataFrame:
+    """Add the calendar day of ``created_utc`` in a time zone (UTC by default)."""
+    return posts.withColumn(name, local_date_from_epoch(F.col("created_utc"), tz))
 
 
 def in_date_range(posts: DataFrame, start=None, end=None, column: str = "run_date") -> DataFrame:

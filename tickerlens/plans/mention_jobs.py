@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens import schemas
-from tickerlens.functions.dates import as_date, utc_date_of
+from tickerlens.functions.dates import as_date, epoch_of_day, utc_date_of
 from tickerlens.operators import mentions as M
 from tickerlens.operators import posts as P
 from tickerlens.operators.sizing import bounded_broadcast, collect_bounded
@@ -54,32 +54,36 @@ class MentionInputs:
 
 
 def forum_posts(inputs: MentionInputs, forum: str | None = DEFAULT_FORUM,
-                start=None, end=None, fields=TOKEN_FIELDS) -> DataFrame:
-    """Latest copies of a forum's posts with their UTC day, within ``[start, end)``."""
+                start=None, end=None, fields=TOKEN_FIELDS, tz: str = "UTC") -> DataFrame:
+    """Latest copies of a forum's posts with their day (UTC unless ``tz``), within
+    ``[start, end)``."""
     posts = inputs.posts(("created_utc", "subreddit", *fields))
-    return P.in_date_range(P.with_post_date(P.in_forum(posts, forum)), start, end)
+    return P.in_date_range(P.with_post_date(P.in_forum(posts, forum), tz=tz), start, end)
 
 
 def listed_tokens(inputs: MentionInputs, forum: str | None = DEFAULT_FORUM,
                   start=None, end=None,
-                  keep: tuple[str, ...] = ("post_id", "created_utc", "run_date")) -> DataFrame:
+                  keep: tuple[str, ...] = ("post_id", "created_utc", "run_date"),
+                  tz: str = "UTC") -> DataFrame:
     """One row per listed-token occurrence, with the named post columns."""
     extra = tuple(k for k in keep if k in P.POST_FIELDS)
-    posts = forum_posts(inputs, forum, start, end, TOKEN_FIELDS + extra)
+    posts = forum_posts(inputs, forum, start, end, TOKEN_FIELDS + extra, tz)
     tokens = M.post_tokens(posts, inputs.pattern, keep)
     return M.keep_listed(tokens, inputs.assets)
 
 
 def calendar_counts(inputs: MentionInputs, forum: str | None = DEFAULT_FORUM,
-                    start=None, end=None) -> DataFrame:
-    """c(symbol, run_date): listed-token occurrences per symbol and UTC day."""
-    return M.daily_counts(listed_tokens(inputs, forum, start, end, keep=("run_date",)))
+                    start=None, end=None, tz: str = "UTC") -> DataFrame:
+    """c(symbol, run_date): listed-token occurrences per symbol and day (UTC by default)."""
+    return M.daily_counts(listed_tokens(inputs, forum, start, end, keep=("run_date",), tz=tz))
 
 
 def mention_rows(inputs: MentionInputs, forum: str | None = DEFAULT_FORUM,
-                 start=None, end=None) -> DataFrame:
+                 start=None, end=None, tz: str = "UTC",
+                 one_row_per_symbol: bool = False) -> DataFrame:
     """Enriched daily rows: one per symbol, day and listing of the symbol."""
-    return M.enrich(calendar_counts(inputs, forum, start, end), inputs.assets)
+    return M.enrich(calendar_counts(inputs, forum, start, end, tz), inputs.assets,
+                    one_row_per_symbol)
 
 
 def _range(start, end):
@@ -130,10 +134,10 @@ def legacy_labels(posts: DataFrame) -> DataFrame:
             .drop("newest_utc", "newest_id", "prev_day", "next_day"))
 
 
-def run_mention_job_legacy(spark: SparkSession, tables_dir: str, start_epoch: int = 0,
-                           forum: str = DEFAULT_FORUM) -> DataFrame:
-    """The historical bucketing over posts created at or after ``start_epoch``."""
-    inputs = MentionInputs.load(spark, tables_dir)
+def legacy_mention_rows(inputs: MentionInputs, start_epoch: int = 0,
+                        forum: str = DEFAULT_FORUM) -> DataFrame:
+    """Enriched counts under the historical day labels, over posts created at or
+    after ``start_epoch`` (no upper bound)."""
     posts = P.with_post_date(P.created_since(P.in_forum(inputs.posts(), forum), start_epoch))
     labelled = legacy_labels(posts).select("post_id", "title",
                                            F.col("label").alias("run_date"))
@@ -142,6 +146,29 @@ def run_mention_job_legacy(spark: SparkSession, tables_dir: str, start_epoch: in
     return M.enrich(M.daily_counts(tokens), inputs.assets)
 
 
+def mention_pipeline(inputs: MentionInputs, mode: str = "calendar",
+                     forum: str = DEFAULT_FORUM, start=None, end=None, start_epoch: int = 0,
+                     tz: str = "UTC", one_row_per_symbol: bool = False) -> DataFrame:
+    """Posts to enriched daily counts as one lazy plan.
+
+    ``mode='calendar'`` counts by calendar day in ``tz`` over ``[start, end)``;
+    ``mode='legacy'`` reproduces the historical shifted day labels over posts created
+    at or after ``start_epoch``.
+    """
+    if mode == "legacy":
+        return legacy_mention_rows(inputs, start_epoch, forum)
+    if mode != "calendar":
+        raise ValueError(f"unknown mode {mode!r}; use 'calendar' or 'legacy'")
+    start, end = _range(start, end)
+    return mention_rows(inputs, forum, start, end, tz, one_row_per_symbol)
+
+
+def run_mention_job_legacy(spark: SparkSession, tables_dir: str, start_epoch: int = 0,
+                           forum: str = DEFAULT_FORUM) -> DataFrame:
+    """The historical bucketing over posts created at or after ``start_epoch``."""
+    return legacy_mention_rows(MentionInputs.load(spark, tables_dir), start_epoch, forum)
+
+
 # -- store maintenance --------------------------------------------------------------
 
 def history_as_mentions(history: DataFrame) -> DataFrame:
@@ -272,13 +299,7 @@ def run_fetch_window_posts(spark: SparkSession, tables_dir: str, as_of=None, day
                            forum: str = DEFAULT_FORUM) -> DataFrame:
     """The posts a daily run fetches: one forum, created since midnight UTC of
     ``as_of - days``, with no upper bound.  Without ``as_of`` every post is kept."""
-    from tickerlens.functions.dates import epoch_of_day
-    posts = P.latest_copies(tables.read_posts(spark, tables_dir))
-    posts = P.in_forum(posts, forum)
+    posts = P.in_forum(P.latest_copies(tables.read_posts(spark, tables_dir)), forum)
     if as_of is not None:
-        posts = P.created_since(posts, epoch_of_day(as_of_date_minus(as_of, days)))
+        posts = P.created_since(posts, epoch_of_day(as_date(as_of) - _dt.timedelta(days=days)))
     return posts.select("post_id", "created_utc", "subreddit", "author", "title", "url")
-
-
-def as_of_date_minus(as_of, days: int) -> _dt.date:
-    return as_date(as_of) - _dt.timedelta(days=days)

@@ -17,6 +17,12 @@ def _read(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def read_records(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Landed records in Parquet or JSON lines, read with a declared schema."""
+    reader = spark.read.schema(schema)
+    return reader.json(path) if fmt == "json" else reader.parquet(path)
+
+
 def read_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forum submissions as landed from dumps (copies and re-fetches included)."""
     return _read(spark, tables_dir, "posts", schemas.POSTS)
@@ -55,3 +61,27 @@ def read_mention_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_word_file(spark: SparkSession, path: str) -> DataFrame:
     """A plain text word file, one word per line, as a ``value`` column."""
     return spark.read.text(path)
+
+
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark ML's English stop-word list as a ``value`` column.
+
+    The list is fixed and small, so it is built from the driver-side list.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return spark.createDataFrame([(w,) for w in words], schemas.WORDS)
+
+
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Quote pages landed as one HTML file each, in the landed-pages layout.
+
+    The file name (without extension) is the page key, the file's modification time
+    the fetch time, and a landed file counts as a successful fetch (status 200).
+    """
+    from pyspark.sql import functions as F
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("html"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"))
+    return files.select(F.regexp_replace("file_name", r"\.[^.]*$", "").alias("page_key"),
+                        F.lit(200).alias("status"), "fetched_at", "html")
