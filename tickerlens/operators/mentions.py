@@ -76,6 +76,7 @@ def enrich(counts: DataFrame, assets: DataFrame, one_row_per_symbol: bool = Fals
     cannot fan out.
     """
     if one_row_per_symbol:
+        # Imported here: the listings module builds on this one.
         from tickerlens.operators.listings import listing_dimension
         assets = listing_dimension(assets)
     listing = bounded_broadcast(assets.select("symbol", "name", "exchange")

@@ -439,11 +439,10 @@ def run_mention_forecast(spark, tables_dir):
     The history is de-duplicated (repeated appends) and reduced to one count per
     symbol and day; days covered by the new posts take the fresh counts.
     """
-    from tickerlens.plans.reports import normalize_history
     inputs = _load(spark, tables_dir)
     first, last = _span_values(inputs)
     fresh = calendar_counts(inputs)
-    stored = (normalize_history(tables.read_mention_history(spark, tables_dir))
+    stored = (reports.normalize_history(tables.read_mention_history(spark, tables_dir))
               .groupBy("symbol", "run_date").agg(F.max("mention_count").alias("mention_count")))
     if first is not None:
         stored = stored.where(F.col("run_date") < F.lit(first))

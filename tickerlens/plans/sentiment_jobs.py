@@ -24,7 +24,7 @@ from tickerlens.plans.mention_jobs import (MentionInputs, calendar_counts, post_
                                            seed_store, upsert_range)
 from tickerlens.session import work_path
 from tickerlens.sources import tables
-from tickerlens.sources.stores import write_sentiment
+from tickerlens.sources.stores import MentionStore, write_sentiment
 
 #: Days of news that count as recent for the sentiment ranking.
 RECENT_DAYS = 7
@@ -165,7 +165,6 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of, mention_store: st
     The mention store must exist (seeded from the history); rerunning the same day
     leaves both stores unchanged.  Returns the rebuilt sentiment store.
     """
-    from tickerlens.sources.stores import MentionStore
     day = as_date(as_of) - _dt.timedelta(days=1)
     store = MentionStore(spark, mention_store)
     upsert_range(spark, store, MentionInputs.load(spark, tables_dir), day,

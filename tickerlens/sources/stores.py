@@ -16,6 +16,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,15 @@ from tickerlens.session import work_path
 MAX_DAYS_PER_WRITE = 100_000
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (listing it through the reader API)."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 class MentionStore:
@@ -44,7 +49,7 @@ class MentionStore:
 
     # -- reads -------------------------------------------------------------------
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The whole store in the current layout (an empty frame if never written)."""
@@ -112,7 +117,7 @@ class DoneDays:
         self.path = path.rstrip("/")
 
     def days(self) -> set[_dt.date]:
-        if not _path_exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return set()
         rows = collect_bounded(self.spark.read.schema("day date").parquet(self.path)
                                .distinct(), MAX_DAYS_PER_WRITE)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlens import schemas
 from tickerlens.operators import news as N
-from tickerlens.sources.stores import _path_exists
+from tickerlens.sources.stores import path_exists
 
 KEY = ["ticker", "news_date", "news_time", "headline"]
 
@@ -34,7 +34,7 @@ def _emit_new(spark: SparkSession, out_path: str):
         rows = N.page_headlines(N.with_ticker(batch).where(N.good_status()),
                                 keep=("ticker", "fetched_at"))
         firsts = rows.groupBy(*KEY).agg(F.min("fetched_at").alias("first_seen"))
-        if _path_exists(spark, out_path):
+        if path_exists(spark, out_path):
             seen = (spark.read.parquet(out_path).where(F.col("batch_id") < batch_id)
                     .select(*KEY))
             firsts = firsts.join(seen, KEY, "left_anti") if not seen.isEmpty() else firsts
@@ -51,7 +51,7 @@ def new_headlines(spark: SparkSession, landing_dir: str, out_path: str, checkpoi
              .foreachBatch(_emit_new(spark, out_path))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not _path_exists(spark, out_path):
+    if not path_exists(spark, out_path):
         return spark.createDataFrame([], "ticker string, news_date date, news_time string, "
                                          "headline string, first_seen timestamp")
     return spark.read.parquet(out_path).select(*KEY, "first_seen")
