@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from tickerlens.plans import analytics, mention_jobs, reports, sentiment_jobs
@@ -9,7 +12,10 @@ from tickerlens.sources import tables
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue().split("== Physical Plan ==")[1]
 
 
 @pytest.fixture(scope="module")
