@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pandas as pd
 
@@ -75,3 +77,20 @@ def test_sessions_split_across_days(spark):
 
 def test_read_posts_declares_schema(spark, sf001):
     assert tables.read_posts(spark, sf001).schema == schemas.POSTS
+
+
+def test_counts_from_clean_table_match_raw(spark, sf001, scratch):
+    from tickerlens.plans import mention_jobs as J
+    R.run_posts_ingest(spark, sf001, f"{scratch}/clean", f"{scratch}/bad")
+    raw = J.MentionInputs.load(spark, sf001)
+    clean = J.MentionInputs.from_clean_posts(spark, f"{scratch}/clean", sf001)
+    first, last = J.post_day_span(raw)
+    day = first + dt.timedelta(days=3)
+    for start, end in ((None, None), (day, day + dt.timedelta(days=2))):
+        assert sorted(J.mention_rows(clean, start=start, end=end).collect()) == \
+            sorted(J.mention_rows(raw, start=start, end=end).collect())
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        J.mention_rows(clean, start=day, end=day + dt.timedelta(days=1)).explain()
+    assert "PartitionFilters: [isnotnull(post_date" in out.getvalue()
+    assert "hashpartitioning(post_id" not in out.getvalue()

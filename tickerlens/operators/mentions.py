@@ -38,8 +38,13 @@ def removal_words(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def removal_regex(common_words: DataFrame, stop_words: DataFrame) -> str | None:
-    """The removal pattern built from both word lists (a bounded, small collect)."""
-    words = removal_words(common_words, stop_words).select("word")
+    """The removal pattern built from both word lists (a bounded, small collect).
+
+    The normalised lines are collected as they are (no shuffle) and de-duplicated
+    while the pattern is built.
+    """
+    lines = common_words.select("value").unionByName(stop_words.select("value"))
+    words = lines.select(normalize_word(F.col("value")).alias("word")).where(F.col("word") != "")
     return removal_pattern(r.word for r in collect_bounded(words, MAX_REMOVAL_WORDS))
 
 

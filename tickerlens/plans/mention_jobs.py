@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlens import schemas
 from tickerlens.functions.dates import as_date, epoch_of_day, utc_date_of
@@ -31,14 +32,26 @@ MAX_DAYS = 200_000
 #: Post columns ticker counting needs: the day, the forum and the title.
 TOKEN_FIELDS = ("created_utc", "subreddit", "title")
 
+#: Layout of the clean post table: the landed columns plus creation time and UTC day.
+CLEAN_POSTS = T.StructType(schemas.POSTS.fields + [
+    T.StructField("created_at", T.TimestampType()), T.StructField("post_date", T.DateType())])
+
 
 @dataclass
 class MentionInputs:
-    """Everything ticker counting reads: de-duplicated posts, listing, removal regex."""
+    """Everything ticker counting reads: posts, listing, removal regex.
+
+    ``raw_posts`` are landed dumps, de-duplicated on use (one shuffle on
+    ``post_id``).  With ``clean=True`` they are the clean post table written by the
+    ingest job, already one row per post and partitioned by ``post_date``: a run over a
+    day range then reads only those partitions and needs no de-duplication, so a
+    daily run costs one day of posts rather than the whole history.
+    """
 
     raw_posts: DataFrame
     assets: DataFrame
     pattern: str | None
+    clean: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "MentionInputs":
@@ -48,15 +61,32 @@ class MentionInputs:
                    assets=tables.read_assets(spark, tables_dir),
                    pattern=M.removal_regex(common, stop))
 
+    @classmethod
+    def from_clean_posts(cls, spark: SparkSession, clean_path: str,
+                         tables_dir: str) -> "MentionInputs":
+        """Inputs over the clean post table (see ``run_posts_ingest``)."""
+        inputs = cls.load(spark, tables_dir)
+        inputs.raw_posts = spark.read.schema(CLEAN_POSTS).parquet(clean_path)
+        inputs.clean = True
+        return inputs
+
     def posts(self, fields=TOKEN_FIELDS) -> DataFrame:
         """Latest copy of every post, carrying only ``fields`` through the shuffle."""
-        return P.latest_copies(self.raw_posts, list(dict.fromkeys(fields)))
+        fields = list(dict.fromkeys(fields))
+        if self.clean:
+            return self.raw_posts.select("post_id", *fields)
+        return P.latest_copies(self.raw_posts, fields)
 
 
 def forum_posts(inputs: MentionInputs, forum: str | None = DEFAULT_FORUM,
                 start=None, end=None, fields=TOKEN_FIELDS, tz: str = "UTC") -> DataFrame:
     """Latest copies of a forum's posts with their day (UTC unless ``tz``), within
     ``[start, end)``."""
+    raw = inputs.raw_posts
+    if inputs.clean and tz == "UTC" and (start is not None or end is not None):
+        # Partition pruning on the clean table's day folders.
+        inputs = MentionInputs(P.in_date_range(raw, start, end, column="post_date"),
+                               inputs.assets, inputs.pattern, clean=True)
     posts = inputs.posts(("created_utc", "subreddit", *fields))
     return P.in_date_range(P.with_post_date(P.in_forum(posts, forum), tz=tz), start, end)
 
@@ -92,14 +122,18 @@ def _range(start, end):
 
 def run_mention_job_calendar(spark: SparkSession, tables_dir: str,
                              forum: str = DEFAULT_FORUM, start=None, end=None,
-                             store_path: str | None = None) -> DataFrame:
+                             store_path: str | None = None,
+                             clean_posts_path: str | None = None) -> DataFrame:
     """Daily job: count a forum's mentions per UTC day and write them to the store.
 
     Only the days computed are replaced in the store (dynamic partition overwrite).
-    Returns the rows as stored for ``[start, end)``.
+    With ``clean_posts_path`` the posts come from the clean post table, so only the
+    range's day partitions are read.  Returns the rows as stored for ``[start, end)``.
     """
     start, end = _range(start, end)
-    rows = mention_rows(MentionInputs.load(spark, tables_dir), forum, start, end)
+    inputs = (MentionInputs.from_clean_posts(spark, clean_posts_path, tables_dir)
+              if clean_posts_path else MentionInputs.load(spark, tables_dir))
+    rows = mention_rows(inputs, forum, start, end)
     store = MentionStore(spark, store_path or work_path(spark, "mention_store"))
     store.replace_days(rows)
     return P.in_date_range(store.read(), start, end)
