@@ -25,6 +25,25 @@ def lexicon_valences(lexicon: DataFrame) -> DataFrame:
                                             F.col("valence").alias("v")), MAX_LEXICON)
 
 
+_RULE_COLUMNS: dict = {}
+
+
+def _rule_columns(spark, column: str):
+    """The valence and polarity expressions over ``ws``, ``caps`` and ``column``.
+
+    They are large expression trees, so they are built once per Spark application
+    and reused by every scoring plan.
+    """
+    key = (spark.sparkContext.applicationId, column)
+    if key not in _RULE_COLUMNS:
+        cap_diff = (F.col("caps") > 0) & (F.col("caps") < F.size("ws"))
+        _RULE_COLUMNS[key] = (
+            S.word_valences(F.col("ws"), cap_diff).alias("vals"),
+            S.contrast(F.col("vals"), F.col("ws")).alias("vals"),
+            S.polarity(F.col("vals"), F.col(column)).alias("p"))
+    return _RULE_COLUMNS[key]
+
+
 def score_texts(texts: DataFrame, lexicon: DataFrame, column: str = "headline") -> DataFrame:
     """Polarity of every distinct value of ``column``: ``column, neg, neu, pos, compound``."""
     distinct = spread_for_cpu(texts.select(column).where(F.col(column).isNotNull()),
@@ -36,10 +55,9 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, column: str = "headline")
         F.sort_array(F.collect_list(F.struct("pos", "w", "lw", "v", "up"))).alias("ws"))
     with_caps = grouped.withColumn(
         "caps", F.aggregate("ws", F.lit(0), lambda a, x: a + x["up"].cast("int")))
-    cap_diff = (F.col("caps") > 0) & (F.col("caps") < F.size("ws"))
-    valued = with_caps.select(column, "ws", S.word_valences(F.col("ws"), cap_diff).alias("vals"))
-    contrasted = valued.select(column, S.contrast(F.col("vals"), F.col("ws")).alias("vals"))
-    scored = contrasted.select(column, S.polarity(F.col("vals"), F.col(column)).alias("p"))
+    valences, contrasted, scores = _rule_columns(texts.sparkSession, column)
+    valued = with_caps.select(column, "ws", valences)
+    scored = valued.select(column, contrasted).select(column, scores)
     empty = F.struct(F.lit(0.0).alias("neg"), F.lit(0.0).alias("neu"),
                      F.lit(0.0).alias("pos"), F.lit(0.0).alias("compound"))
     return (distinct.join(scored, column, "left")

@@ -42,13 +42,8 @@ def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes shuffles by bytes, which would put a few megabytes of
     HTML or headlines needing heavy regex or rule evaluation into one task.  An
-    explicit partition count keeps every slot busy.  With ``keys`` rows are hashed on
-    them (so a later grouping on the same keys adds no shuffle); without keys the
-    input is only re-spread when it arrives in fewer splits than there are slots.
+    explicit partition count keeps every slot busy; with ``keys`` rows are hashed on
+    them, so a later grouping on the same keys adds no shuffle.
     """
     slots = parallelism(df)
-    if keys:
-        return df.repartition(slots, *keys)
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
