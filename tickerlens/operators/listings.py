@@ -19,7 +19,7 @@ def listing_dimension(assets: DataFrame) -> DataFrame:
     columns are copied unaltered.  ``min`` over a struct whose leading fields are
     "is worse" flags picks it in one partial-aggregated pass.
     """
-    blank_name = F.col("name").isNull() | (F.trim(F.col("name")) == "")
+    blank_name = F.col("name").isNull() | F.regexp_like(F.col("name"), F.lit(r"^(?U)\s*$"))
     choice = F.struct(
         (F.col("status") != F.lit("active")).alias("not_active"),
         (~F.coalesce(F.col("tradable"), F.lit(False))).alias("not_tradable"),

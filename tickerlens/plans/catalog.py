@@ -55,7 +55,7 @@ SELECT symbol, asset_id, name, exchange, status, tradable FROM (
   SELECT *, ROW_NUMBER() OVER (
     PARTITION BY symbol
     ORDER BY status <> 'active', NOT tradable,
-             (name IS NULL OR trim(name) = ''), asset_id) AS rn
+             (name IS NULL OR regexp_matches(name, '^\\s*$')), asset_id) AS rn
   FROM assets) t
 WHERE rn = 1
 """
