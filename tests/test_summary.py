@@ -44,3 +44,20 @@ def test_news_days_average_distinct_headlines(spark):
     row = summary.news_days(hist, lex).first()
     assert (row.ticker, row.news_date, row.headlines) == ("AMC", day, 2)
     assert row.mean_compound == pytest.approx((0.4588 + 0.0) / 2, abs=1e-4)
+
+
+def test_sentiment_vs_mentions_handles_flat_series(spark):
+    import datetime as dt
+    from tickerlens.plans.sentiment_jobs import sentiment_vs_mentions
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    counts = spark.createDataFrame(
+        [("A", d1, 1), ("A", d2, 2), ("A", d3, 3), ("B", d1, 5), ("B", d2, 5), ("C", d1, 1)],
+        "symbol string, run_date date, mention_count bigint")
+    sent = spark.createDataFrame(
+        [("A", d1, 0.1, 1), ("A", d2, 0.2, 1), ("A", d3, 0.3, 1), ("B", d1, 0.1, 1),
+         ("B", d2, 0.5, 1), ("C", d1, 0.3, 1)],
+        "ticker string, news_date date, compound double, headlines bigint")
+    got = {r.symbol: r for r in sentiment_vs_mentions(counts, sent).collect()}
+    assert got["A"].correlation == pytest.approx(1.0)
+    assert got["B"].correlation is None and got["C"].correlation is None
+    assert got["A"].days == 3 and got["B"].mean_mentions == 5.0

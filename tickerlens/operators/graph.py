@@ -73,7 +73,15 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                 .select("node", (teleport + F.lit(damping)
                                  * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")))
 
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    # Start from the weight flowing into each node: for symmetric graphs this is the
+    # undamped walk's stationary vector, so few rounds remain.  Any start converges
+    # to the same fixed point.
+    in_weight = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_w"))
+    total = edges.agg(F.sum("weight")).first()[0] or 1.0
+    ranks = (nodes.join(in_weight, "node", "left")
+             .select("node", (teleport + F.lit(damping / total)
+                              * F.coalesce(F.col("in_w"), F.lit(0.0))).alias("rank"))
+             .checkpoint())
     for _ in range(0, max_rounds, CHECKPOINT_EVERY):
         updated = ranks
         for _ in range(CHECKPOINT_EVERY):

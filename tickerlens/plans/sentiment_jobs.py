@@ -130,11 +130,21 @@ def sentiment_vs_mentions(counts: DataFrame, sentiment: DataFrame) -> DataFrame:
     paired = counts.join(sentiment.select(F.col("ticker").alias("symbol"),
                                           F.col("news_date").alias("run_date"), "compound"),
                          ["symbol", "run_date"])
-    return paired.groupBy("symbol").agg(
+    x, y = F.col("mention_count").cast("double"), F.col("compound")
+    sums = paired.groupBy("symbol").agg(
         F.count(F.lit(1)).cast("long").alias("days"),
-        F.corr(F.col("mention_count").cast("double"), F.col("compound")).alias("correlation"),
-        F.avg("mention_count").alias("mean_mentions"),
-        F.avg("compound").alias("mean_compound"))
+        F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
+    n = F.col("days").cast("double")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    var_x = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    var_y = F.col("syy") - F.col("sy") * F.col("sy") / n
+    # Pearson correlation; null when either side does not vary (or fewer than two days).
+    corr = F.when((var_x > 1e-12) & (var_y > 1e-12),
+                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_x * var_y))))
+    return sums.select("symbol", "days", corr.alias("correlation"),
+                       (F.col("sx") / n).alias("mean_mentions"),
+                       (F.col("sy") / n).alias("mean_compound"))
 
 
 def run_sentiment_vs_mentions(spark, tables_dir) -> DataFrame:
