@@ -47,14 +47,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                      max_rounds: int = 1000) -> DataFrame:
+                      max_rounds: int = 1000, rounds_per_job: int = 8) -> DataFrame:
     """PageRank over weighted directed edges ``src, dst, weight``.
 
     r(v) = (1 - d) / N + d * sum over u->v of r(u) * w(u, v) / W(u), where W(u) is
     the weight leaving u and N the number of nodes on an edge.  Power iteration,
-    ``CHECKPOINT_EVERY`` rounds per Spark job, until the total absolute change over
-    those rounds is below ``tol``.  Returns ``node, rank``.
+    ``rounds_per_job`` rounds per Spark job (each job ends in a checkpoint), until the
+    total absolute change over those rounds is below ``tol``.  Returns ``node, rank``.
     """
+    edges = edges.checkpoint()  # read four times below; computed once
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = (edges.join(out_weight, "src")
             .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
@@ -66,12 +67,16 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         return nodes.withColumn("rank", F.lit(0.0))
     teleport = F.lit((1.0 - damping) / n)
 
+    zero_inflow = nodes.select("node", F.lit(0.0).alias("inflow"))
+
     def step(ranks: DataFrame) -> DataFrame:
+        # One aggregation per round: every node gets a zero row, so nodes without
+        # in-edges keep their teleport share without a second join.
         flow = (norm.join(ranks.withColumnRenamed("node", "src"), "src")
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        return (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                .select("node", (teleport + F.lit(damping)
-                                 * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")))
+                .select(F.col("dst").alias("node"), (F.col("rank") * F.col("share"))
+                        .alias("inflow")))
+        summed = flow.unionByName(zero_inflow).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+        return summed.select("node", (teleport + F.lit(damping) * F.col("inflow")).alias("rank"))
 
     # Start from the weight flowing into each node: for symmetric graphs this is the
     # undamped walk's stationary vector, so few rounds remain.  Any start converges
@@ -82,9 +87,9 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
              .select("node", (teleport + F.lit(damping / total)
                               * F.coalesce(F.col("in_w"), F.lit(0.0))).alias("rank"))
              .checkpoint())
-    for _ in range(0, max_rounds, CHECKPOINT_EVERY):
+    for _ in range(0, max_rounds, rounds_per_job):
         updated = ranks
-        for _ in range(CHECKPOINT_EVERY):
+        for _ in range(rounds_per_job):
             updated = step(updated)
         updated = updated.checkpoint()
         delta = (updated.join(ranks.withColumnRenamed("rank", "old"), "node")
