@@ -300,7 +300,7 @@ def backfill(spark: SparkSession, inputs: MentionInputs, store: MentionStore,
                                                      MAX_DAYS)}
     for day in todo:
         if day in with_rows:
-            store.write_day(staged.where(F.col("run_date") == F.lit(day)))
+            store.write_day(staged.where(F.col("run_date") == F.lit(day)), by_day=False)
         else:
             store.clear_days([day])
         done.mark(day)

@@ -59,10 +59,10 @@ class MentionStore:
                 .select(*schemas.MENTION_COLUMNS))
 
     # -- writes ------------------------------------------------------------------
-    def _writer(self, rows: DataFrame):
-        return (rows.select(*schemas.MENTION_COLUMNS)
-                .repartition("run_date")
-                .write.partitionBy("run_date"))
+    def _writer(self, rows: DataFrame, by_day: bool = True):
+        rows = rows.select(*schemas.MENTION_COLUMNS)
+        # Daily counts are small per day: one file per day keeps the store compact.
+        return (rows.repartition("run_date") if by_day else rows).write.partitionBy("run_date")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching what is stored (a rerun duplicates them)."""
@@ -86,9 +86,12 @@ class MentionStore:
         self.write_day(staged)
         self.clear_days(sorted(days - written))
 
-    def write_day(self, rows: DataFrame) -> None:
-        """Replace the days present in ``rows`` (a dynamic partition overwrite)."""
-        (self._writer(rows).mode("overwrite")
+    def write_day(self, rows: DataFrame, by_day: bool = True) -> None:
+        """Replace the days present in ``rows`` (a dynamic partition overwrite).
+
+        ``by_day=False`` skips regrouping rows by day, for input already laid out so.
+        """
+        (self._writer(rows, by_day).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
     def clear_days(self, days: list[_dt.date]) -> None:
@@ -124,8 +127,9 @@ class DoneDays:
         return {r.day for r in rows}
 
     def mark(self, day: _dt.date) -> None:
-        (self.spark.createDataFrame([(day,)], "day date")
-         .coalesce(1).write.mode("append").parquet(self.path))
+        """Record one finished day (a one-row file appended to the record)."""
+        (self.spark.range(1).select(F.lit(day).alias("day"))
+         .write.mode("append").parquet(self.path))
 
 
 def legacy_layout(rows: DataFrame) -> DataFrame:
