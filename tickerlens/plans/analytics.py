@@ -28,10 +28,6 @@ from tickerlens.sources import tables
 #: Zone of the dashboard's clock.
 DASHBOARD_TZ = "America/New_York"
 
-#: The largest number of distinct listed symbols in one title.  A title holds at
-#: most 300 characters, so its symbol set, and the pairs drawn from it, are bounded.
-MAX_TITLE_CHARS = 300
-
 
 def _load(spark: SparkSession, tables_dir: str) -> MentionInputs:
     return MentionInputs.load(spark, tables_dir)
