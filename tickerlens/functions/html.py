@@ -57,9 +57,8 @@ def news_table(html: Column) -> Column:
 def unescape(text: Column) -> Column:
     """Decode HTML entities (named, decimal and hex), JVM-side."""
     with_apos = F.replace(text, F.lit("&apos;"), F.lit("'"))
-    return F.call_function("java_method",
-                           F.lit("org.apache.commons.text.StringEscapeUtils"),
-                           F.lit("unescapeHtml4"), with_apos)
+    return F.java_method(F.lit("org.apache.commons.text.StringEscapeUtils"),
+                         F.lit("unescapeHtml4"), with_apos)
 
 
 def inner_text(fragment: Column) -> Column:
