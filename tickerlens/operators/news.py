@@ -1,10 +1,11 @@
 """Landed quote pages to headline rows.
 
 Pages are large (tens of kilobytes of HTML) while the facts needed to choose
-among them are small.  Choosing each ticker's latest good page therefore reads
-only ``page_key, status, fetched_at`` (Parquet column pruning leaves the HTML
-unread), broadcasts the winners, bounded by the number of tickers, and reads
-HTML only for the pages that won.
+among them are small.  Choosing each ticker's latest good page therefore
+aggregates only ``page_key, status, fetched_at`` (Parquet column pruning keeps
+the HTML out of that branch), broadcasts the winners, bounded by the number of
+tickers, and semi-joins them back, so only the winning pages' HTML travels on and
+is parsed.
 """
 
 from __future__ import annotations
