@@ -259,9 +259,8 @@ def heavy_hitters(counts: DataFrame, support: float = 0.01) -> DataFrame:
     within any error bound.
     """
     totals = counts.groupBy("symbol").agg(F.sum("mention_count").alias("n"))
-    grand = totals.agg(F.sum("n").alias("total"))
-    return (totals.join(F.broadcast(grand), how="inner")
-            .where(F.col("n") >= F.lit(support) * F.col("total"))
+    grand = totals.agg(F.sum("n")).first()[0] or 0
+    return (totals.where(F.col("n") >= F.lit(support * grand))
             .select("symbol", F.col("n").cast("double").alias("count_estimate")))
 
 

@@ -102,9 +102,12 @@ def sentiment_leaderboard(sentiment: DataFrame, days: int = RECENT_DAYS) -> Data
 
     The ranking covers one row per ticker, a set bounded by the listing.
     """
-    last = sentiment.agg(F.max("news_date").alias("last"))
-    recent = (sentiment.join(F.broadcast(last), how="inner")
-              .where(F.col("news_date") > F.date_sub(F.col("last"), days)))
+    last = sentiment.agg(F.max("news_date")).first()[0]
+    if last is None:
+        return sentiment.sparkSession.createDataFrame(
+            [], "ticker string, mean_compound double, headlines bigint, days bigint, "
+                "rank_positive bigint, rank_negative bigint")
+    recent = sentiment.where(F.col("news_date") > F.lit(last - _dt.timedelta(days=days)))
     per_ticker = recent.groupBy("ticker").agg(
         (F.sum(F.col("compound") * F.col("headlines")) / F.sum("headlines")).alias("mean_compound"),
         F.sum("headlines").cast("long").alias("headlines"),
