@@ -38,10 +38,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                    .agg(F.min("label").alias("label")))
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 \
             else updated.cache()
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        changed = not (updated.join(labels.withColumnRenamed("label", "old"), "node")
+                       .where(F.col("label") != F.col("old")).isEmpty())
         labels = updated
-        if changed == 0:
+        if not changed:
             break
     return labels.select("node", F.col("label").alias("component"))
 

@@ -43,7 +43,8 @@ def lexicon_problems(lexicon: DataFrame) -> DataFrame:
 
 def require_valid(lexicon: DataFrame) -> DataFrame:
     """Fail the load if any entry is inconsistent; otherwise return the lexicon."""
-    bad = lexicon_problems(lexicon).limit(20).collect()
+    # A few offending entries are enough for the error message.
+    bad = lexicon_problems(lexicon).take(20)
     if bad:
         listed = ", ".join(f"{b.token}: {'/'.join(b.problems)}" for b in bad)
         raise ValueError(f"lexicon has inconsistent entries: {listed}")

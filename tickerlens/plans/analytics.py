@@ -342,7 +342,7 @@ def _gap_filled(inputs):
     first, last = _span_values(inputs)
     counts = calendar_counts(inputs)
     if first is None:
-        return counts.select("symbol", "run_date", "mention_count").limit(0), None, None
+        return counts.select("symbol", "run_date", "mention_count").where(F.lit(False)), None, None
     return gap_filled(counts, first, last), first, last
 
 
