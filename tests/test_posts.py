@@ -94,3 +94,13 @@ def test_counts_from_clean_table_match_raw(spark, sf001, scratch):
         J.mention_rows(clean, start=day, end=day + dt.timedelta(days=1)).explain()
     assert "PartitionFilters: [isnotnull(post_date" in out.getvalue()
     assert "hashpartitioning(post_id" not in out.getvalue()
+
+
+def test_sessions_do_not_depend_on_bucket_size(spark, sf001):
+    posts = R._latest(spark, sf001, ["created_utc", "author"])
+    cols = ["author", "session_start", "session_end", "posts"]
+    base = sorted(tuple(r) for r in R.author_sessions(posts).select(*cols).collect())
+    for bucket in (600, 86400, 7 * 86400):
+        got = sorted(tuple(r) for r in R.author_sessions(posts, bucket_seconds=bucket)
+                     .select(*cols).collect())
+        assert got == base, bucket
