@@ -77,3 +77,20 @@ def test_pipeline_modes(spark, sf001):
 def test_combine_batches_keeps_duplicates(spark):
     a = spark.createDataFrame([("AMC", 1)], "symbol string, mention_count int")
     assert M.combine_batches(a, a, a).count() == 3
+
+
+def test_small_helpers(spark, sf001, scratch):
+    from tickerlens.functions.dates import bucket_label
+    from tickerlens.operators.posts import project_posts
+    from tickerlens.sources.stores import read_table
+    posts = project_posts(tables.read_posts(spark, sf001))
+    assert posts.columns == ["post_id", "url", "author", "title", "subreddit", "created_utc"]
+    df = spark.createDataFrame([(dt.date(2021, 7, 24),)], "d date")
+    assert df.select(bucket_label(F.col("d"))).first()[0] == dt.date(2021, 7, 25)
+    pages = spark.createDataFrame(
+        [("A", 200, dt.datetime(2024, 1, 1), "<table id='news-table'></table>"),
+         ("B", 200, dt.datetime(2024, 1, 1), "<p>none</p>")],
+        "page_key string, status int, fetched_at timestamp, html string")
+    assert [r.page_key for r in N.pages_with_news(pages).collect()] == ["A"]
+    pages.write.parquet(f"{scratch}/store/pages")
+    assert read_table(spark, f"{scratch}/store", "pages").count() == 2

@@ -72,3 +72,8 @@ def window_start_epoch(as_of: Column, days: int = 1) -> Column:
 def numeric_count(value: Column) -> Column:
     """A count as a double for charts; text that is not a number becomes null."""
     return value.try_cast("double")
+
+
+def bucket_label(day: Column) -> Column:
+    """The historical label of a day bucket: the day after the bucket's closing day."""
+    return F.date_add(day, 1)

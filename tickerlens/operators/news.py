@@ -36,6 +36,11 @@ def fetched_until(pages: DataFrame, as_of=None) -> DataFrame:
     return pages if as_of is None else pages.where(F.col("fetched_at") <= F.lit(as_of))
 
 
+def pages_with_news(pages: DataFrame) -> DataFrame:
+    """Pages that hold an element whose id is exactly ``news-table``."""
+    return pages.where(has_news_table(F.col("html")))
+
+
 def latest_pages(pages: DataFrame, as_of=None) -> DataFrame:
     """Each ticker's latest good page (status 200-299; ties: smallest page key).
 

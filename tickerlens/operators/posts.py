@@ -48,3 +48,8 @@ def in_date_range(posts: DataFrame, start=None, end=None, column: str = "run_dat
     if end is not None:
         cond = cond & (F.col(column) < F.lit(end))
     return posts.where(cond)
+
+
+def project_posts(posts: DataFrame) -> DataFrame:
+    """The post fields the jobs use: id, link, author, title, forum and creation time."""
+    return posts.select("post_id", "url", "author", "title", "subreddit", "created_utc")

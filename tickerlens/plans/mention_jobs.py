@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens import schemas
-from tickerlens.functions.dates import as_date, epoch_of_day, utc_date_of
+from tickerlens.functions.dates import as_date, bucket_label, epoch_of_day, utc_date_of
 from tickerlens.operators import mentions as M
 from tickerlens.operators import posts as P
 from tickerlens.operators.sizing import bounded_broadcast, collect_bounded
@@ -162,8 +162,8 @@ def legacy_labels(posts: DataFrame) -> DataFrame:
     joined = posts.join(days, "run_date")
     is_newest = ((F.col("created_utc") == F.col("newest_utc"))
                  & (F.col("post_id") == F.col("newest_id")))
-    label = (F.when(is_newest & F.col("next_day").isNotNull(), F.date_add("run_date", 1))
-             .otherwise(F.date_add("prev_day", 1)))
+    label = (F.when(is_newest & F.col("next_day").isNotNull(), bucket_label(F.col("run_date")))
+             .otherwise(bucket_label(F.col("prev_day"))))
     return (joined.withColumn("label", label).where(F.col("label").isNotNull())
             .drop("newest_utc", "newest_id", "prev_day", "next_day"))
 

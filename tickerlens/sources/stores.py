@@ -150,6 +150,15 @@ def write_sentiment(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
+def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet",
+               properties: dict[str, str] | None = None) -> DataFrame:
+    """A stored result table: ``<location>/<name>`` in Parquet, or table ``name`` at the
+    JDBC URL ``location``."""
+    if fmt == "jdbc":
+        return read_jdbc(spark, location, name, properties or {})
+    return spark.read.parquet(f"{location.rstrip('/')}/{name}")
+
+
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
     """Append rows to a relational table over JDBC (no rows are rewritten)."""
     rows.write.jdbc(url=url, table=table, mode="append", properties=properties)
