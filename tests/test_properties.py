@@ -79,3 +79,35 @@ def test_repeated_refresh_changes_nothing(spark, sf001, scratch):
     assert (sorted(spark.read.schema(schemas.MENTIONS).parquet(mention_path).collect()),
             sorted(second.collect())) == stores
     assert len(stores[1]) > 0
+
+
+# Made-up news-table rows for random pages: cells with dates, times, blanks and
+# entities, links with nested tags, rows without a link.
+CELLS = st.sampled_from(["Dec-05-22 09:30PM&nbsp;", "08:00AM", "Today 07:15AM", "  ",
+                         "Jan-31-24 11:59PM", "Feb-30-24 01:00AM", "10:00AM&nbsp;&nbsp;",
+                         "Mar-01-26", "x y z"])
+LINKS = st.sampled_from(["AMC <b>gains</b>", "Q&amp;A &#39;day&#39;", "&quot;Big&quot; move",
+                         "plain", "caf&eacute; &lt;tag&gt;", "", "A&#x2019;s"])
+ROWS = st.lists(st.tuples(CELLS, st.one_of(st.none(), LINKS)), min_size=0, max_size=8)
+
+
+def _page(rows):
+    body = "".join(
+        f"<tr><td class='c'>{cell}</td><td>{'' if link is None else f'<a href=x>{link}</a>'}"
+        f"<span>(src)</span></td></tr>" for cell, link in rows)
+    return ("<html><table id='other'><tr><td>Jan-01-20 01:00AM</td><td><a>no</a></td></tr>"
+            f"</table><table class=n id=\"news-table\">{body}</table></html>")
+
+
+@SETTINGS
+@given(pages=st.lists(ROWS, min_size=5, max_size=15))
+def test_random_pages_match_the_html_parser(spark, pages):
+    import datetime as _dt
+    from tickerlens.operators import news as N
+    landed = [(f"T{i}", 200, _dt.datetime(2024, 1, 1), _page(rows)) for i, rows in enumerate(pages)]
+    df = spark.createDataFrame(landed, schemas.NEWS_PAGES)
+    got = sorted(tuple(r) for r in N.page_headlines(N.with_ticker(df)).collect())
+    exp = sorted((key, idx, brute.parse_news_date(date_text), news_time, headline)
+                 for key, _s, _t, html in landed
+                 for idx, date_text, news_time, headline in brute.page_rows(html))
+    assert got == exp
