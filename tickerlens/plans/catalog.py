@@ -1,4 +1,4 @@
-"""Listing and word-list queries: the reference data ticker extraction relies on."""
+"""Listing and word-list queries: the lookup tables that ticker extraction relies on."""
 
 from __future__ import annotations
 
