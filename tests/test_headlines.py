@@ -6,6 +6,8 @@ import datetime as dt
 
 from tickerlens.operators import news as N
 
+# A made-up quote page, traced by hand: an earlier table with its own links, a
+# sponsored row without a link, and rows that give only a time.
 PAGE = """<html><body>
 <table id="other"><tr><td>Jan-01-20 01:00AM</td><td><a>Ignored</a></td></tr></table>
 <table class="x" id="news-table">

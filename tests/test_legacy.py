@@ -15,6 +15,7 @@ def _epoch(y, m, d, h):
     return int(dt.datetime(y, m, d, h, tzinfo=dt.timezone.utc).timestamp())
 
 
+# A made-up feed, newest first, traced by hand.
 FEED = [(6, _epoch(2021, 7, 25, 9), "GME"), (5, _epoch(2021, 7, 25, 8), "GME AMC"),
         (4, _epoch(2021, 7, 24, 23), "BB"), (3, _epoch(2021, 7, 24, 10), "AMC"),
         (2, _epoch(2021, 7, 22, 20), "NOK"), (1, _epoch(2021, 7, 22, 7), "GME")]

@@ -11,6 +11,7 @@ from tickerlens import schemas
 from tickerlens.plans import mention_jobs as J
 from tickerlens.sources.stores import DoneDays, MentionStore
 
+# Made-up store rows on three days.
 D1, D2, D3 = dt.date(2021, 7, 22), dt.date(2021, 7, 23), dt.date(2021, 7, 24)
 
 
