@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions.dates import utc_date_of
 from tickerlens.functions.html import carry_dates, dated_records, has_news_table, parse_news_date
 from tickerlens.functions.text import ticker_of_page_key
-from tickerlens.operators.sizing import bounded_broadcast, spread_for_cpu
+from tickerlens.operators.sizing import bounded_broadcast, parallelism, spread_for_cpu
 
 #: Tickers, and so latest pages, are bounded by the asset listing.
 MAX_TICKERS = 5_000_000
@@ -55,16 +55,24 @@ def latest_pages(pages: DataFrame, as_of=None) -> DataFrame:
                        F.timestamp_micros(-F.col("w.neg_ts")).alias("fetched_at")))
     chosen = good.join(bounded_broadcast(winners, MAX_TICKERS),
                        ["ticker", "page_key", "fetched_at"], "left_semi")
-    return (chosen.dropDuplicates(["ticker"])
+    # One shuffle both removes repeated copies and spreads the winning pages over all
+    # task slots for parsing.
+    return (spread_for_cpu(chosen, "ticker").dropDuplicates(["ticker"])
             .select("ticker", "page_key", "fetched_at", "status", "html"))
 
 
-def page_headlines(pages: DataFrame, keep: tuple[str, ...] = ("ticker",)) -> DataFrame:
+def page_headlines(pages: DataFrame, keep: tuple[str, ...] = ("ticker",),
+                   spread: bool = False) -> DataFrame:
     """One row per kept news-table row of each page.
 
     Columns: the ``keep`` columns, then ``row_idx, news_date, news_time, headline``.
+    With ``spread`` the pages are first spread over all task slots when they come
+    from fewer files than there are slots (parsing is CPU-heavy; a scan of many
+    files is already split finely enough).
     """
-    staged = spread_for_cpu(pages).select(*keep, dated_records(F.col("html")).alias("_rows"))
+    if spread and len(pages.inputFiles()) < parallelism(pages):
+        pages = spread_for_cpu(pages)
+    staged = pages.select(*keep, dated_records(F.col("html")).alias("_rows"))
     carried = staged.select(*keep, carry_dates(F.col("_rows")).alias("_rows"))
     exploded = carried.select(*keep, F.explode("_rows").alias("r"))
     return exploded.select(*keep, F.col("r.row_idx").cast("int").alias("row_idx"),
@@ -81,7 +89,7 @@ def headline_history(pages: DataFrame) -> DataFrame:
     then per headline.
     """
     good = with_ticker(pages).where(good_status())
-    rows = page_headlines(good, keep=("ticker", "page_key", "fetched_at"))
+    rows = page_headlines(good, keep=("ticker", "page_key", "fetched_at"), spread=True)
     key = ["ticker", "news_date", "news_time", "headline"]
     per_snapshot = rows.groupBy(*key, "page_key", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
     return per_snapshot.groupBy(*key).agg(

@@ -32,7 +32,7 @@ def read_page_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 def _emit_new(spark: SparkSession, out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = N.page_headlines(N.with_ticker(batch).where(N.good_status()),
-                                keep=("ticker", "fetched_at"))
+                                keep=("ticker", "fetched_at"), spread=True)
         firsts = rows.groupBy(*KEY).agg(F.min("fetched_at").alias("first_seen"))
         if path_exists(spark, out_path):
             seen = (spark.read.parquet(out_path).where(F.col("batch_id") < batch_id)
