@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tickerlens.plans import catalog, news_jobs, post_reports, reports
+from tickerlens.plans import catalog, mention_jobs, news_jobs, post_reports, reports
 
 TABLES = ["posts", "assets", "common_words", "stop_words", "lexicon", "mention_history",
           "news_pages"]
@@ -32,6 +32,10 @@ CASES = [
     (post_reports.run_late_posts, post_reports.LATE_POSTS_SQL),
     (post_reports.run_author_sessions, post_reports.AUTHOR_SESSIONS_SQL),
     (news_jobs.run_page_fetch_status, news_jobs.PAGE_FETCH_STATUS_SQL),
+    (news_jobs.run_news_coverage_gaps, news_jobs.NEWS_COVERAGE_GAPS_SQL),
+    (post_reports.run_repeated_titles, post_reports.REPEATED_TITLES_SQL),
+    (post_reports.run_posts_ingest, post_reports.POSTS_INGEST_SQL),
+    (mention_jobs.run_fetch_window_posts, mention_jobs.FETCH_WINDOW_POSTS_SQL),
     (news_jobs.run_news_pages_latest, news_jobs.NEWS_PAGES_LATEST_SQL),
 ]
 

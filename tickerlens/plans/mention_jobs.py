@@ -337,3 +337,11 @@ def run_fetch_window_posts(spark: SparkSession, tables_dir: str, as_of=None, day
     if as_of is not None:
         posts = P.created_since(posts, epoch_of_day(as_date(as_of) - _dt.timedelta(days=days)))
     return posts.select("post_id", "created_utc", "subreddit", "author", "title", "url")
+
+
+#: Every post of the forum, latest copy (no as-of date: no lower bound).
+FETCH_WINDOW_POSTS_SQL = """
+SELECT post_id, created_utc, subreddit, author, title, url FROM posts
+QUALIFY ROW_NUMBER() OVER (PARTITION BY post_id ORDER BY retrieved_utc DESC) = 1
+  AND subreddit = 'wallstreetbets'
+"""

@@ -101,3 +101,24 @@ SELECT ticker, page_key, fetched_at, status, html FROM (
   FROM news_pages WHERE status BETWEEN 200 AND 299) t
 WHERE rn = 1
 """
+
+#: Tracked symbols without usable news, with the reason.
+NEWS_COVERAGE_GAPS_SQL = r"""
+WITH p AS (
+  SELECT split_part(page_key, '_', 1) AS ticker, status, fetched_at, page_key,
+         regexp_matches(html, '(?is)<[a-z][a-z0-9]*\b[^>]*?\sid\s*=\s*(?:"news-table"|''news-table''|news-table[\s>/])')
+           AS has_table
+  FROM news_pages),
+tracked AS (SELECT DISTINCT symbol FROM mention_history),
+per_ticker AS (SELECT ticker, bool_or(status BETWEEN 200 AND 299) AS any_ok FROM p GROUP BY ticker),
+latest AS (
+  SELECT ticker, has_table FROM p WHERE status BETWEEN 200 AND 299
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, page_key) = 1)
+SELECT symbol, reason FROM (
+  SELECT t.symbol,
+         CASE WHEN g.ticker IS NULL THEN 'no_page' WHEN NOT g.any_ok THEN 'failed'
+              WHEN NOT l.has_table THEN 'no_news' END AS reason
+  FROM tracked t LEFT JOIN per_ticker g ON t.symbol = g.ticker
+  LEFT JOIN latest l ON t.symbol = l.ticker) r
+WHERE reason IS NOT NULL
+"""
