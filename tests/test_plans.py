@@ -48,4 +48,13 @@ def test_start_date_reaches_the_scan(spark, sf001):
 
 
 def test_counting_combines_map_side(calendar_plan):
-    assert calendar_plan.count("HashAggregate") >= 2 or "partial_count" in calendar_plan
+    assert "partial_count" in calendar_plan
+
+
+def test_session_windows_split_hot_authors(spark, sf001):
+    from tickerlens.plans import post_reports
+    plan = _plan(post_reports.run_author_sessions(spark, sf001))
+    post_windows = [line for line in plan.splitlines()
+                    if "Window [" in line and "created_utc" in line]
+    assert post_windows
+    assert all("bucket" in line for line in post_windows)
