@@ -107,20 +107,17 @@ def coverage_gaps(tracked: DataFrame, pages: DataFrame) -> DataFrame:
     """Tracked symbols without usable news, with the reason.
 
     ``no_page``: never fetched.  ``failed``: no fetch succeeded.  ``no_news``: the
-    latest good page (ties: smallest key) has no news table.
+    latest good page (ties: smallest key) has no news table.  Fetch outcomes come from
+    the narrow columns; only each ticker's latest good page is searched for the table.
     """
-    facts = with_ticker(pages).select(
-        "ticker", good_status().alias("ok"),
-        F.when(good_status(), F.struct((-F.unix_micros("fetched_at")).alias("neg_ts"),
-                                       F.col("page_key"),
-                                       has_news_table(F.col("html")).alias("has_table")))
-        .alias("good_page"))
-    per_ticker = facts.groupBy("ticker").agg(F.max(F.col("ok").cast("int")).alias("any_ok"),
-                                             F.min("good_page").alias("latest"))
-    joined = tracked.join(per_ticker, tracked["symbol"] == per_ticker["ticker"], "left")
+    outcomes = (with_ticker(pages).groupBy("ticker")
+                .agg(F.max(good_status().cast("int")).alias("any_ok")))
+    latest = latest_pages(pages).select("ticker", has_news_table(F.col("html")).alias("has_table"))
+    facts = outcomes.join(latest, "ticker", "left")
+    joined = tracked.join(facts, tracked["symbol"] == facts["ticker"], "left")
     reason = (F.when(F.col("ticker").isNull(), "no_page")
               .when(F.col("any_ok") == 0, "failed")
-              .when(~F.col("latest.has_table"), "no_news"))
+              .when(~F.col("has_table"), "no_news"))
     return joined.select("symbol", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
