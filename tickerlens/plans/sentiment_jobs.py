@@ -37,11 +37,15 @@ def tracked_tickers(mentions: DataFrame) -> DataFrame:
 
 def scored_headlines(pages: DataFrame, lexicon: DataFrame, tracked: DataFrame | None = None,
                      as_of=None) -> DataFrame:
-    """Headline rows of the latest good pages with ``compound`` attached."""
-    latest = N.latest_pages(pages, as_of)
+    """Headline rows of the latest good pages with ``compound`` attached.
+
+    With ``tracked`` the landed pages are first narrowed to those tickers, so other
+    tickers' pages are never shuffled or parsed.
+    """
     if tracked is not None:
-        latest = latest.join(bounded_broadcast(tracked, N.MAX_TICKERS), "ticker", "left_semi")
-    rows = N.page_headlines(latest)
+        pages = N.with_ticker(pages).join(bounded_broadcast(tracked, N.MAX_TICKERS),
+                                          "ticker", "left_semi").drop("ticker")
+    rows = N.page_headlines(N.latest_pages(pages, as_of))
     return S.attach_compound(rows, S.score_texts(rows, lexicon))
 
 
