@@ -111,3 +111,40 @@ def test_random_pages_match_the_html_parser(spark, pages):
                  for key, _s, _t, html in landed
                  for idx, date_text, news_time, headline in brute.page_rows(html))
     assert got == exp
+
+
+SEARCH_WORDS = st.lists(st.sampled_from(["k", "NAS", "inc", "corp", "1", "OTC", "zz", "e"]),
+                        max_size=3)
+
+
+@SETTINGS
+@given(words=SEARCH_WORDS, sort=st.sampled_from(["submission_count", "symbol", "exchange"]),
+       descending=st.booleans(), offset=st.integers(0, 12), n=st.integers(1, 15))
+def test_leaderboard_page_matches_plain_python(spark, sf001, words, sort, descending, offset, n):
+    from tickerlens.plans import reports
+    from tickerlens.sources import tables
+    board = reports.leaderboard(tables.read_mention_history(spark, sf001))
+    rows = board.collect()
+    got = [(r.position, r.page_row) for r in reports.leaderboard_page(
+        board, " ".join(words), sort, descending, offset, n).collect()]
+
+    def hit(r, w):
+        return any(w.lower() in str(v).lower() for v in
+                   (r.symbol, r.name, r.exchange, r.submission_count) if v is not None)
+
+    match = [r for r in rows if all(hit(r, w) for w in words)]
+    # Sort by the column (stable), ties by position; nulls first ascending, last descending.
+    present = [r for r in match if getattr(r, sort) is not None]
+    missing = sorted((r for r in match if getattr(r, sort) is None), key=lambda r: r.position)
+    if descending:
+        ordered = sorted(present, key=lambda r: (_neg(getattr(r, sort)), r.position)) + missing
+    else:
+        ordered = missing + sorted(present, key=lambda r: (getattr(r, sort), r.position))
+    exp = [(r.position, i + 1) for i, r in enumerate(ordered)][offset:offset + n]
+    assert sorted(got, key=lambda x: x[1]) == exp
+
+
+def _neg(value):
+    if isinstance(value, str):
+        return tuple(-ord(c) for c in value) + (1,)
+    return -value
