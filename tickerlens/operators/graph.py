@@ -1,7 +1,7 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Both algorithms keep the graph as DataFrames and run one join plus one aggregate
-per round, so rounds are distributed like any other job.  Every few rounds the
+per round, so rounds are distributed like any other job.  After one or a few rounds the
 current state is checkpointed to the session's checkpoint folder, which cuts the
 lineage (plans stay small) and lets a lost executor recompute from the last
 checkpoint rather than from round zero.
@@ -12,42 +12,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rounds between checkpoints of the iterated state.
-CHECKPOINT_EVERY = 4
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
-    ``edges`` has ``src`` and ``dst`` columns and is read as undirected.  Min-label
-    propagation: each round a node takes the smallest label among itself and its
-    neighbours; it stops when no label changes.  Returns ``node, component``.
+    ``edges`` has ``src`` and ``dst`` columns and is read as undirected.  In each round a
+    node takes the smallest label among itself and its neighbours, and then the label of the
+    node that label names, so that labels travel along paths in ever longer jumps.  It ends
+    when no label changes, however many rounds that takes.  Returns ``node, component``.
     """
     links = _both_ways(edges).distinct().checkpoint()
-    labels = (links.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    for round_no in range(1, max_rounds + 1):
+    labels = links.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.first("src"), F.min("dst")).alias("label")).checkpoint()
+    while True:
         offers = (links.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        updated = (labels.unionByName(offers).groupBy("node")
-                   .agg(F.min("label").alias("label")))
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 \
-            else updated.cache()
-        changed = not (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                       .where(F.col("label") != F.col("old")).isEmpty())
-        labels = updated
-        if not changed:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+                  .select(F.col("dst").alias("node"), "label", F.lit(None).cast("boolean").alias("own")))
+        nearest = (labels.withColumn("own", F.lit(True)).unionByName(offers).groupBy("node")
+                   .agg(F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")))
+        jumps = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        labels = (nearest.join(jumps, "label", "left")
+                  .select("node", F.least("label", "further").alias("label"), "old").checkpoint())
+        if labels.where("label != old").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.drop("old")
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                      max_rounds: int = 1000, rounds_per_job: int = 8) -> DataFrame:
+                      rounds_per_job: int = 8) -> DataFrame:
     """PageRank over weighted directed edges ``src, dst, weight``.
 
     r(v) = (1 - d) / N + d * sum over u->v of r(u) * w(u, v) / W(u), where W(u) is
@@ -87,7 +83,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
              .select("node", (teleport + F.lit(damping / total)
                               * F.coalesce(F.col("in_w"), F.lit(0.0))).alias("rank"))
              .checkpoint())
-    for _ in range(0, max_rounds, rounds_per_job):
+    while True:
         updated = ranks
         for _ in range(rounds_per_job):
             updated = step(updated)
@@ -96,5 +92,4 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d")).first()["d"])
         ranks = updated
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks
