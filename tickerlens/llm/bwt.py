@@ -23,19 +23,25 @@ def sort_suffixes(codes: np.ndarray, owner: np.ndarray, stop: np.ndarray) -> np.
     key, padded = np.zeros(n, np.int64), np.concatenate([codes.astype(np.int64), np.zeros(8, np.int64)])
     for k in range(7):
         key = key << 9 | np.where(position + k <= stop, padded[k:k + n], 0)
-    length = 7
+    order = np.argsort(key)
+    new = np.ones(n, np.bool_)
+    new[1:] = np.diff(key[order]) != 0
+    rank, length = np.empty(n, np.int64), 7
+    rank[order] = np.maximum.accumulate(np.where(new, position, 0))
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.ones(n, np.bool_)
-        new[1:] = np.diff(key[order]) != 0
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new) - 1
-        if new.all():
+        # Only suffixes that still tie with a neighbour are compared further.
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        if not len(tied):
             return rank
-        after = position + length
-        inside = after <= stop
-        second = np.where(inside, rank[np.minimum(after, n - 1)] + strings, owner)
-        key = rank * (n + strings) + second
+        some = order[tied]
+        after = some + length
+        second = np.where(after <= stop[some], rank[np.minimum(after, n - 1)] + strings, owner[some])
+        key = rank[some] * (n + strings) + second
+        best = np.argsort(key)
+        some, key = some[best], key[best]
+        order[tied] = some
+        new[tied[1:]] |= np.diff(key) != 0
+        rank[some] = np.maximum.accumulate(np.where(new, position, 0))[tied]
         length *= 2
 
 
