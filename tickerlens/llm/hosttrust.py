@@ -60,7 +60,8 @@ def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 def links(pages: DataFrame) -> DataFrame:
     """Links between hosts and on how many pages each stands: ``src, dst, weight``.
 
-    A subdomain and the domain above it are linked both ways, as one owner runs them.
+    A subdomain and the domain above it are linked both ways, as one owner runs them; names
+    without a dot, such as ``org``, have no owner.
     """
     found = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_LINKS), 1),
                                          lambda h: F.translate(h, _UPPER, _LOWER)))
@@ -69,7 +70,7 @@ def links(pages: DataFrame) -> DataFrame:
     names = (pages.select("host").distinct().unionByName(outward.select(F.col("dst").alias("host"))).distinct()
              .select(F.explode(_suffixes(F.col("host"))).alias("host")).distinct())
     above = F.expr("substring(host, instr(host, '.') + 1)")
-    owned = names.where("instr(host, '.') > 0").select(F.col("host").alias("src"), above.alias("dst"))
+    owned = names.select(F.col("host").alias("src"), above.alias("dst")).where("src != dst AND dst LIKE '%.%'")
     both = owned.unionByName(owned.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return (outward.unionByName(both.withColumn("weight", F.lit(1.0))).where("src != dst")
             .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))

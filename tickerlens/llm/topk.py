@@ -23,6 +23,8 @@ SCALE = 64
 
 #: Sums of products up to this size are exact in doubles.
 _EXACT = float(1 << 53)
+#: The first stretch read of every list is this part of it; later ones are twice as long each.
+_FIRST = 16
 
 
 class SortedLists:
@@ -30,8 +32,9 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, values: np.ndarray):
         self.ids, self.values = ids, values
-        self.order = np.argsort(values, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(values, self.order, axis=0)
+        # One row for each component, so that reading a stretch of a list is contiguous.
+        self.order = np.argsort(np.ascontiguousarray(values.T), axis=1)
+        self.sorted = np.take_along_axis(values.T, self.order, axis=1)
 
     def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors other than ``own_id``, best first."""
@@ -39,15 +42,19 @@ class SortedLists:
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         seen = self.ids == own_id
         ids, scores = self.ids[:0], self.values[:0, 0]
-        depth, step = 0, max(k, n // 32)
+        depth, step = 0, max(k, n // _FIRST)
         while True:
             to = min(depth + step, n)
-            if to == n:  # also where the query is all zeros, and has no lists to read
-                met = ~seen
+            if to == n or n - np.count_nonzero(seen) <= n // _FIRST:
+                # The few that are left are met at once; so are all where the query has only
+                # zeros, and no list to read.
+                to, met = n, ~seen
             else:
                 met = np.zeros(n, np.bool_)
-                met[self.order[n - to:n - depth, up]] = True
-                met[self.order[depth:to, down]] = True
+                for component in up:
+                    met[self.order[component, n - to:n - depth]] = True
+                for component in down:
+                    met[self.order[component, depth:to]] = True
                 met &= ~seen
             seen |= met
             new = np.flatnonzero(met)
@@ -57,9 +64,9 @@ class SortedLists:
                 kth = np.partition(scores, len(scores) - k)[len(scores) - k]
                 keep = scores >= kth
                 ids, scores = ids[keep], scores[keep]
-            if to == n or seen.all():
+            if to == n:
                 break
-            bound = self.sorted[n - to, up] @ query[up] + self.sorted[to - 1, down] @ query[down]
+            bound = self.sorted[up, n - to] @ query[up] + self.sorted[down, to - 1] @ query[down]
             if len(scores) >= k and bound < scores.min():
                 break
             depth, step = to, step * 2
