@@ -162,16 +162,20 @@ def fit(labelled: pa.Table, epochs: int = 4, rate: float = 0.05) -> Model:
     transitions learn from sequences that switch languages.
     """
     languages = sorted(set(labelled["lang"].to_pylist()))
-    lang = np.array([languages.index(x) for x in labelled["lang"].to_pylist()])
-    data, ends = texts.utf8(labelled["text"])
-    low, starts, stops, counts = words_of(data, ends)
-    keep = spans(np.cumsum(counts) - counts, counts // PIECE * PIECE)
+    found: list[tuple[np.ndarray, ...]] = []
+    for rows, data, ends in texts.slices(labelled.to_batches(), "text"):
+        low, starts, stops, counts = words_of(data, ends)
+        lang = np.array([languages.index(x) for x in rows.column("lang").to_pylist()])
+        whole = counts // PIECE * PIECE
+        keep = spans(np.cumsum(counts) - counts, whole)
+        if len(keep):
+            slots, sizes = features(low, starts[keep], stops[keep])
+            found.append((slots.astype(np.int32), sizes, np.repeat(lang, whole)[::PIECE]))
     k = len(languages)
     weights, moves = np.zeros((SLOTS, k)), np.zeros((k, k))
-    if k < 2 or not len(keep):
+    if k < 2 or not found:
         return Model(languages, weights.astype(np.float32), moves)
-    labels = np.repeat(lang, counts // PIECE * PIECE).reshape(-1, PIECE)[:, 0]
-    slots, sizes = features(low, starts[keep], stops[keep])
+    slots, sizes, labels = map(np.concatenate, zip(*found))
     where = (np.cumsum(sizes) - sizes).reshape(-1, PIECE)
     sizes = sizes.reshape(-1, PIECE)
     rng = np.random.default_rng(11)
@@ -186,8 +190,8 @@ def fit(labelled: pa.Table, epochs: int = 4, rate: float = 0.05) -> Model:
             slot = slots[spans(where[some].reshape(-1), size)]
             truth = np.repeat(labels[some], PIECE)
             scores = np.add.reduceat(weights[slot], np.cumsum(size) - size, axis=0)
-            found, expected = forward_backward(scores, begins[:len(truth)], moves)
-            error = -found
+            chances, expected = forward_backward(scores, begins[:len(truth)], moves)
+            error = -chances
             error[np.arange(len(truth)), truth] += 1
             spread = np.repeat(error, size, axis=0)
             step = np.stack([np.bincount(slot, spread[:, j], SLOTS) for j in range(k)], axis=1) / len(truth)
@@ -205,9 +209,13 @@ def fit(labelled: pa.Table, epochs: int = 4, rate: float = 0.05) -> Model:
 def sample_labelled(docs: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:
     """About ``per_language`` rows ``text, lang`` of each language, chosen by hash."""
     rows = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    part = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("part"))
+    # One number for each language, of which the model keeps far more.
+    counts = rows.groupBy("lang").count().collect()
+    part = F.lit(0.0)
+    for row in counts:
+        part = F.when(F.col("lang") == row["lang"], F.lit(per_language / row["count"])).otherwise(part)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(part, "lang").where(draw < F.col("part")).select("text", "lang")
+    return rows.where(draw < part).select("text", "lang")
 
 
 def judge(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
