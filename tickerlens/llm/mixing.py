@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlens.session import checkpoint_root, table_path
+from tickerlens.session import checkpoint_root, table_path, work_path
 
 #: Weights of the sources in the order of their names, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
@@ -111,8 +111,11 @@ def mix(docs: DataFrame, share: float = SHARE, most: float = MOST,
     copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     due = (targets(sizes, share, most, weights).withColumn("copies", copies)
            .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size")).checkpoint())
-    plan = (due.alias("t").join(_draws(sizes, due).alias("d"), F.expr("t.source <=> d.source"), "left")
-            .select("t.*", "cut", "closing").checkpoint())
+    # A written table has a known size, so Spark sends a short one to the texts, not they to it.
+    path = work_path(docs.sparkSession, "source-plan")
+    (due.alias("t").join(_draws(sizes, due).alias("d"), F.expr("t.source <=> d.source"), "left")
+     .select("t.*", "cut", "closing").write.parquet(path))
+    plan = docs.sparkSession.read.parquet(path)
     return copies_of(sizes, plan), plan
 
 
