@@ -80,7 +80,7 @@ def _words(text):
     out = []
     for tok in text.split():
         stripped = tok.strip(string.punctuation)
-        word = tok if len(stripped) <= 2 else stripped
+        word = tok if len(stripped) <= 1 else stripped
         if len(word) > 1:
             out.append(word)
     return out
@@ -139,12 +139,12 @@ def polarity(text, lexicon):
                         if seq in rules.IDIOMS:
                             valence = rules.IDIOMS[seq]
                             break
-                    if len(words) - 1 > i and f"{item} {words[i+1]}" in boosters:
-                        valence += boosters[f"{item} {words[i+1]}"]
-                    if len(words) - 1 > i + 1 and f"{item} {words[i+1]} {words[i+2]}" in boosters:
-                        valence += boosters[f"{item} {words[i+1]} {words[i+2]}"]
+                    if len(words) - 1 > i and f"{item} {words[i+1]}" in rules.IDIOMS:
+                        valence = rules.IDIOMS[f"{item} {words[i+1]}"]
+                    if len(words) - 1 > i + 1 and f"{item} {words[i+1]} {words[i+2]}" in rules.IDIOMS:
+                        valence = rules.IDIOMS[f"{item} {words[i+1]} {words[i+2]}"]
                     if seqs[4] in boosters or seqs[2] in boosters:
-                        valence -= rules.BOOSTER_DECREMENT
+                        valence += -0.293
         if i > 1 and words[i - 1].lower() not in lexicon and words[i - 1].lower() == "least":
             if words[i - 2].lower() not in ("at", "very"):
                 valence *= rules.NEGATION_SCALAR

@@ -101,3 +101,15 @@ def test_lexicon_check_flags_bad_entries(spark):
                    "wild": ["ratings", "valence", "spread"], "empty": ["ratings"]}
     with pytest.raises(ValueError):
         require_valid(df)
+
+
+def test_hand_worked_scores(spark):
+    """Constants are written out: 1.9 for "good" and -1.2 for "no", made up for the test."""
+    lexicon = spark.createDataFrame([("good", 1.9), ("no", -1.2)], "token string, valence double")
+    texts = ["the news was good", "the news was sort of good", "No, thanks for that"]
+    found = {r.headline: r.compound for r in S.score_texts(
+        spark.createDataFrame([(t,) for t in texts], "headline string"), lexicon).collect()}
+    score = lambda v: round(v / (v * v + 15) ** 0.5, 4)
+    assert found[texts[0]] == score(1.9)
+    assert found[texts[1]] == score(1.9 - 0.293)
+    assert found[texts[2]] == score(-1.2)

@@ -88,3 +88,22 @@ def test_history_append_repeats(spark, sf001, repeat):
         spark.read.schema(schemas.MENTION_HISTORY).parquet(f"{sf001}/mention_history.parquet"))
     new = _bag(J.mention_rows(J.MentionInputs.load(spark, sf001)))
     assert got == sorted(_bag(history) + new * repeat)
+
+
+def test_merge_into_the_same_store_twice(spark, sf001, scratch):
+    from tickerlens.plans.mention_jobs import run_mention_history_upsert
+
+    path = f"{scratch}/merged"
+    rows = lambda: sorted(map(str, run_mention_history_upsert(spark, sf001, "2026-03-02", "2026-03-04", path).collect()))
+    assert rows() == rows()
+
+
+def test_clearing_days(spark, scratch):
+    """An empty store has nothing to clear; a day that loses its rows is emptied, others stay."""
+    store, day = MentionStore(spark, f"{scratch}/cleared"), dt.date(2026, 3, 2)
+    store.clear_days([day])
+    rows = spark.createDataFrame([("A", 1, day, "a", "X"), ("B", 2, day + dt.timedelta(1), "b", "X")],
+                                 "symbol string, mention_count long, run_date date, name string, exchange string")
+    store.append(rows)
+    store.replace_days(rows.limit(0), [day, day + dt.timedelta(7)])
+    assert [r.symbol for r in store.read().collect()] == ["B"]

@@ -100,13 +100,13 @@ def words(text: Column) -> Column:
     """Array of the text's words.
 
     Split on whitespace; a word loses its edge punctuation unless that would leave
-    two characters or fewer (so emoticons such as ``:)`` survive); one-character
+    at most one character (so emoticons such as ``:)`` survive); one-character
     words are dropped.
     """
     pieces = F.filter(F.split(text, r"(?U)\s+"), lambda p: p != "")
     edge = f"^[{EDGE_PUNCTUATION}]+|[{EDGE_PUNCTUATION}]+$"
     stripped = F.transform(pieces, lambda p: F.when(
-        F.length(F.regexp_replace(p, F.lit(edge), F.lit(""))) <= 2, p)
+        F.length(F.regexp_replace(p, F.lit(edge), F.lit(""))) <= 1, p)
         .otherwise(F.regexp_replace(p, F.lit(edge), F.lit(""))))
     return F.filter(stripped, lambda p: F.length(p) > 1)
 
@@ -189,6 +189,7 @@ def word_valences(ws: Column, cap_diff: Column) -> Column:
 
 
 def _idioms(acc: Column, ws: Column, i: Column, x, idioms: Column, boosters: Column) -> Column:
+    """Idioms around a word replace its valence; "sort of" and "kind of" before it lower it."""
     w = x["w"]
     w1, w2, w3 = _at(ws, i - 1)["w"], _at(ws, i - 2)["w"], _at(ws, i - 3)["w"]
     n1, n2 = _at(ws, i + 1)["w"], _at(ws, i + 2)["w"]
@@ -196,14 +197,12 @@ def _idioms(acc: Column, ws: Column, i: Column, x, idioms: Column, boosters: Col
                  F.concat_ws(" ", w2, w1), F.concat_ws(" ", w3, w2, w1),
                  F.concat_ws(" ", w3, w2)]
     idiom = F.coalesce(*[F.try_element_at(idioms, s) for s in sequences])
-    zero_one = F.when(n1.isNotNull(), F.try_element_at(boosters, F.concat_ws(" ", w, n1)))
+    zero_one = F.when(n1.isNotNull(), F.try_element_at(idioms, F.concat_ws(" ", w, n1)))
     zero_one_two = F.when(n2.isNotNull(),
-                          F.try_element_at(boosters, F.concat_ws(" ", w, n1, n2)))
+                          F.try_element_at(idioms, F.concat_ws(" ", w, n1, n2)))
     dampened = (F.map_contains_key(boosters, F.concat_ws(" ", w3, w2))
                 | F.map_contains_key(boosters, F.concat_ws(" ", w2, w1)))
-    value = (F.coalesce(idiom, acc) + F.coalesce(zero_one, F.lit(0.0))
-             + F.coalesce(zero_one_two, F.lit(0.0)))
-    return value - F.when(dampened, F.lit(BOOSTER_DECREMENT)).otherwise(0.0)
+    return F.coalesce(zero_one_two, zero_one, idiom, acc) + F.when(dampened, F.lit(BOOSTER_DECREMENT)).otherwise(0.0)
 
 
 def contrast(valences: Column, ws: Column) -> Column:

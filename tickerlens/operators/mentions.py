@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import candidate_tokens, normalize_word, removal_pattern
-from tickerlens.operators.sizing import bounded_broadcast, collect_bounded
+from tickerlens.operators.sizing import bounded_broadcast
 
-#: Upper bound on the removal-word list collected to build the pattern.
-MAX_REMOVAL_WORDS = 200_000
 
 
 def removal_words(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -38,14 +36,10 @@ def removal_words(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def removal_regex(common_words: DataFrame, stop_words: DataFrame) -> str | None:
-    """The removal pattern built from both word lists (a bounded, small collect).
-
-    The normalised lines are collected as they are (no shuffle) and de-duplicated
-    while the pattern is built.
-    """
+    """The removal pattern built from the distinct words of both lists."""
     lines = common_words.select("value").unionByName(stop_words.select("value"))
     words = lines.select(normalize_word(F.col("value")).alias("word")).where(F.col("word") != "")
-    return removal_pattern(r.word for r in collect_bounded(words, MAX_REMOVAL_WORDS))
+    return removal_pattern(r.word for r in words.distinct().collect())
 
 
 def listed_symbols(assets: DataFrame) -> DataFrame:

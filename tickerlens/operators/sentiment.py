@@ -46,8 +46,8 @@ def _rule_columns(spark, column: str):
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, column: str = "headline") -> DataFrame:
     """Polarity of every distinct value of ``column``: ``column, neg, neu, pos, compound``."""
-    distinct = spread_for_cpu(texts.select(column).where(F.col(column).isNotNull()),
-                              column).dropDuplicates()
+    # Repeats go before the shuffle as far as they share a task, so a common headline is no burden.
+    distinct = spread_for_cpu(texts.select(column).where(F.col(column).isNotNull()).distinct(), column)
     tokens = distinct.select(column, F.posexplode(S.words(F.col(column))).alias("pos", "w"))
     tokens = tokens.withColumn("lw", F.lower("w")).withColumn("up", S.is_all_caps(F.col("w")))
     tokens = tokens.join(lexicon_valences(lexicon), "lw", "left")

@@ -24,14 +24,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def collect_bounded(df: DataFrame, max_rows: int) -> list:
-    """Collect a small table to the driver, failing if it exceeds ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows to collect, found more")
-    return rows
-
-
 def parallelism(df: DataFrame) -> int:
     """Task slots of the session running ``df``."""
     return df.sparkSession.sparkContext.defaultParallelism

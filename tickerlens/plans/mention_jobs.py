@@ -19,7 +19,7 @@ from tickerlens import schemas
 from tickerlens.functions.dates import as_date, bucket_label, epoch_of_day, utc_date_of
 from tickerlens.operators import mentions as M
 from tickerlens.operators import posts as P
-from tickerlens.operators.sizing import bounded_broadcast, collect_bounded
+from tickerlens.operators.sizing import bounded_broadcast
 from tickerlens.session import work_path
 from tickerlens.sources import tables
 from tickerlens.sources.stores import DoneDays, MentionStore, legacy_layout
@@ -135,7 +135,8 @@ def run_mention_job_calendar(spark: SparkSession, tables_dir: str,
               if clean_posts_path else MentionInputs.load(spark, tables_dir))
     rows = mention_rows(inputs, forum, start, end)
     store = MentionStore(spark, store_path or work_path(spark, "mention_store"))
-    store.replace_days(rows)
+    # Days of the range that have lost all their mentions are emptied, too.
+    store.replace_days(rows, _days(start, end) if start and end else ())
     return P.in_date_range(store.read(), start, end)
 
 
@@ -213,8 +214,13 @@ def history_as_mentions(history: DataFrame) -> DataFrame:
 
 
 def seed_store(spark: SparkSession, tables_dir: str, store_path: str) -> MentionStore:
-    """Copy the landed mention history into a store in the current layout."""
+    """Copy the landed mention history into a new store in the current layout.
+
+    A store that exists already holds the history and is left as it is.
+    """
     store = MentionStore(spark, store_path)
+    if store.exists():
+        return store
     store.append(history_as_mentions(tables.read_mention_history(spark, tables_dir)))
     return store
 
@@ -296,8 +302,7 @@ def backfill(spark: SparkSession, inputs: MentionInputs, store: MentionStore,
      .where(F.col("run_date").isin(todo))
      .write.partitionBy("run_date").parquet(staged_path))
     staged = spark.read.schema(schemas.MENTIONS).parquet(staged_path)
-    with_rows = {r.run_date for r in collect_bounded(staged.select("run_date").distinct(),
-                                                     MAX_DAYS)}
+    with_rows = {r.run_date for r in staged.select("run_date").distinct().collect()}
     for day in todo:
         if day in with_rows:
             store.write_day(staged.where(F.col("run_date") == F.lit(day)), by_day=False)
@@ -314,7 +319,7 @@ def run_mention_backfill_restart(spark: SparkSession, tables_dir: str, start=Non
     start, end = _default_range(inputs, start, end)
     path = store_path or work_path(spark, "mention_store")
     store = MentionStore(spark, path)
-    backfill(spark, inputs, store, DoneDays(spark, path + "/_done_days"), start, end)
+    backfill(spark, inputs, store, DoneDays(spark, path.rstrip("/") + "_done_days"), start, end)
     return store.read()
 
 

@@ -187,7 +187,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of, mention_store: st
     upsert_range(spark, store, MentionInputs.load(spark, tables_dir), day,
                  day + _dt.timedelta(days=1))
     pages, lexicon = tables.read_news_pages(spark, tables_dir), tables.read_lexicon(spark, tables_dir)
-    until = _dt.datetime.combine(as_date(as_of), _dt.time(0), tzinfo=_dt.timezone.utc)
+    # The run fetches its pages on its own day, so that whole day counts.
+    until = _dt.datetime.combine(as_date(as_of), _dt.time.max, tzinfo=_dt.timezone.utc)
     table = sentiment_table(pages, require_valid(lexicon), store.read(), until)
     write_sentiment(table, sentiment_store)
     return spark.read.schema(schemas.SENTIMENT).parquet(sentiment_store)

@@ -22,12 +22,8 @@ from pyspark.sql import functions as F
 
 from tickerlens import schemas
 from tickerlens.functions.dates import midnight_utc
-from tickerlens.operators.sizing import collect_bounded
 from tickerlens.session import work_path
 
-#: At most this many distinct days are handled by one store write.
-MAX_DAYS_PER_WRITE = 100_000
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (listing it through the reader API)."""
@@ -81,8 +77,7 @@ class MentionStore:
         staged_path = work_path(self.spark, "mention_rows_staged")
         rows.select(*schemas.MENTION_COLUMNS).write.partitionBy("run_date").parquet(staged_path)
         staged = self.spark.read.schema(schemas.MENTIONS).parquet(staged_path)
-        written = {r.run_date for r in collect_bounded(
-            staged.select("run_date").distinct(), MAX_DAYS_PER_WRITE)}
+        written = {r.run_date for r in staged.select("run_date").distinct().collect()}
         self.write_day(staged)
         self.clear_days(sorted(days - written))
 
@@ -95,8 +90,10 @@ class MentionStore:
          .option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
     def clear_days(self, days: list[_dt.date]) -> None:
-        """Leave the listed days without rows."""
-        if not days or not self.exists():
+        """Leave the listed days without rows; only days that hold some are written."""
+        held = self.read().where(F.col("run_date").isin(days)).select("run_date").distinct()
+        days = sorted(r.run_date for r in held.collect()) if days else []
+        if not days:
             return
         view = f"mention_store_{uuid.uuid4().hex[:10]}"
         self.spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet "
@@ -122,9 +119,8 @@ class DoneDays:
     def days(self) -> set[_dt.date]:
         if not path_exists(self.spark, self.path):
             return set()
-        rows = collect_bounded(self.spark.read.schema("day date").parquet(self.path)
-                               .distinct(), MAX_DAYS_PER_WRITE)
-        return {r.day for r in rows}
+        rows = self.spark.read.schema("day date").parquet(self.path).distinct()
+        return {r.day for r in rows.collect()}
 
     def mark(self, day: _dt.date) -> None:
         """Record one finished day (a one-row file appended to the record)."""
