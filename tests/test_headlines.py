@@ -61,6 +61,40 @@ def test_odd_page(spark):
     ]
 
 
+# A made-up page with an upper-case id, a commented-out table and a table named in a script and in
+# an attribute before the real one, which holds a nested table and tags with ">" in their attributes.
+TRICKY_PAGE = """<table id="NEWS-TABLE"><tr><td>01:00AM</td><td><a>Wrong case</a></td></tr></table>
+<!-- <table id="news-table"><tr><td>01:00AM</td><td><a>Commented</a></td></tr></table> -->
+<script>if (a<b) x = '<table id="news-table"><tr><td>01:00AM</td><td><a>Script</a></td></tr></table>'</script>
+<p title='<div id="news-table">'>text</p>
+<TABLE data-x="1 > 0" ID='news-table' class=wide>
+<tr><td>Dec-05-22 09:30PM</td><td><a title="up > down">Bid &gt ask &amp more&excl;</a></td></tr>
+<tr><td>09:00PM<table><i>live</i></table></td><td><a href=x?a=1>It&#146;s &#x1F600; &amp;#146; AT&T</a></td></tr>
+<tr><td>08:00PM</td><td><a>1 < 2 &notit; &unknown; &#0;</a></td></tr>
+</TABLE><table><tr><td>07:00PM</td><td><a>After the table</a></td></tr></table>"""
+
+
+def test_tricky_page(spark):
+    day = dt.date(2022, 12, 5)
+    assert _extract(spark, [("TR", 200, dt.datetime(2022, 12, 6), TRICKY_PAGE)]) == [
+        ("TR", 0, day, "09:30PM", "Bid > ask & more!"),
+        ("TR", 1, day, "09:00PMlive", "It’s \U0001F600 &#146; AT&T"),
+        ("TR", 2, day, "08:00PM", "1 < 2 ¬it; &unknown; �"),
+    ]
+
+
+def test_upper_case_id_is_no_news_table(spark):
+    page = TRICKY_PAGE.split("<!--")[0]
+    assert _extract(spark, [("TR", 200, dt.datetime(2022, 12, 6), page)]) == []
+
+
+def test_long_pages_with_many_attributes(spark):
+    """Neither long scripts nor thousands of attributes exhaust the pattern matcher."""
+    noise = "<p " + "a='x' " * 3000 + ">" + "i<n && b=='c' " * 20000
+    page = noise + TRICKY_PAGE
+    assert len(_extract(spark, [("TR", 200, dt.datetime(2022, 12, 6), page)])) == 3
+
+
 def test_failed_and_tableless_pages_give_no_rows(spark):
     t = dt.datetime(2022, 12, 6)
     rows = [("AMC", 404, t, "<html>Error 404</html>"),

@@ -42,7 +42,7 @@ def test_ingest_writes_partitioned_table(spark, sf001, scratch):
     out = R.run_posts_ingest(spark, sf001, f"{scratch}/clean", f"{scratch}/bad")
     posts = pd.read_parquet(f"{sf001}/posts.parquet")
     assert out.count() == posts.post_id.nunique()
-    assert out.columns == R.CLEAN_COLUMNS
+    assert out.columns == schemas.CLEAN_POSTS.names
 
 
 def test_repeated_titles(spark, odd):

@@ -1,0 +1,93 @@
+"""HTML character references, decoded by the HTML5 rules as a Column expression.
+
+The names come from Python's standard library and reach the plan as one map literal.
+Text is cut at every ``&``, so each reference is decoded exactly once:
+``&amp;#146;`` becomes ``&#146;`` and no further.
+"""
+
+from __future__ import annotations
+
+import json
+from functools import cache
+from html.entities import html5
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickerlens.functions.binding import let
+
+REPLACEMENT = "�"
+NUMBER = r"^#([0-9]+|[xX][0-9a-fA-F]+);?"
+NAME = r"^[A-Za-z][A-Za-z0-9]*;"
+
+
+@cache
+def _names_json() -> str:
+    return json.dumps(html5)
+
+
+@cache
+def _short_name() -> str:
+    """Pattern of the names that need no semicolon, longest first."""
+    names = sorted((n for n in html5 if not n.endswith(";")), key=lambda n: (-len(n), n))
+    return "^(?:" + "|".join(names) + ")"
+
+
+@cache
+def _windows_json() -> str:
+    """Numbers 128 to 159 stand for the characters of Windows code page 1252."""
+    found = {n: bytes([n]).decode("cp1252", "ignore") for n in range(128, 160)}
+    return json.dumps({str(n): ch for n, ch in found.items() if ch})
+
+
+def _names() -> Column:
+    return F.from_json(F.lit(_names_json()), "map<string,string>")
+
+
+def _character(digits: Column) -> Column:
+    """The character of a reference's number; the replacement character if it has none."""
+    hexadecimal = F.lower(F.substring(digits, 1, 1)) == "x"
+    # Leading zeros carry no value; more than eight digits exceed every character.
+    plain = F.regexp_replace(digits, "^[xX]?0*", "")
+    number = F.when(F.length(plain) > 8, F.lit(-1)).when(plain == "", F.lit(0)).otherwise(
+        F.when(hexadecimal, F.conv(plain, 16, 10)).otherwise(plain).cast("bigint"))
+
+    def decoded(n: Column) -> Column:
+        windows = F.from_json(F.lit(_windows_json()), "map<string,string>")
+        invalid = (n <= 0) | (n > 0x10FFFF) | n.between(0xD800, 0xDFFF)
+        utf32 = F.unhex(F.lpad(F.hex(n), 8, "0"))
+        return (F.when(invalid, F.lit(REPLACEMENT))
+                .when(n.between(128, 159), F.coalesce(F.try_element_at(windows, n.cast("string")),
+                                                      F.decode(utf32, "UTF-32")))
+                .otherwise(F.decode(utf32, "UTF-32")))
+
+    return let(number, decoded)
+
+
+def _decode_piece(piece: Column) -> Column:
+    """Text that followed an ``&``, with the reference it opens with decoded, if any."""
+    def rest(length: Column) -> Column:
+        return F.substring(piece, length + 1, F.length(piece))
+
+    def named(name: Column) -> Column:
+        known = F.try_element_at(_names(), name)
+        short = F.regexp_extract(piece, _short_name(), 0)
+        return (F.when((name != "") & known.isNotNull(), F.concat(known, rest(F.length(name))))
+                .otherwise(let(short, lambda s: F.when(
+                    s != "", F.concat(F.try_element_at(_names(), s), rest(F.length(s))))
+                    .otherwise(F.concat(F.lit("&"), piece)))))
+
+    digits = F.regexp_extract(piece, NUMBER, 1)
+    whole = F.regexp_extract(piece, NUMBER, 0)
+    return F.when(F.regexp_like(piece, F.lit(NUMBER)),
+                  F.concat(_character(digits), rest(F.length(whole)))).otherwise(
+        let(F.regexp_extract(piece, NAME, 0), named))
+
+
+def unescape(text: Column) -> Column:
+    """``text`` with its named, decimal and hexadecimal character references decoded."""
+    def joined(pieces: Column) -> Column:
+        decoded = F.transform(F.slice(pieces, 2, F.size(pieces)), _decode_piece)
+        return F.concat(F.element_at(pieces, 1), F.array_join(decoded, ""))
+
+    return let(text, lambda t: F.when(t.contains("&"), let(F.split(t, "&", -1), joined)).otherwise(t))

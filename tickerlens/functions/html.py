@@ -4,13 +4,12 @@ A quote page carries a table whose element id is ``news-table``: one ``<tr>`` pe
 headline, the first ``<td>`` holding ``Mon-DD-YY HH:MMAM`` on the first row of a
 day and only ``HH:MMAM`` on later rows, the first ``<a>`` holding the headline.
 
-The page is cut with regular expressions (no DOM is built): the element with
-that id up to its closing tag, its rows, and each row's first link and first
-cell.  Tags are stripped and entities decoded with the JVM's HTML4 unescaper, so
-the whole extraction stays inside Spark expressions.  The rows of one page are
-handled as an array with higher-order functions, so carrying a day's date down to
-its time-only rows needs no shuffle.  The patterns assume the news table holds no
-nested table, which is how the pages are laid out.
+The page is cut with regular expressions (no DOM is built).  Comments, scripts and
+styles hold no elements and go first.  Tags are read attribute by attribute, so a
+``>`` or an id inside a quoted value is only text.  The element ends where as many
+of its tags have closed as have opened.  The rows of one page are handled as an array
+with higher-order functions, so carrying a day's date down to its time-only rows
+needs no shuffle.
 """
 
 from __future__ import annotations
@@ -18,47 +17,90 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerlens.functions.binding import let
+from tickerlens.functions.entities import unescape
+
 NEWS_TABLE_ID = "news-table"
 
-#: Opening tag of the element whose id is exactly the news-table id.
-NEWS_TABLE_OPEN = (r"<([A-Za-z][A-Za-z0-9]*)\b[^>]*?\sid\s*=\s*"
-                   r"(?:\"news-table\"|'news-table'|news-table(?=[\s>/]))[^>]*>")
+#: Parts of a page whose content is not markup.
+NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)"
+
+#: An attribute's value with its equals sign: quoted or bare, never read again another way.
+VALUE = r"""=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+
+#: The rest of a tag after its name.
+ATTRIBUTES = rf"(?:[^=>]*+{VALUE})*+[^=>]*+>"
+
+#: An attribute that gives exactly the news-table id, with what stands before it.
+NEWS_TABLE_ATTRIBUTE = (rf"""[^=>]*?(?<=[\s"'/])(?i:id)\s*+=\s*+"""
+                        rf"""(?:"{NEWS_TABLE_ID}"|'{NEWS_TABLE_ID}'|{NEWS_TABLE_ID}(?=[\s>]))""")
 
-#: The element's content up to the first matching closing tag.
-NEWS_TABLE = r"(?is)" + NEWS_TABLE_OPEN + r"(.*?)</\1\s*>"
+#: Opening tag of an element with that id, and its name.  Attributes are skipped by a possessive
+#: loop, which needs no stack however many there are.
+NEWS_TABLE_TAG = (rf"<([A-Za-z][A-Za-z0-9]*+)(?=[\s/])(?:(?!{NEWS_TABLE_ATTRIBUTE})[^=>]*+{VALUE})*+"
+                  rf"{NEWS_TABLE_ATTRIBUTE}{ATTRIBUTES}")
+
+#: Tags are found from the page's start, so that none is seen inside another's attributes.  Each
+#: news-table tag gets its name behind it, between two marks; other tags get two bare marks before them.
+MARK = "\x01"
+NEXT_TAG = rf"({NEWS_TABLE_TAG})|(<[A-Za-z]{ATTRIBUTES})"
+MARKED_TAG = f"$1{MARK}$2{MARK}$3"
+NEWS_TABLE = rf"(?s){MARK}([A-Za-z][A-Za-z0-9]*+){MARK}(.*)"
+MARKS = f"{MARK}[A-Za-z0-9]*+{MARK}"
 
 #: A table row's content, ending at its closing tag or at the next row.
-TABLE_ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|$)"
+TABLE_ROW = rf"(?is)<tr(?=[\s/>]){ATTRIBUTES}(.*?)(?=</tr\s*>|<tr[\s/>]|$)"
 
 #: First link's content, and first cell's content.
-FIRST_LINK = r"(?is)<a\b[^>]*>(.*?)(?:</a\s*>|$)"
-FIRST_CELL = r"(?is)<td\b[^>]*>(.*?)(?=</td\s*>|<td\b|</tr\s*>|$)"
-HAS_LINK = r"(?is)<a\b"
-HAS_CELL = r"(?is)<td\b"
+FIRST_LINK = rf"(?is)<a(?=[\s/>]){ATTRIBUTES}(.*?)(?:</a\s*>|$)"
+FIRST_CELL = rf"(?is)<td(?=[\s/>]){ATTRIBUTES}(.*?)(?=</td\s*>|<td[\s/>]|</tr\s*>|$)"
+HAS_LINK = r"(?i)<a[\s/>]"
+HAS_CELL = r"(?i)<td[\s/>]"
 
-TAG = r"(?s)<[^>]*>"
+TAG = rf"</?[A-Za-z]{ATTRIBUTES}|<[!?/][^>]*>"
 PIECE = r"(?U)\S+"
 
 #: The news date format: English month, day, two-digit year of the 2000s.
 NEWS_DATE_FORMAT = "MMM-dd-yy"
 
 
+def marked(html: Column) -> Column:
+    """The page without comments, scripts and styles, its news-table tags marked."""
+    plain = F.regexp_replace(F.replace(html, F.lit(MARK), F.lit("")), NOT_MARKUP, "")
+    return F.regexp_replace(plain, NEXT_TAG, MARKED_TAG)
+
+
 def has_news_table(html: Column) -> Column:
     """Whether the page has an element whose id is exactly ``news-table``."""
-    return F.regexp_like(html, F.lit("(?is)" + NEWS_TABLE_OPEN))
+    return F.regexp_like(marked(html), F.lit(NEWS_TABLE))
 
 
-def news_table(html: Column) -> Column:
-    """Content of the first element with the news-table id; null when absent."""
-    return F.when(has_news_table(html),
-                  F.regexp_extract(html, NEWS_TABLE, 2))
+def _until_closed(name: Column, rest: Column) -> Column:
+    """``rest`` up to the tag that closes the element ``name`` it stands in."""
+    # Every piece but the first opens with a tag of that name.
+    pieces = F.split(rest, F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"[\s/>])")), -1)
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = (F.when(F.regexp_like(piece, F.concat(F.lit("(?i)^</"), name, F.lit(r"[\s/>]"))),
+                        state["depth"] - 1)
+                 .when(F.regexp_like(piece, F.concat(F.lit("(?i)^<"), name, F.lit(r"[\s/>]"))),
+                       state["depth"] + 1)
+                 .otherwise(state["depth"]))
+        inside = (state["depth"] > 0) & (depth > 0)
+        return F.struct(F.when(inside, depth).otherwise(F.lit(0)).alias("depth"),
+                        (state["kept"] + inside.cast("int")).alias("kept"))
 
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("kept"))
+    return let(pieces, lambda p: F.array_join(
+        F.slice(p, 1, F.aggregate(p, start, step)["kept"]), ""))
 
-def unescape(text: Column) -> Column:
-    """Decode HTML entities (named, decimal and hex), JVM-side."""
-    with_apos = F.replace(text, F.lit("&apos;"), F.lit("'"))
-    return F.java_method(F.lit("org.apache.commons.text.StringEscapeUtils"),
-                         F.lit("unescapeHtml4"), with_apos)
+
+def news_table(html: Column) -> Column:
+    """Content of the first element with the news-table id; null when absent."""
+    return let(marked(html), lambda m: let(
+        F.regexp_extract(m, NEWS_TABLE, 1),
+        lambda name: F.when(name != "", _until_closed(
+            name, F.regexp_replace(F.regexp_extract(m, NEWS_TABLE, 2), MARKS, "")))))
 
 
 def inner_text(fragment: Column) -> Column:
@@ -104,8 +146,7 @@ def dated_records(html: Column) -> Column:
 def carry_dates(records: Column) -> Column:
     """Give time-only records the date text of the nearest earlier record with one.
 
-    ``records`` must be a column reference (already computed), since it is read
-    once per element.
+    ``records`` must be a computed value (see ``let``), since it is read once per element.
     """
     def carried(x, i):
         earlier = F.filter(F.slice(records, 1, i + 1), lambda y: y["date_text"].isNotNull())

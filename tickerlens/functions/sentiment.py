@@ -31,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerlens.functions.binding import let
+
 #: Rule constants of the method.
 BOOSTER_INCREMENT = 0.293
 BOOSTER_DECREMENT = -0.293
@@ -130,11 +132,6 @@ def _in(word: Column, options: tuple[str, ...]) -> Column:
     return F.coalesce(word.isin(*options), F.lit(False))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (keeps expression trees small)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def word_valences(ws: Column, cap_diff: Column) -> Column:
     """Adjusted valence of every word of ``ws`` (an array column reference)."""
     boosters = _booster_map()
@@ -148,7 +145,7 @@ def word_valences(ws: Column, cap_diff: Column) -> Column:
         skip = (F.map_contains_key(boosters, x["lw"])
                 | ((x["lw"] == "kind") & F.coalesce(nxt["lw"] == "of", F.lit(False)))
                 | x["v"].isNull())
-        emphasized = _let(x["v"], lambda base: F.when(
+        emphasized = let(x["v"], lambda base: F.when(
             x["up"] & cap_diff, F.when(base > 0, base + CAPS_INCREMENT)
             .otherwise(base - CAPS_INCREMENT)).otherwise(base))
         w1, w2, w3 = _at(ws, i - 1)["w"], _at(ws, i - 2)["w"], _at(ws, i - 3)["w"]
@@ -157,7 +154,7 @@ def word_valences(ws: Column, cap_diff: Column) -> Column:
             def with_prev(prev):
                 def boost(b):
                     signed = F.when(acc < 0, -b).otherwise(b)
-                    capped = _let(signed, lambda sg: F.when(
+                    capped = let(signed, lambda sg: F.when(
                         (b != 0) & prev["up"] & cap_diff,
                         F.when(acc > 0, sg + CAPS_INCREMENT).otherwise(sg - CAPS_INCREMENT))
                         .otherwise(sg))
@@ -171,12 +168,12 @@ def word_valences(ws: Column, cap_diff: Column) -> Column:
                                          | _in(w1, ("so", "this"))))
                 factor = (F.when(never_near, F.lit(1.5)).when(never_far, F.lit(1.25))
                           .when(_negated(prev["lw"]), F.lit(NEGATION_SCALAR)).otherwise(1.0))
-                negated = _let(boost(booster_value(prev["lw"])), lambda bo: bo * factor)
-                adjusted = _let(negated, lambda ng: F.when(
+                negated = let(boost(booster_value(prev["lw"])), lambda bo: bo * factor)
+                adjusted = let(negated, lambda ng: F.when(
                     k == 3, _idioms(ng, ws, i, x, idioms, boosters)).otherwise(ng))
                 return F.when((i >= k) & prev["v"].isNull(), adjusted).otherwise(acc)
 
-            return _let(_at(ws, i - k), with_prev)
+            return let(_at(ws, i - k), with_prev)
 
         folded = F.aggregate(F.sequence(F.lit(1), F.lit(3)), emphasized, step)
         p1, p2 = _at(ws, i - 1), _at(ws, i - 2)
@@ -244,7 +241,7 @@ def polarity(valences: Column, text: Column) -> Column:
         def with_amp(a):
             total = t["total"]
             emphasized = total + F.when(total > 0, a).when(total < 0, -a).otherwise(0.0)
-            compound = _let(emphasized, lambda e: F.least(F.greatest(
+            compound = let(emphasized, lambda e: F.least(F.greatest(
                 e / F.sqrt(e * e + NORMALIZATION_ALPHA), F.lit(-1.0)), F.lit(1.0)))
             pos_adj = F.when(t["pos"] > F.abs(t["neg"]), t["pos"] + a).otherwise(t["pos"])
             neg_adj = F.when(t["pos"] < F.abs(t["neg"]), t["neg"] - a).otherwise(t["neg"])
@@ -261,9 +258,9 @@ def polarity(valences: Column, text: Column) -> Column:
                                 F.when(empty, F.lit(0.0)).otherwise(F.round(compound, 4))
                                 .alias("compound"))
 
-            return _let(F.struct(pos_adj.alias("pos"), neg_adj.alias("neg"),
+            return let(F.struct(pos_adj.alias("pos"), neg_adj.alias("neg"),
                                  t["neu"].alias("neu")), parts)
 
-        return _let(amp, with_amp)
+        return let(amp, with_amp)
 
-    return _let(sums, scores)
+    return let(sums, scores)

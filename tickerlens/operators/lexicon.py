@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.operators.sizing import bounded_broadcast
 
 VALENCE_TOLERANCE = 0.05
 SPREAD_TOLERANCE = 0.0001
@@ -63,10 +62,8 @@ def lexicon_matches(rows: DataFrame, lexicon: DataFrame,
     lower = F.lower(F.col("piece"))
     stripped = F.regexp_replace(lower, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     lex = lexicon.select("token", "valence")
-    exact = bounded_broadcast(lex.select(F.col("token").alias("lw"),
-                                         F.col("valence").alias("v_exact")))
-    loose = bounded_broadcast(lex.select(F.col("token").alias("sw"),
-                                         F.col("valence").alias("v_loose")))
+    exact = lex.select(F.col("token").alias("lw"), F.col("valence").alias("v_exact"))
+    loose = lex.select(F.col("token").alias("sw"), F.col("valence").alias("v_loose"))
     looked = (pieces.withColumn("lw", lower).withColumn("sw", stripped)
               .join(exact, "lw", "left").join(loose, "sw", "left"))
     v = F.coalesce(F.col("v_exact"), F.col("v_loose"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.operators.mentions import removal_words
-from tickerlens.operators.sizing import bounded_broadcast
 
 LISTING_COLUMNS = ["symbol", "asset_id", "name", "exchange", "status", "tradable"]
 
@@ -42,8 +41,7 @@ def duplicate_listings(assets: DataFrame) -> DataFrame:
 def removal_word_symbols(assets: DataFrame, common_words: DataFrame,
                          stop_words: DataFrame) -> DataFrame:
     """Listed symbols that equal a removal word and so are never counted alone."""
-    words = bounded_broadcast(removal_words(common_words, stop_words)
-                              .withColumnRenamed("word", "symbol"))
+    words = removal_words(common_words, stop_words).withColumnRenamed("word", "symbol")
     symbols = assets.select("symbol").where(F.col("symbol").isNotNull()).distinct()
     return symbols.join(words, "symbol").select("symbol", "in_common", "in_stop")
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import candidate_tokens, normalize_word, removal_pattern
-from tickerlens.operators.sizing import bounded_broadcast
 
 
 
@@ -56,9 +55,8 @@ def post_tokens(posts: DataFrame, pattern: str | None,
 
 def keep_listed(tokens: DataFrame, assets: DataFrame) -> DataFrame:
     """Tokens equal to a listed symbol, renamed ``symbol`` (broadcast semi join)."""
-    # A semi join needs no distinct build side: the listing is broadcast as it is.
-    listed = bounded_broadcast(assets.select(F.col("symbol").alias("token"))
-                               .where(F.col("token").isNotNull()))
+    # A semi join needs no distinct build side, so Spark broadcasts the small listing as it is.
+    listed = assets.select(F.col("symbol").alias("token")).where(F.col("token").isNotNull())
     return tokens.join(listed, "token", "left_semi").withColumnRenamed("token", "symbol")
 
 
@@ -78,8 +76,7 @@ def enrich(counts: DataFrame, assets: DataFrame, one_row_per_symbol: bool = Fals
         # Imported here: the listings module builds on this one.
         from tickerlens.operators.listings import listing_dimension
         assets = listing_dimension(assets)
-    listing = bounded_broadcast(assets.select("symbol", "name", "exchange")
-                                .where(F.col("symbol").isNotNull()))
+    listing = assets.select("symbol", "name", "exchange").where(F.col("symbol").isNotNull())
     return (counts.join(listing, "symbol", "left")
             .select("symbol", F.col("mention_count").cast("long").alias("mention_count"),
                     "run_date", "name", "exchange"))

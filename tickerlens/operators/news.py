@@ -3,8 +3,8 @@
 Pages are large (tens of kilobytes of HTML) while the facts needed to choose
 among them are small.  Choosing each ticker's latest good page therefore
 aggregates only ``page_key, status, fetched_at`` (Parquet column pruning keeps
-the HTML out of that branch), broadcasts the winners, bounded by the number of
-tickers, and semi-joins them back, so only the winning pages' HTML travels on and
+the HTML out of that branch), writes the winners, one narrow row per ticker, and
+semi-joins them back, so only the winning pages' HTML travels on and
 is parsed.
 """
 
@@ -13,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.functions.binding import let
 from tickerlens.functions.dates import utc_date_of
 from tickerlens.functions.html import carry_dates, dated_records, has_news_table, parse_news_date
 from tickerlens.functions.text import ticker_of_page_key
-from tickerlens.operators.sizing import bounded_broadcast, spread_for_cpu
-
-#: Tickers, and so latest pages, are bounded by the asset listing.
-MAX_TICKERS = 5_000_000
+from tickerlens.session import written
 
 
 def good_status() -> F.Column:
@@ -41,24 +39,26 @@ def pages_with_news(pages: DataFrame) -> DataFrame:
     return pages.where(has_news_table(F.col("html")))
 
 
-def latest_pages(pages: DataFrame, as_of=None) -> DataFrame:
+def latest_pages(pages: DataFrame, as_of=None, within: tuple[str, ...] = ()) -> DataFrame:
     """Each ticker's latest good page (status 200-299; ties: smallest page key).
 
-    Exact repeated rows count as one page.  Returns ``ticker, page_key, fetched_at,
-    status, html``.
+    With ``within``, the latest among the pages that agree in those columns.  Exact
+    repeated rows count as one page.  Returns the ``within`` columns and ``ticker,
+    page_key, fetched_at, status, html``.
     """
     good = with_ticker(fetched_until(pages, as_of)).where(good_status())
     pick = F.min(F.struct((-F.unix_micros("fetched_at")).alias("neg_ts"), "page_key"))
-    winners = (good.select("ticker", "page_key", "fetched_at").groupBy("ticker")
+    by = [*within, "ticker"]
+    winners = (good.select(*by, "page_key", "fetched_at").groupBy(*by)
                .agg(pick.alias("w"))
-               .select("ticker", F.col("w.page_key").alias("page_key"),
+               .select(*by, F.col("w.page_key").alias("page_key"),
                        F.timestamp_micros(-F.col("w.neg_ts")).alias("fetched_at")))
-    chosen = good.join(bounded_broadcast(winners, MAX_TICKERS),
-                       ["ticker", "page_key", "fetched_at"], "left_semi")
-    # One shuffle both removes repeated copies and spreads the winning pages over all
-    # task slots for parsing.
-    return (spread_for_cpu(chosen, "ticker").dropDuplicates(["ticker"])
-            .select("ticker", "page_key", "fetched_at", "status", "html"))
+    # Written first, the choice has a known size: Spark broadcasts it if it is small and
+    # never has to shuffle the pages' HTML to find out.
+    chosen = good.join(written(winners, "latest_page_keys"),
+                       [*by, "page_key", "fetched_at"], "left_semi")
+    return (chosen.dropDuplicates(by)
+            .select(*by, "page_key", "fetched_at", "status", "html"))
 
 
 def page_headlines(pages: DataFrame, keep: tuple[str, ...] = ("ticker",)) -> DataFrame:
@@ -66,9 +66,9 @@ def page_headlines(pages: DataFrame, keep: tuple[str, ...] = ("ticker",)) -> Dat
 
     Columns: the ``keep`` columns, then ``row_idx, news_date, news_time, headline``.
     """
-    staged = pages.select(*keep, dated_records(F.col("html")).alias("_rows"))
-    carried = staged.select(*keep, carry_dates(F.col("_rows")).alias("_rows"))
-    exploded = carried.select(*keep, F.explode("_rows").alias("r"))
+    # The records are bound, since carrying dates reads them once per row.
+    rows = let(dated_records(F.col("html")), carry_dates)
+    exploded = pages.select(*keep, F.explode(rows).alias("r"))
     return exploded.select(*keep, F.col("r.row_idx").cast("int").alias("row_idx"),
                            parse_news_date(F.col("r.date_text")).alias("news_date"),
                            F.col("r.news_time").alias("news_time"),

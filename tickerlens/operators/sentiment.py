@@ -1,7 +1,7 @@
 """Scoring headlines with the lexicon-and-rules method.
 
 Identical headlines are scored once: the distinct texts are split into words
-(exploded with their position), joined to the broadcast lexicon on the lower-cased
+(exploded with their position), joined to the lexicon on the lower-cased
 word, regrouped per text in word order, and scored with the rule expressions of
 :mod:`tickerlens.functions.sentiment`.  Scores then join back to headline rows on
 the text, which cannot fan out because each text has one score.
@@ -13,16 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions import sentiment as S
-from tickerlens.operators.sizing import bounded_broadcast, spread_for_cpu
-
-#: A lexicon is a word list of a language: bounded, and broadcast after a check.
-MAX_LEXICON = 5_000_000
 
 
 def lexicon_valences(lexicon: DataFrame) -> DataFrame:
     """``lw, v``: the lexicon keyed by its token (tokens are lower case)."""
-    return bounded_broadcast(lexicon.select(F.col("token").alias("lw"),
-                                            F.col("valence").alias("v")), MAX_LEXICON)
+    return lexicon.select(F.col("token").alias("lw"), F.col("valence").alias("v"))
 
 
 _RULE_COLUMNS: dict = {}
@@ -47,7 +42,7 @@ def _rule_columns(spark, column: str):
 def score_texts(texts: DataFrame, lexicon: DataFrame, column: str = "headline") -> DataFrame:
     """Polarity of every distinct value of ``column``: ``column, neg, neu, pos, compound``."""
     # Repeats go before the shuffle as far as they share a task, so a common headline is no burden.
-    distinct = spread_for_cpu(texts.select(column).where(F.col(column).isNotNull()).distinct(), column)
+    distinct = texts.select(column).where(F.col(column).isNotNull()).distinct()
     tokens = distinct.select(column, F.posexplode(S.words(F.col(column))).alias("pos", "w"))
     tokens = tokens.withColumn("lw", F.lower("w")).withColumn("up", S.is_all_caps(F.col("w")))
     tokens = tokens.join(lexicon_valences(lexicon), "lw", "left")
@@ -70,9 +65,10 @@ def attach_compound(rows: DataFrame, scores: DataFrame, column: str = "headline"
     return rows.join(scores.select(column, "compound"), column, "left")
 
 
-def daily_sentiment(scored: DataFrame) -> DataFrame:
-    """Unweighted mean compound per ticker and dated day; every headline row counts."""
+def daily_sentiment(scored: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Unweighted mean compound per ticker and dated day (and per ``within`` columns);
+    every headline row counts."""
     return (scored.where(F.col("news_date").isNotNull())
-            .groupBy("ticker", "news_date")
+            .groupBy(*within, "ticker", "news_date")
             .agg(F.avg("compound").alias("compound"),
                  F.count(F.lit(1)).cast("long").alias("headlines")))

@@ -18,7 +18,6 @@ from tickerlens.functions.dates import local_hour
 from tickerlens.operators import graph
 from tickerlens.operators import mentions as M
 from tickerlens.operators.listings import active_tradable_symbols
-from tickerlens.operators.sizing import bounded_broadcast
 from tickerlens.plans import reports
 from tickerlens.plans.mention_jobs import (DEFAULT_FORUM, MentionInputs, calendar_counts,
                                            forum_posts, listed_tokens, mention_rows)
@@ -229,8 +228,7 @@ def co_mentions(tokens: DataFrame) -> DataFrame:
 def unlisted_tokens(inputs: MentionInputs, forum: str = DEFAULT_FORUM) -> DataFrame:
     """Capital tokens that match no listed symbol: occurrences and distinct posts."""
     tokens = M.post_tokens(forum_posts(inputs, forum), inputs.pattern, keep=("post_id",))
-    listed = bounded_broadcast(M.listed_symbols(inputs.assets)
-                               .withColumnRenamed("symbol", "token"))
+    listed = M.listed_symbols(inputs.assets).withColumnRenamed("symbol", "token")
     unlisted = tokens.join(listed, "token", "left_anti")
     per_post = unlisted.groupBy("token", "post_id").agg(F.count(F.lit(1)).alias("n"))
     return per_post.groupBy("token").agg(F.sum("n").cast("long").alias("occurrences"),
@@ -239,7 +237,7 @@ def unlisted_tokens(inputs: MentionInputs, forum: str = DEFAULT_FORUM) -> DataFr
 
 def inactive_mentions(counts: DataFrame, assets: DataFrame) -> DataFrame:
     """Total mentions of symbols without any active, tradable listing."""
-    live = bounded_broadcast(active_tradable_symbols(assets))
+    live = active_tradable_symbols(assets)
     totals = counts.groupBy("symbol").agg(F.sum("mention_count").cast("long")
                                           .alias("mention_count"))
     return totals.join(live, "symbol", "left_anti")

@@ -13,29 +13,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickerlens import schemas
 from tickerlens.functions.dates import as_date, bucket_label, epoch_of_day, utc_date_of
 from tickerlens.operators import mentions as M
 from tickerlens.operators import posts as P
-from tickerlens.operators.sizing import bounded_broadcast
-from tickerlens.session import work_path
+from tickerlens.session import work_path, written
 from tickerlens.sources import tables
 from tickerlens.sources.stores import DoneDays, MentionStore, legacy_layout
 
 DEFAULT_FORUM = "wallstreetbets"
 
-#: Days in a table of days are bounded by the calendar, not by the data volume.
-MAX_DAYS = 200_000
-
 #: Post columns ticker counting needs: the day, the forum and the title.
 TOKEN_FIELDS = ("created_utc", "subreddit", "title")
 
-#: Layout of the clean post table: the landed columns plus creation time and UTC day.
-CLEAN_POSTS = T.StructType(schemas.POSTS.fields + [
-    T.StructField("created_at", T.TimestampType()), T.StructField("post_date", T.DateType())])
-
 
 @dataclass
 class MentionInputs:
@@ -66,10 +57,18 @@ class MentionInputs:
                          tables_dir: str) -> "MentionInputs":
         """Inputs over the clean post table (see ``run_posts_ingest``)."""
         inputs = cls.load(spark, tables_dir)
-        inputs.raw_posts = spark.read.schema(CLEAN_POSTS).parquet(clean_path)
+        inputs.raw_posts = spark.read.schema(schemas.CLEAN_POSTS).parquet(clean_path)
         inputs.clean = True
         return inputs
 
+    @classmethod
+    def open(cls, spark: SparkSession, tables_dir: str,
+             clean_posts_path: str | None = None) -> "MentionInputs":
+        """Posts from the clean table where a path is given, else from the landed dumps."""
+        if clean_posts_path:
+            return cls.from_clean_posts(spark, clean_posts_path, tables_dir)
+        return cls.load(spark, tables_dir)
+
     def posts(self, fields=TOKEN_FIELDS) -> DataFrame:
         """Latest copy of every post, carrying only ``fields`` through the shuffle."""
         fields = list(dict.fromkeys(fields))
@@ -131,8 +130,7 @@ def run_mention_job_calendar(spark: SparkSession, tables_dir: str,
     range's day partitions are read.  Returns the rows as stored for ``[start, end)``.
     """
     start, end = _range(start, end)
-    inputs = (MentionInputs.from_clean_posts(spark, clean_posts_path, tables_dir)
-              if clean_posts_path else MentionInputs.load(spark, tables_dir))
+    inputs = MentionInputs.open(spark, tables_dir, clean_posts_path)
     rows = mention_rows(inputs, forum, start, end)
     store = MentionStore(spark, store_path or work_path(spark, "mention_store"))
     # Days of the range that have lost all their mentions are emptied, too.
@@ -150,7 +148,7 @@ def legacy_labels(posts: DataFrame) -> DataFrame:
     the newest post (by ``created_utc, post_id``) of day d gets d + 1 when D has a
     later day; every other post gets p + 1 for p the latest earlier day in D, and is
     dropped when there is none.  The rule only needs a small table of days, built
-    with one aggregate and a window over days, then broadcast back to the posts.
+    with one aggregate and a window over days, then joined back to the posts.
     """
     days = (posts.groupBy("run_date")
             .agg(F.max(F.struct("created_utc", "post_id")).alias("newest")))
@@ -159,8 +157,7 @@ def legacy_labels(posts: DataFrame) -> DataFrame:
                        F.col("newest.post_id").alias("newest_id"),
                        F.lag("run_date").over(order).alias("prev_day"),
                        F.lead("run_date").over(order).alias("next_day"))
-    days = bounded_broadcast(days, MAX_DAYS)
-    joined = posts.join(days, "run_date")
+    joined = posts.join(written(days, "post_days"), "run_date")
     is_newest = ((F.col("created_utc") == F.col("newest_utc"))
                  & (F.col("post_id") == F.col("newest_id")))
     label = (F.when(is_newest & F.col("next_day").isNotNull(), bucket_label(F.col("run_date")))
@@ -258,12 +255,13 @@ def upsert_range(spark: SparkSession, store: MentionStore, inputs: MentionInputs
 
 
 def run_mention_history_upsert(spark: SparkSession, tables_dir: str, start=None, end=None,
-                               store_path: str | None = None) -> DataFrame:
+                               store_path: str | None = None,
+                               clean_posts_path: str | None = None) -> DataFrame:
     """Merge a run into the stored history by replacing whole days of ``[start, end)``.
 
     Without a range, the range runs from the first to the last day of the posts.
     """
-    inputs = MentionInputs.load(spark, tables_dir)
+    inputs = MentionInputs.open(spark, tables_dir, clean_posts_path)
     start, end = _default_range(inputs, start, end)
     store = seed_store(spark, tables_dir, store_path or work_path(spark, "mention_store"))
     upsert_range(spark, store, inputs, start, end)

@@ -106,7 +106,7 @@ WHERE rn = 1
 NEWS_COVERAGE_GAPS_SQL = r"""
 WITH p AS (
   SELECT split_part(page_key, '_', 1) AS ticker, status, fetched_at, page_key,
-         regexp_matches(html, '(?is)<[a-z][a-z0-9]*\b[^>]*?\sid\s*=\s*(?:"news-table"|''news-table''|news-table[\s>/])')
+         regexp_matches(html, '(?s)<[A-Za-z][A-Za-z0-9]*\b[^>]*?\s(?i:id)\s*=\s*(?:"news-table"|''news-table''|news-table[\s>/])')
            AS has_table
   FROM news_pages),
 tracked AS (SELECT DISTINCT symbol FROM mention_history),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions.dates import as_date, epoch_of_day, utc_date_of
 from tickerlens.plans.mention_jobs import history_as_mentions
 from tickerlens.sources import tables
+from tickerlens.sources.stores import MentionStore
 
 #: The dashboard's default start date.
 DEFAULT_START = _dt.date(2021, 7, 23)
@@ -35,8 +36,20 @@ def rank_order() -> list:
             F.col("name").asc_nulls_first(), F.col("exchange").asc_nulls_first()]
 
 
+def has_dates(history: DataFrame) -> bool:
+    """Whether days are stored as dates (the mention store) rather than midnight timestamps."""
+    return dict(history.dtypes)["run_date"] == "date"
+
+
+def stored_day(history: DataFrame) -> F.Column:
+    """The UTC day of a stored row in either layout."""
+    return F.col("run_date") if has_dates(history) else utc_date_of(F.col("run_date"))
+
+
 def since(history: DataFrame, start=DEFAULT_START) -> DataFrame:
     """Stored rows whose ``run_date`` falls on or after ``start`` (a UTC day)."""
+    if has_dates(history):
+        return history.where(F.col("run_date") >= F.lit(as_date(start)))
     bound = F.timestamp_seconds(F.lit(epoch_of_day(as_date(start))))
     return history.where(F.col("run_date") >= bound)
 
@@ -75,7 +88,7 @@ def cloud_weights(top: DataFrame) -> DataFrame:
 def mention_series(history: DataFrame, symbol: str, start=DEFAULT_START) -> DataFrame:
     """One symbol's stored rows since ``start``: day and count, no summing or filling."""
     rows = since(history, start).where(F.col("symbol") == F.lit(symbol))
-    return rows.select(utc_date_of(F.col("run_date")).alias("run_date"), "mention_count")
+    return rows.select(stored_day(rows).alias("run_date"), "mention_count")
 
 
 def symbol_options(history: DataFrame, start=DEFAULT_START) -> DataFrame:
@@ -140,12 +153,15 @@ def news_fetch_list(history: DataFrame, base: str = QUOTE_PAGE_BASE) -> DataFram
 
 # -- entry points over a tables folder ----------------------------------------------
 
-def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_mention_history(spark, tables_dir)
+def _history(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """The mention store at ``store_path``, or the landed history without one."""
+    if store_path is None:
+        return tables.read_mention_history(spark, tables_dir)
+    return MentionStore(spark, store_path).read()
 
 
-def run_leaderboard(spark, tables_dir, start=DEFAULT_START):
-    return leaderboard(_history(spark, tables_dir), start)
+def run_leaderboard(spark, tables_dir, start=DEFAULT_START, store_path=None):
+    return leaderboard(_history(spark, tables_dir, store_path), start)
 
 
 def run_top_symbols(spark, tables_dir, start=DEFAULT_START, k=100, min_count=1):
@@ -156,9 +172,9 @@ def run_cloud_weights(spark, tables_dir, start=DEFAULT_START):
     return cloud_weights(top_symbols(leaderboard(_history(spark, tables_dir), start), 100, 1))
 
 
-def run_mention_series(spark, tables_dir, symbol=None, start=DEFAULT_START):
+def run_mention_series(spark, tables_dir, symbol=None, start=DEFAULT_START, store_path=None):
     """Without a symbol, the series of the most mentioned symbol since ``start``."""
-    history = _history(spark, tables_dir)
+    history = _history(spark, tables_dir, store_path)
     if symbol is None:
         top = leaderboard(history, start).where(F.col("position") == 1).first()
         symbol = top["symbol"] if top else ""

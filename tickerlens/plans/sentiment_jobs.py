@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens import schemas
-from tickerlens.functions.dates import as_date
+from tickerlens.functions.dates import as_date, utc_date_of
 from tickerlens.operators import news as N
 from tickerlens.operators import sentiment as S
 from tickerlens.operators.lexicon import require_valid
-from tickerlens.operators.sizing import bounded_broadcast
 from tickerlens.plans import reports
-from tickerlens.plans.mention_jobs import (MentionInputs, calendar_counts, post_day_span,
+from tickerlens.plans.mention_jobs import (MentionInputs, calendar_counts, listed_tokens, post_day_span,
                                            seed_store, upsert_range)
-from tickerlens.session import work_path
+from tickerlens.session import work_path, written
 from tickerlens.sources import tables
 from tickerlens.sources.stores import MentionStore, write_sentiment
 
@@ -35,6 +34,12 @@ def tracked_tickers(mentions: DataFrame) -> DataFrame:
     return mentions.select(F.col("symbol").alias("ticker")).distinct()
 
 
+def latest_headlines(pages: DataFrame, as_of=None) -> DataFrame:
+    """Headline rows of the latest good pages, written so that each page is parsed once
+    although rows and scores both need its headlines."""
+    return written(N.page_headlines(N.latest_pages(pages, as_of)), "headline_rows")
+
+
 def scored_headlines(pages: DataFrame, lexicon: DataFrame, tracked: DataFrame | None = None,
                      as_of=None) -> DataFrame:
     """Headline rows of the latest good pages with ``compound`` attached.
@@ -43,9 +48,8 @@ def scored_headlines(pages: DataFrame, lexicon: DataFrame, tracked: DataFrame |
     tickers' pages are never shuffled or parsed.
     """
     if tracked is not None:
-        pages = N.with_ticker(pages).join(bounded_broadcast(tracked, N.MAX_TICKERS),
-                                          "ticker", "left_semi").drop("ticker")
-    rows = N.page_headlines(N.latest_pages(pages, as_of))
+        pages = N.with_ticker(pages).join(tracked, "ticker", "left_semi").drop("ticker")
+    rows = latest_headlines(pages, as_of)
     return S.attach_compound(rows, S.score_texts(rows, lexicon))
 
 
@@ -64,7 +68,7 @@ def _inputs(spark, tables_dir):
 def run_headline_scores(spark, tables_dir) -> DataFrame:
     """Every headline of the latest pages with its neg, neu, pos and compound scores."""
     pages, lexicon, _ = _inputs(spark, tables_dir)
-    rows = N.page_headlines(N.latest_pages(pages))
+    rows = latest_headlines(pages)
     return rows.join(S.score_texts(rows, lexicon), "headline", "left").select(
         "ticker", "row_idx", "news_date", "news_time", "headline", "neg", "neu", "pos",
         "compound")
@@ -92,13 +96,67 @@ def sentiment_series(sentiment: DataFrame, ticker: str) -> DataFrame:
             .select("news_date", "compound"))
 
 
-def run_sentiment_series(spark, tables_dir, ticker: str | None = None) -> DataFrame:
-    """Without a ticker, the series of the most mentioned stored symbol."""
+def run_sentiment_series(spark, tables_dir, ticker: str | None = None,
+                         store_path: str | None = None) -> DataFrame:
+    """One ticker's series, from the sentiment store where its path is given.
+
+    Without a ticker, the series of the most mentioned stored symbol.
+    """
     pages, lexicon, history = _inputs(spark, tables_dir)
     if ticker is None:
         top = reports.leaderboard(history).where(F.col("position") == 1).first()
         ticker = top["symbol"] if top else ""
-    return sentiment_series(sentiment_table(pages, lexicon, history), ticker)
+    if store_path:
+        return sentiment_series(spark.read.schema(schemas.SENTIMENT).parquet(store_path), ticker)
+    # Only this ticker's pages are parsed and scored.
+    own = history.where(F.col("symbol") == F.lit(ticker))
+    return sentiment_series(sentiment_table(pages, lexicon, own), ticker)
+
+
+def run_sentiment_store_history(spark, tables_dir, run_dates=None,
+                                store_path: str | None = None) -> DataFrame:
+    """Keep the daily sentiment of every run, so that charts reach back beyond the latest page.
+
+    A run takes the tracked tickers' latest good pages of one UTC day; ``run_dates`` (default:
+    every day with pages) chooses the runs.  Each run replaces only its own rows in the store.
+    """
+    pages, lexicon, history = _inputs(spark, tables_dir)
+    pages = N.with_ticker(pages).withColumn("run_date", utc_date_of(F.col("fetched_at")))
+    if run_dates is not None:
+        pages = pages.where(F.col("run_date").isin([as_date(d) for d in run_dates]))
+    pages = pages.join(tracked_tickers(history), "ticker", "left_semi")
+    latest = N.latest_pages(pages, within=("run_date",))
+    rows = written(N.page_headlines(latest, keep=("run_date", "ticker")), "headline_rows")
+    scored = S.attach_compound(rows, S.score_texts(rows, require_valid(lexicon)))
+    path = store_path or work_path(spark, "sentiment_runs")
+    (S.daily_sentiment(scored, within=("run_date",)).hint("rebalance", "run_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(path))
+    return (spark.read.schema(schemas.SENTIMENT_RUNS).parquet(path)
+            .select(*schemas.SENTIMENT_RUNS.names))
+
+
+def forum_sentiment(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Mean score of the posts' titles per symbol and day.
+
+    ``tokens`` holds ``post_id, title, run_date, symbol``.  A post counts once for each symbol
+    it names.  Posts with the same title are counted before scores are joined, so a title
+    that is posted very often stays one row per symbol and day.
+    """
+    posts = tokens.groupBy("symbol", "run_date", "title", "post_id").agg(F.count(F.lit(1)).alias("n"))
+    titles = written(posts.groupBy("symbol", "run_date", "title").agg(F.count(F.lit(1)).alias("posts")),
+                     "symbol_titles")
+    scored = S.attach_compound(titles, S.score_texts(titles, lexicon, "title"), "title")
+    return scored.groupBy("symbol", "run_date").agg(
+        F.sum("posts").cast("long").alias("posts"),
+        (F.sum(F.col("compound") * F.col("posts")) / F.sum("posts")).alias("compound"))
+
+
+def run_forum_sentiment(spark, tables_dir, clean_posts_path: str | None = None) -> DataFrame:
+    """The forum's own mood per ticker and day, to set beside the news sentiment."""
+    inputs = MentionInputs.open(spark, tables_dir, clean_posts_path)
+    tokens = listed_tokens(inputs, keep=("post_id", "title", "run_date"))
+    return forum_sentiment(tokens, require_valid(tables.read_lexicon(spark, tables_dir)))
 
 
 def sentiment_leaderboard(sentiment: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
@@ -155,9 +213,12 @@ def sentiment_vs_mentions(counts: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 
 def run_sentiment_vs_mentions(spark, tables_dir) -> DataFrame:
-    pages, lexicon, history = _inputs(spark, tables_dir)
+    """Over every headline that any good snapshot of a ticker's page has shown."""
+    pages, lexicon, _ = _inputs(spark, tables_dir)
+    headlines = written(N.headline_history(pages), "headline_history")
+    scored = S.attach_compound(headlines, S.score_texts(headlines, lexicon))
     counts = calendar_counts(MentionInputs.load(spark, tables_dir))
-    return sentiment_vs_mentions(counts, sentiment_table(pages, lexicon, history))
+    return sentiment_vs_mentions(counts, S.daily_sentiment(scored))
 
 
 # -- refresh ----------------------------------------------------------------------------
@@ -175,17 +236,18 @@ def run_refreshed_leaderboard(spark, tables_dir, start=reports.DEFAULT_START,
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, as_of, mention_store: str,
-                  sentiment_store: str) -> DataFrame:
+                  sentiment_store: str, clean_posts_path: str | None = None) -> DataFrame:
     """One daily run for ``as_of``: merge the previous day's mentions into the store,
     then rebuild the sentiment store from the tracked tickers' latest pages.
 
     The mention store must exist (seeded from the history); rerunning the same day
-    leaves both stores unchanged.  Returns the rebuilt sentiment store.
+    leaves both stores unchanged.  With the clean post table only that day's posts are
+    read.  Returns the rebuilt sentiment store.
     """
     day = as_date(as_of) - _dt.timedelta(days=1)
     store = MentionStore(spark, mention_store)
-    upsert_range(spark, store, MentionInputs.load(spark, tables_dir), day,
-                 day + _dt.timedelta(days=1))
+    inputs = MentionInputs.open(spark, tables_dir, clean_posts_path)
+    upsert_range(spark, store, inputs, day, day + _dt.timedelta(days=1))
     pages, lexicon = tables.read_news_pages(spark, tables_dir), tables.read_lexicon(spark, tables_dir)
     # The run fetches its pages on its own day, so that whole day counts.
     until = _dt.datetime.combine(as_date(as_of), _dt.time.max, tzinfo=_dt.timezone.utc)

@@ -16,12 +16,13 @@ from tickerlens.operators import news as N
 from tickerlens.operators import sentiment as S
 from tickerlens.plans import analytics as A
 from tickerlens.plans.mention_jobs import MentionInputs, listed_tokens
+from tickerlens.session import written
 from tickerlens.sources import tables
 
 
 def news_days(history: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct dated headlines per ticker and day with their mean compound score."""
-    dated = history.where(F.col("news_date").isNotNull())
+    dated = written(history.where(F.col("news_date").isNotNull()), "dated_headlines")
     scored = S.attach_compound(dated, S.score_texts(dated, lexicon))
     return scored.groupBy("ticker", "news_date").agg(
         F.count(F.lit(1)).cast("long").alias("headlines"),

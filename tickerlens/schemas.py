@@ -16,6 +16,10 @@ POSTS = T.StructType([
     T.StructField("url", T.StringType()),
 ])
 
+#: Layout of the clean post table: the landed columns plus creation time and UTC day.
+CLEAN_POSTS = T.StructType(POSTS.fields + [
+    T.StructField("created_at", T.TimestampType()), T.StructField("post_date", T.DateType())])
+
 ASSETS = T.StructType([
     T.StructField("asset_id", T.StringType()),
     T.StructField("symbol", T.StringType()),
@@ -70,6 +74,15 @@ SENTIMENT = T.StructType([
     T.StructField("headlines", T.LongType()),
 ])
 
+#: The sentiment of every run, partitioned by the run's day.
+SENTIMENT_RUNS = T.StructType([
+    T.StructField("run_date", T.DateType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("news_date", T.DateType()),
+    T.StructField("headlines", T.LongType()),
+    T.StructField("compound", T.DoubleType()),
+])
+
 HEADLINES = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("row_idx", T.IntegerType()),

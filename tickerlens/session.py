@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC session clock, adaptive execution with skew
 #: handling, and ANSI mode (bad casts raise instead of silently becoming null).
@@ -76,6 +76,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/tickerlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the work folder: computed once, and of a size Spark knows."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one landed Parquet table inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir \

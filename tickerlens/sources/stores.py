@@ -19,10 +19,11 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlens import schemas
 from tickerlens.functions.dates import midnight_utc
-from tickerlens.session import work_path
+from tickerlens.session import work_path, written
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -36,6 +37,93 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
+                     days: Iterable[_dt.date]) -> None:
+    """Leave the listed days of a table partitioned by the date ``column`` without rows.
+
+    Only days that hold rows are written, each with an overwrite by no rows.
+    """
+    days = list(days)
+    if not days or not path_exists(spark, path):
+        return
+    held = (spark.read.schema(schema).parquet(path).where(F.col(column).isin(days))
+            .select(column).distinct().collect())
+    if not held:
+        return
+    view = f"day_table_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{path}')")
+    try:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                            for f in schema.fields if f.name != column)
+        for day in sorted(row[0] for row in held):
+            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({column} = DATE'{day.isoformat()}') "
+                      f"SELECT {nothing} WHERE false")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+class LatestPosts:
+    """A table of posts partitioned by day that keeps each post's latest copy.
+
+    A landing is merged by rewriting only the days it changes.  The stored side is
+    searched by its narrow columns; texts are read for those days alone.
+    """
+
+    KEY, VERSION = "post_id", "retrieved_utc"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day: str):
+        self.spark, self.path, self.schema, self.day = spark, path.rstrip("/"), schema, day
+        self.columns = [f.name for f in schema.fields]
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+
+    def changes(self, landed: DataFrame) -> tuple[DataFrame, set[_dt.date]]:
+        """The landed posts that are new or newer than stored, and the days they touch.
+
+        ``landed`` holds one row per post.  A post whose newer copy has another creation
+        day touches its old day, too.
+        """
+        stored = self.read().select(self.KEY, F.col(self.VERSION).alias("_version"),
+                                    F.col(self.day).alias("_old_day"))
+        newer = F.col("_version").isNull() | (F.col(self.VERSION) > F.col("_version"))
+        found = written(landed.select(*self.columns).join(stored, self.KEY, "left").where(newer)
+                        .select(*self.columns, "_old_day"), "landed_changes")
+        days = (found.select(F.explode(F.array(self.day, "_old_day")).alias("day"))
+                .where(F.col("day").isNotNull()).distinct().collect())
+        return found, {row.day for row in days}
+
+    def apply(self, found: DataFrame, days: set[_dt.date]) -> None:
+        """Rewrite ``days`` with the changes found; repeating it changes nothing."""
+        if not days:
+            return
+        fresh = found.drop("_old_day").dropDuplicates([self.KEY])
+
+        def kept(of: set[_dt.date]) -> DataFrame:
+            return (self.read().where(F.col(self.day).isin(list(of)))
+                    .join(fresh.select(self.KEY), self.KEY, "left_anti"))
+
+        moved = found.where(F.col("_old_day") != F.col(self.day)).select("_old_day").distinct().collect()
+        if moved:
+            left = {row[0] for row in moved}
+            filled = kept(left).select(self.day).unionByName(fresh.select(self.day)).distinct().collect()
+            clear_partitions(self.spark, self.path, self.schema, self.day,
+                             left - {row[0] for row in filled})
+        # Rebalancing keeps a day's files few and splits busy days.  A dynamic overwrite replaces
+        # the days only after every task has read them.
+        (kept(days).select(*self.columns).unionByName(fresh.select(*self.columns)).hint("rebalance", self.day)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.day).parquet(self.path))
+
+    def merge(self, landed: DataFrame) -> set[_dt.date]:
+        """Add a landing and return the days it changed."""
+        found, days = self.changes(landed)
+        self.apply(found, days)
+        return days
+
+
 class MentionStore:
     """Daily mention counts in Parquet, partitioned by ``run_date``."""
 
@@ -89,24 +177,9 @@ class MentionStore:
         (self._writer(rows, by_day).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
-    def clear_days(self, days: list[_dt.date]) -> None:
+    def clear_days(self, days: Iterable[_dt.date]) -> None:
         """Leave the listed days without rows; only days that hold some are written."""
-        held = self.read().where(F.col("run_date").isin(days)).select("run_date").distinct()
-        days = sorted(r.run_date for r in held.collect()) if days else []
-        if not days:
-            return
-        view = f"mention_store_{uuid.uuid4().hex[:10]}"
-        self.spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet "
-                       f"OPTIONS (path '{self.path}')")
-        try:
-            no_rows = ("SELECT CAST(NULL AS STRING) AS symbol, CAST(NULL AS BIGINT) AS "
-                       "mention_count, CAST(NULL AS STRING) AS name, "
-                       "CAST(NULL AS STRING) AS exchange WHERE false")
-            for day in days:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {view} "
-                               f"PARTITION (run_date = DATE'{day.isoformat()}') {no_rows}")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        clear_partitions(self.spark, self.path, schemas.MENTIONS, "run_date", days)
 
 
 class DoneDays:

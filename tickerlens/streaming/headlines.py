@@ -36,8 +36,10 @@ def _emit_new(spark: SparkSession, out_path: str):
         firsts = rows.groupBy(*KEY).agg(F.min("fetched_at").alias("first_seen"))
         if path_exists(spark, out_path):
             seen = (spark.read.parquet(out_path).where(F.col("batch_id") < batch_id)
-                    .select(*KEY))
-            firsts = firsts.join(seen, KEY, "left_anti") if not seen.isEmpty() else firsts
+                    .select(*[F.col(c).alias(f"seen_{c}") for c in KEY]))
+            # Undated headlines are the same headline, too.
+            same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in KEY]
+            firsts = firsts.join(seen, same, "left_anti")
         (firsts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
     return write

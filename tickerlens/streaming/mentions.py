@@ -26,7 +26,6 @@ from tickerlens import schemas
 from tickerlens.functions.dates import utc_date_from_epoch, utc_date_of
 from tickerlens.functions.text import candidate_tokens
 from tickerlens.operators import mentions as M
-from tickerlens.operators.sizing import bounded_broadcast
 from tickerlens.sources import tables
 
 DEFAULT_FORUM = "wallstreetbets"
@@ -42,7 +41,7 @@ def _static_inputs(spark: SparkSession, tables_dir: str):
     common = tables.read_common_words(spark, tables_dir)
     stop = tables.read_stop_words(spark, tables_dir)
     assets = tables.read_assets(spark, tables_dir)
-    listed = bounded_broadcast(M.listed_symbols(assets).withColumnRenamed("symbol", "token"))
+    listed = M.listed_symbols(assets).withColumnRenamed("symbol", "token")
     return M.removal_regex(common, stop), listed
 
 
