@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from tickerlens.llm import langcrf, mixing, neardup, packing, repeats, tokens
 from tickerlens.session import table_path, work_path
 
-#: Least probability of a document's language.
+#: Least mean probability of the likeliest language of each word.
 SURE = 0.5
 
 
 def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents with a recognised language; texts without letters go.
+    """Keep documents whose words have recognised languages; texts without letters go.
+
+    A text may switch between languages: what counts is how sure its single words are.
 
     The model learns from the documents that have a label.
     """
     judged = langcrf.judge(docs, langcrf.fit(langcrf.sample_labelled(docs).toArrow()))
-    known = (F.col("lang_pred") != langcrf.UNKNOWN) & (F.col("lang_score") >= SURE)
+    known = (F.col("lang_pred") != langcrf.UNKNOWN) & (F.col("word_score") >= SURE)
     return judged.where(known).select(docs.columns)
 
 

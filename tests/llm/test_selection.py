@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickerlens.llm import hosttrust, langcrf, mixing
@@ -95,6 +96,17 @@ def test_languages_of_odd_documents(odd_docs, no_docs):
     assert langcrf.judge(no_docs, langcrf.fit(langcrf.sample_labelled(no_docs).toArrow())).count() == 0
 
 
+def test_language_stage_keeps_switched_texts(spark, sf001):
+    """A made-up text in equal parts of all languages stays."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    some = {r.lang: r.text for r in docs.where("lang IS NOT NULL").collect() if len(r.text.split()) >= 40}
+    assert len(some) > 2
+    mixed = " ".join(" ".join(text.split()[:40]) for text in some.values())
+    row = docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit(mixed),
+                                     "lang": F.lit(None).cast("string")})
+    assert corpus_pipeline.language(spark, docs.unionByName(row), sf001).where("doc_id = -1").count() == 1
+
+
 def test_pipeline(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     kept, sizes = docs, [docs.count()]

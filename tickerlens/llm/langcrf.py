@@ -219,9 +219,13 @@ def sample_labelled(docs: DataFrame, per_language: int = PER_LANGUAGE) -> DataFr
 
 
 def judge(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score``, the language's mean probability.
+    """``docs`` with ``lang_pred``, ``lang_score`` and ``word_score``.
 
-    A null text, or one without letters, is ``und`` with score 0.  Repeated rows are all
+    ``lang_score`` is the language's mean probability over the words.  ``word_score`` is the
+    mean of each word's highest probability, whatever its language, so it stays high where a
+    text switches languages.
+
+    A null text, or one without letters, is ``und`` with scores 0.  Repeated rows are all
     judged; all other columns are passed through.
     """
 
@@ -229,7 +233,7 @@ def judge(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for rows, data, ends in texts.slices(batches, text):
             low, starts, stops, counts = words_of(data, ends)
-            best, score = np.full(len(counts), len(names) - 1), np.zeros(len(counts))
+            best, score = np.full(len(counts), len(names) - 1), np.zeros((2, len(counts)))
             some = np.flatnonzero(counts)
             # Without ASCII letters the rest may be signs only.
             plain = np.concatenate([[0], np.cumsum((low >= 97) & (low <= 122))])
@@ -241,16 +245,20 @@ def judge(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 begins = np.zeros(len(starts), np.bool_)
                 begins[first[counts > 0]] = True
                 found = marginals(model.emissions(low, starts, stops), begins, model.transitions)
+                found = np.column_stack([found, found.max(axis=1)])
                 sums = np.concatenate([np.zeros((1, found.shape[1])), np.cumsum(found, axis=0)])
                 mean = (sums[first[some] + counts[some]] - sums[first[some]]) / counts[some][:, None]
-                best[some], score[some] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
+                best[some] = mean[:, :-1].argmax(axis=1)
+                score[:, some] = np.clip([mean[:, :-1].max(axis=1), mean[:, -1]], 0, 1)
             columns = dict(zip(rows.schema.names, rows.columns))
-            columns |= {"lang_pred": pa.array(names[best], pa.string()), "lang_score": pa.array(score)}
+            columns |= {"lang_pred": pa.array(names[best], pa.string()), "lang_score": pa.array(score[0]),
+                        "word_score": pa.array(score[1])}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    own = docs.drop("lang_pred", "lang_score")
+    own = docs.drop("lang_pred", "lang_score", "word_score")
     return own.mapInArrow(work, StructType([*own.schema.fields, StructField("lang_pred", StringType()),
-                                            StructField("lang_score", DoubleType())]))
+                                            StructField("lang_score", DoubleType()),
+                                            StructField("word_score", DoubleType())]))
 
 
 def run_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
