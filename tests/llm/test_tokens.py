@@ -2,20 +2,42 @@
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tickerlens.llm import idfiles, packing, piececount, texts, tokens, wordcodec
 
 
+@lru_cache(maxsize=1)
+def fresh_tokenizer(spec: str) -> Tokenizer:
+    return Tokenizer.from_str(spec)
+
+
 def plain_ids(spec: str, text: str | None) -> list[int]:
-    return tokens.encoder(spec)._tokenizer.encode(text or "", add_special_tokens=False).ids
+    return fresh_tokenizer(spec).encode(text or "", add_special_tokens=False).ids
+
+
+def test_added_tokens_keep_their_ids(spec):
+    """Made-up texts with an end-of-text marker at all places, also cut in two by a text's end."""
+    mark = "<|endoftext|>"
+    some = [f"end {mark} begin", mark, f"a  {mark}{mark}\n b", f"don'{mark}t", f"é{mark}é", "x <|endof", "text|> y",
+            f"<{mark}>", f"12{mark}34  ", f"  {mark}", ""]
+    data, ends = texts.utf8(pa.array(some))
+    changed = json.loads(spec)
+    changed["added_tokens"][0]["lstrip"] = True
+    for one in (json.dumps(changed), spec):
+        ids, at = tokens.encoder(one).encode(data, ends)
+        assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [plain_ids(one, t) for t in some]
+    assert ids[:at[1]].tolist().count(50256) == 1 and at[1] == 4
 
 
 def test_encoder_equals_tokenizer(spec, odd_texts):

@@ -4,11 +4,13 @@ The tokenizer splits a text into pieces (a word with the blank before it, a run
 a run of punctuation) and encodes each piece on its own.  Most pieces of a corpus repeat,
 so they are encoded once per worker process and looked up by hash afterwards.  Cuts are
 made only where the tokenizer's own pattern must also cut; whatever lies between two cuts
-is left to the tokenizer.
+is left to the tokenizer.  Added tokens such as an end-of-text marker are pieces of their own.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -54,6 +56,17 @@ def _piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
+def _added_tokens(spec: str) -> tuple[re.Pattern[bytes] | None, bool]:
+    """Finds the tokenizer's added tokens in UTF-8 bytes; of several at one place, the longest.
+
+    Also tells whether a token depends on the text around it.
+    """
+    added = [token for token in json.loads(spec).get("added_tokens") or [] if token["content"]]
+    found = sorted((token["content"].encode() for token in added), key=len, reverse=True)
+    return (re.compile(b"|".join(map(re.escape, found))) if found else None,
+            any(token.get(rule) for token in added for rule in ("lstrip", "rstrip", "single_word")))
+
+
 class PieceEncoder:
     """Encodes slices of texts with one tokenizer, remembering the ids of pieces."""
 
@@ -61,7 +74,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
-        self._tokenizer.encode_special_tokens = True
+        self._added, self._in_context = _added_tokens(spec)
         self._forget()
 
     def _forget(self) -> None:
@@ -83,11 +96,31 @@ class PieceEncoder:
         self._sizes = np.insert(self._sizes, at, sizes)
         self._ids = np.concatenate([self._ids, ids])
 
+    def _starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Offsets at which a piece begins; an added token is one, and parts the text around it.
+
+        If added tokens depend on the text around them, a text that holds one is a single piece.
+        """
+        raw = memoryview(np.ascontiguousarray(data))
+        if self._added is None or not self._added.search(raw):
+            return _piece_starts(data, ends)
+        bounds = zip(ends[:-1].tolist(), ends[1:].tolist())
+        if self._in_context:
+            found = [(a, b) for a, b in bounds if self._added.search(raw[:b], a)]
+        else:
+            found = [m.span() for a, b in bounds for m in self._added.finditer(raw[:b], a)]
+        found = np.array(found, np.int64).reshape(-1, 2)
+        starts = _piece_starts(data, np.union1d(ends, found))
+        inside = np.zeros(len(data) + 1, np.int8)
+        inside[found[:, 0] + 1] += 1
+        inside[found[:, 1]] -= 1
+        return starts[np.cumsum(inside, dtype=np.int64)[starts] == 0]
+
     def encode(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice back to back, and where each text's ids begin."""
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(ends), np.int64)
-        starts = _piece_starts(data, ends)
+        starts = self._starts(data, ends)
         stops = np.append(starts[1:], len(data))
         hashes, first, which = np.unique(SubstringHash(data).at(starts, stops),
                                          return_index=True, return_inverse=True)
