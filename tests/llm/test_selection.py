@@ -88,6 +88,18 @@ def test_languages_held_out_and_switched(spark, sf001):
     assert len(best) < 80 or np.mean(best == want) > 0.9
 
 
+def test_languages_learned_from_short_texts(spark):
+    """Made-up texts of one to five words in three invented languages."""
+    letters = {"aa": "abcd", "bb": "mnop", "cc": "uvwx"}
+    rng = np.random.default_rng(4)
+    text = lambda lang, n: " ".join("".join(rng.choice(list(letters[lang]), 5)) for _ in range(n))
+    rows = [(text(lang, 1 + i % 5), lang) for i in range(60) for lang in letters]
+    model = langcrf.fit(langcrf.pa.table({"text": [t for t, _ in rows], "lang": [x for _, x in rows]}))
+    asked = spark.createDataFrame([(text(lang, 4), lang) for lang in letters], "text string, lang string")
+    found = langcrf.judge(asked, model).collect()
+    assert all(r.lang_pred == r.lang and r.lang_score > 0.5 for r in found)
+
+
 def test_languages_of_odd_documents(odd_docs, no_docs):
     model = langcrf.fit(langcrf.sample_labelled(odd_docs).toArrow())
     found = {r.doc_id: r for r in langcrf.judge(odd_docs, model).collect()}

@@ -28,7 +28,7 @@ UNKNOWN = "und"
 PER_LANGUAGE = 400
 #: Feature weights are kept in this many slots, chosen by hash.
 SLOTS = 1 << 16
-#: Words of the pieces that are joined to code-switched sequences for fitting.
+#: Most words of the pieces that are joined to code-switched sequences for fitting.
 PIECE = 16
 
 _CHUNK = 64
@@ -159,45 +159,48 @@ def fit(labelled: pa.Table, epochs: int = 4, rate: float = 0.05) -> Model:
     """Fit on ``text, lang`` rows by stochastic gradient steps on the log-likelihood.
 
     The texts are cut into pieces, and random pieces are joined in pairs, so that the
-    transitions learn from sequences that switch languages.
+    transitions learn from sequences that switch languages.  A short text, or what is left
+    at a text's end, is a shorter piece.
     """
     languages = sorted(set(labelled["lang"].to_pylist()))
     found: list[tuple[np.ndarray, ...]] = []
     for rows, data, ends in texts.slices(labelled.to_batches(), "text"):
         low, starts, stops, counts = words_of(data, ends)
         lang = np.array([languages.index(x) for x in rows.column("lang").to_pylist()])
-        whole = counts // PIECE * PIECE
-        keep = spans(np.cumsum(counts) - counts, whole)
-        if len(keep):
-            slots, sizes = features(low, starts[keep], stops[keep])
-            found.append((slots.astype(np.int32), sizes, np.repeat(lang, whole)[::PIECE]))
+        if len(starts):
+            slots, sizes = features(low, starts, stops)
+            pieces = -(-counts // PIECE)
+            lengths = np.full(int(pieces.sum()), PIECE)
+            some = counts > 0
+            lengths[np.cumsum(pieces)[some] - 1] = (counts - (pieces - 1) * PIECE)[some]
+            found.append((slots.astype(np.int32), sizes, np.repeat(lang, pieces), lengths))
     k = len(languages)
     weights, moves = np.zeros((SLOTS, k)), np.zeros((k, k))
     if k < 2 or not found:
         return Model(languages, weights.astype(np.float32), moves)
-    slots, sizes, labels = map(np.concatenate, zip(*found))
-    where = (np.cumsum(sizes) - sizes).reshape(-1, PIECE)
-    sizes = sizes.reshape(-1, PIECE)
+    slots, sizes, labels, lengths = map(np.concatenate, zip(*found))
+    where, first = np.cumsum(sizes) - sizes, np.cumsum(lengths) - lengths
     rng = np.random.default_rng(11)
     squares, move_squares = np.full((SLOTS, k), 1e-6), np.full((k, k), 1e-6)
-    begins = np.arange(2 * PIECE * 256) % (2 * PIECE) == 0
     for _ in range(epochs):
         order = rng.permutation(len(labels))
-        for at in range(0, len(order) - 1, 512):
+        for at in range(0, len(order), 512):
             some = order[at:at + 512]
-            some = some[:len(some) // 2 * 2]
-            size = sizes[some].reshape(-1)
-            slot = slots[spans(where[some].reshape(-1), size)]
-            truth = np.repeat(labels[some], PIECE)
+            word = spans(first[some], lengths[some])
+            size = sizes[word]
+            slot = slots[spans(where[word], size)]
+            truth = np.repeat(labels[some], lengths[some])
+            begins = np.zeros(len(truth), np.bool_)
+            begins[(np.cumsum(lengths[some]) - lengths[some])[::2]] = True
             scores = np.add.reduceat(weights[slot], np.cumsum(size) - size, axis=0)
-            chances, expected = forward_backward(scores, begins[:len(truth)], moves)
+            chances, expected = forward_backward(scores, begins, moves)
             error = -chances
             error[np.arange(len(truth)), truth] += 1
             spread = np.repeat(error, size, axis=0)
             step = np.stack([np.bincount(slot, spread[:, j], SLOTS) for j in range(k)], axis=1) / len(truth)
             squares += step * step
             weights += rate * step / np.sqrt(squares)
-            inner = ~begins[1:len(truth)]
+            inner = ~begins[1:]
             seen = np.zeros((k, k))
             np.add.at(seen, (truth[:-1][inner], truth[1:][inner]), 1.0)
             step = (seen - expected) / len(truth)
