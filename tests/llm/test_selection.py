@@ -29,6 +29,16 @@ def test_mix_meets_targets(spark):
     assert {(r.doc_id, r.taken) for r in again} == {(r.doc_id, r.taken) for r in rows}
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    """Many short made-up texts and a very long one, each once, or twice for a part of them."""
+    for seed, twice in ((0, 0), (1, 0), (2, 0), (3, 0), (4, 60), (5, 200)):
+        rows = [(i, "w " * (2 + i % 3), None, "a", None, None) for i in range(200)] \
+            + [(200, "w " * 600, None, "a", None, None)]
+        docs = spark.createDataFrame(rows + rows[:twice], DOCS)
+        found = mixing.mix(docs, share=0.5, seed=seed)[0].collect()
+        assert sum(r.taken for r in found) == pytest.approx(found[0].target, abs=2 if not twice else 4)
+
+
 def test_mix_of_odd_and_empty_tables(odd_docs, no_docs):
     rows = mixing.mix(odd_docs)[0].collect()
     assert len(rows) == odd_docs.count() and all(r.taken <= 2 * r["size"] for r in rows)

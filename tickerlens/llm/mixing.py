@@ -4,17 +4,18 @@ Every source gets a target number of words.  Whole copies that fit under the tar
 taken of each of its documents for certain.  The rest is a sample of fixed size: a document
 drawn with uniform number u and due to be taken with probability p ranks by
 ``(u / (1 - u)) / (p / (1 - p))``, and documents are taken in that order until the rest is
-reached.  ``u`` comes from the document itself, so a rerun takes the same documents.
+reached, passing over those that do not fit.  As p is the same for all documents of a
+source, this is the order of u.  ``u`` comes from the document itself, so a rerun takes the same documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlens.session import checkpoint_root, table_path, work_path
+from tickerlens.session import checkpoint_root, table_path, work_path, written
 
 #: Weights of the sources in the order of their names, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
@@ -65,33 +66,84 @@ def targets(sizes: DataFrame, share: float = SHARE, most: float = MOST,
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def _draws(sizes: DataFrame, due: DataFrame) -> DataFrame:
-    """Per source with a rest, which documents are taken once more: ``source, cut, closing``."""
-    p = F.col("rest") / F.col("source_size")
-    rows = (sizes.alias("d").join(due.where("rest > 0").alias("s"), F.expr("d.source <=> s.source"))
-            .select("s.source", "size", "u", "rest",
-                    ((F.col("u") / (1 - F.col("u"))) / (p / (1 - p))).alias("rank"),
-                    F.floor(F.col("u") * _SLICES).alias("slice")))
-    # Within a source the rank grows with u, so slices of u are summed apart, then joined up.
-    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (rows.groupBy("source", "slice").agg(F.sum("size").alias("n"))
-              .select("source", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
-    running = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("rank"))
-    ranked = (rows.withColumn("running", running).alias("r")
-              .join(slices.alias("s"), F.expr("r.source <=> s.source AND r.slice = s.slice"))
-              .select("r.*", (F.col("running") + F.col("before")).alias("reached")))
-    taken = F.col("reached") <= F.col("rest")
-    cut = ranked.groupBy("source", "rest").agg(
-        F.coalesce(F.max(F.when(taken, F.col("u"))), F.lit(0.0)).alias("cut"),
-        (F.col("rest") - F.coalesce(F.sum(F.when(taken, F.col("size"))), F.lit(0))).alias("gap"))
-    # What is still missing is less than the next document: the one that fits best closes it.
+def _pass(draws: DataFrame, state: DataFrame) -> DataFrame:
+    """Take each source's next documents that fit, up to the first that no longer does.
+
+    Returns ``state`` with the pass added; ``start`` is null where the documents ran out.
+    """
+    most = F.col("gap") / F.col("times")
+    fit = (draws.alias("d").join(state.where("start IS NOT NULL").alias("s"),
+                                 F.expr("d.source <=> s.source AND u >= start AND each <= gap / times"))
+           .select("s.source", "u", "size", "gap", F.floor(F.col("u") * _SLICES).alias("slice")))
+    # The slices of a source are summed apart; only the one in which it is full is ordered.
+    so_far = F.sum("n").over(Window.partitionBy("source").orderBy("slice"))
+    slices = (fit.groupBy("source", "gap", "slice").agg(F.sum("size").alias("n"))
+              .withColumn("so_far", so_far).groupBy("source")
+              .agg(F.sum("n").alias("all"), F.min(F.when(F.col("so_far") > F.col("gap"), F.struct(
+                  "slice", (F.col("so_far") - F.col("n")).alias("before")))).alias("full")))
+    reached = F.col("before") + F.sum("size").over(Window.partitionBy("r.source").orderBy("u"))
+    last = (fit.alias("r").join(slices.where("full IS NOT NULL").select("source", "full.*").alias("f"),
+                                F.expr("r.source <=> f.source AND r.slice = f.slice"))
+            .select("r.source", "u", "gap", "before", reached.alias("reached"))
+            .groupBy("source").agg(
+                F.min(F.when(F.col("reached") > F.col("gap"), F.col("u"))).alias("stop"),
+                F.coalesce(F.max(F.when(F.col("reached") <= F.col("gap"), F.col("reached"))),
+                           F.max("before")).alias("reached")))
+    taken = F.coalesce("reached", "all", F.lit(0))
+    this = F.struct("start", F.coalesce("stop", F.lit(1.0)).alias("stop"), most.alias("most"))
+    return (state.alias("s").join(slices.alias("f"), F.expr("s.source <=> f.source"), "left")
+            .join(last.alias("l"), F.expr("s.source <=> l.source"), "left")
+            .select("s.source", (F.col("gap") - taken).alias("gap"), "times", F.col("stop").alias("start"),
+                    F.when(F.col("all").isNull(), F.col("passes"))
+                    .otherwise(F.concat("passes", F.array(this))).alias("passes"), "closing"))
+
+
+def _close(draws: DataFrame, state: DataFrame) -> DataFrame:
+    """Take the document that brings each source nearest to its target, if any brings it nearer.
+
+    ``start`` is then 0 where the source is still short, and null elsewhere.
+    """
     miss = F.abs(F.col("size") - F.col("gap"))
-    closing = (rows.select("source", "size", "u").alias("r")
-               .join(cut.alias("c"), F.expr("r.source <=> c.source AND r.u > c.cut"))
-               .where(miss < F.col("gap"))
-               .groupBy("r.source").agg(F.min(F.struct(miss.alias("miss"), F.col("u")))["u"].alias("closing")))
-    return (cut.alias("c").join(closing.alias("e"), F.expr("c.source <=> e.source"), "left")
-            .select("c.source", "cut", "closing"))
+    best = (draws.alias("d").join(state.where("gap > 0").alias("s"), F.expr("d.source <=> s.source"))
+            .where((miss < F.col("gap")) & ~_drawn("each"))
+            .groupBy("s.source").agg(F.min(F.struct(miss.alias("miss"), "u", "size")).alias("best")))
+    gap = F.col("gap") - F.coalesce("best.size", F.lit(0))
+    return (state.alias("s").join(best.alias("b"), F.expr("s.source <=> b.source"), "left")
+            .select("s.source", gap.alias("gap"), "times",
+                    F.when(F.col("best").isNotNull() & (gap > 0), F.lit(0.0)).alias("start"), "passes",
+                    F.when(F.col("best").isNull(), F.col("closing"))
+                    .otherwise(F.concat("closing", F.array("best.u"))).alias("closing")))
+
+
+def _drawn(size: str) -> Column:
+    """Whether a document is taken once more; empty texts go by the first pass alone."""
+    return F.coalesce(F.expr(f"exists(passes, p -> u >= p.start AND u < p.stop AND {size} <= p.most "
+                             f"AND ({size} > 0 OR p.start = 0)) OR array_contains(closing, u)"), F.lit(False))
+
+
+def _draws(sizes: DataFrame, due: DataFrame) -> DataFrame:
+    """Per source with a rest, which documents are taken once more: ``source, passes, closing``.
+
+    Documents are taken in the order of their draws.  One that does not fit what is still
+    missing is passed over, and smaller ones behind it are taken, until no document brings
+    the source nearer its target.  What is missing shrinks to a fraction with each pass, so
+    there are few of them.
+    """
+    # Rows that repeat a document share its draw and are taken together.
+    draws = written(sizes.where("size > 0").groupBy("source", "u")
+                    .agg(F.sum("size").alias("size"), F.max("size").alias("each")), "draws")
+    times = draws.groupBy("source").agg(F.max(F.col("size") / F.col("each")).alias("times"))
+    state = written(
+        due.where("rest > 0").alias("s").join(times.alias("t"), F.expr("s.source <=> t.source"))
+        .select("s.source", F.col("rest").alias("gap"), "times", F.lit(0.0).alias("start"),
+                F.expr("CAST(array() AS array<struct<start: double, stop: double, most: double>>)").alias("passes"),
+                F.expr("CAST(array() AS array<double>)").alias("closing")), "source-draws")
+    while not state.where("start IS NOT NULL").isEmpty():
+        state = written(_pass(draws, state), "source-draws")
+    state = written(_close(draws, state), "source-draws")
+    while not state.where("start IS NOT NULL").isEmpty():
+        state = written(_close(draws, state), "source-draws")
+    return state.select("source", "passes", "closing")
 
 
 def mix(docs: DataFrame, share: float = SHARE, most: float = MOST,
@@ -114,16 +166,14 @@ def mix(docs: DataFrame, share: float = SHARE, most: float = MOST,
     # A written table has a known size, so Spark sends a short one to the texts, not they to it.
     path = work_path(docs.sparkSession, "source-plan")
     (due.alias("t").join(_draws(sizes, due).alias("d"), F.expr("t.source <=> d.source"), "left")
-     .select("t.*", "cut", "closing").write.parquet(path))
+     .select("t.*", "passes", "closing").write.parquet(path))
     plan = docs.sparkSession.read.parquet(path)
     return copies_of(sizes, plan), plan
 
 
 def copies_of(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows of ``measure`` with the copies that the plan takes of each."""
-    extra = F.coalesce(F.col("u") <= F.col("cut"), F.lit(False)) \
-        | F.coalesce(F.col("u") == F.col("closing"), F.lit(False))
-    copies = F.col("copies") + extra.cast("int")
+    copies = F.col("copies") + _drawn("size").cast("int")
     return (measured.alias("m").join(plan.alias("p"), F.expr("m.source <=> p.source"))
             .select("m.*", "source_size", "target", copies.cast("int").alias("copies"),
                     (F.col("size") * copies).cast("long").alias("taken")))
