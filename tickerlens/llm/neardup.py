@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm import texts
 from tickerlens.operators.graph import connected_components
-from tickerlens.session import checkpoint_root, table_path
+from tickerlens.session import checkpoint_root, table_path, written
 
 #: Words in a shingle.
 WORDS = 5
@@ -227,6 +227,41 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     all are marked.  A null id is never the smallest unless its group has no other.  Other
     columns are ignored.
     """
+    component = F.coalesce("component_id", "doc_id")
+    return (_grouped(docs, words, percent, doc_id, text)
+            .select("doc_id", "n_shingles", component.alias("component_id"),
+                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+
+
+def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, doc_id: str = "doc_id",
+                text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: one row of each group.
+
+    It is the one with the smallest id; a null id comes last.  Texts without words are linked
+    with nothing.  Of rows that repeat an id and its text one stays.
+    """
+    alone = F.col("component").isNull()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "mark", "copies")
+    kept = written(_grouped(docs, words, percent, doc_id, text)
+                   .groupBy(alone.alias("alone"), F.coalesce("component", "mark").alias("group"), "doc_id", "mark")
+                   .agg(F.count("*").alias("copies"))
+                   .groupBy("alone", "group").agg(F.min(place).alias("least"))
+                   .select("least.doc_id", "least.mark", "least.copies"), "kept-documents")
+    # Few rows repeat as a rule; a table of their own spares the other texts a shuffle.
+    repeated = written(kept.where("copies > 1"), "repeated-documents")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        same = (F.col(f"d.{doc_id}").eqNullSafe(F.col("k.doc_id"))
+                & (F.xxhash64(f"d.{doc_id}", f"d.{text}") == F.col("k.mark")))
+        return docs.alias("d").join(chosen.alias("k"), same, "left_semi")
+
+    single = (rows_of(repeated).groupBy(doc_id, F.xxhash64(doc_id, text))
+              .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return rows_of(kept.where("copies = 1")).unionByName(single)
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """Every row's ``mark, doc_id, n_shingles``, its group ``component`` and that group's smallest id."""
     checkpoint_root(docs.sparkSession)
     # The mark finds a node's text again, also where ids are null or stand for several texts.
     rows = docs.select(F.xxhash64(doc_id, text).alias("mark"), F.col(doc_id).cast("long").alias("doc_id"),
@@ -249,10 +284,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     least = (nodes.select("node", "doc_id").join(groups, "node", "left")
              .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
     least = least.join(least.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
-    component = F.coalesce("component_id", "doc_id")
-    return (signed.select("doc_id", "n_shingles", "node").join(least.select("node", "component_id"), "node", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+    return (signed.select("mark", "doc_id", "n_shingles", "node")
+            .join(least.select("node", "component", "component_id"), "node", "left").drop("node"))
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
