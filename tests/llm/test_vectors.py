@@ -57,6 +57,13 @@ def test_all_cells_give_exact_neighbours(spark, made):
         assert np.allclose([r.score for r in mine], scores[want])
 
 
+def test_small_tables_give_all_neighbours(spark, made):
+    for n in (3, 6, 8):
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made[0][200:200 + n])],
+                                      "vec_id long, embedding array<float>")
+        assert multiindex.nearest(frame, "true").count() == n * min(5, n - 1)
+
+
 def test_recall(spark, sf001):
     frame = spark.read.parquet(f"{sf001}/embeddings.parquet")
     got = {(r.query_id, r.vec_id) for r in multiindex.nearest(frame, "vec_id % 10 = 0").collect()}

@@ -118,7 +118,7 @@ def nearest(rows: DataFrame, is_query: str, k: int = K, centroids: int = CENTROI
     counts = np.zeros(n_cells, np.int64)  # one number for each cell, however many vectors
     for row in entries.groupBy("cell").count().collect():
         counts[row["cell"]] = row["count"]
-    enough = probe_share * counts.sum()
+    enough = max(probe_share * counts.sum(), k + 1)  # the query may be among them
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[list[np.ndarray]] = [[], [], []]
