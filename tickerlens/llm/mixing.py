@@ -1,11 +1,10 @@
-"""Mixing sources to target weights by Pareto order sampling.
+"""Mixing sources to target weights by random order sampling.
 
 Every source gets a target number of words.  Whole copies that fit under the target are
-taken of each of its documents for certain.  The rest is a sample of fixed size: a document
-drawn with uniform number u and due to be taken with probability p ranks by
-``(u / (1 - u)) / (p / (1 - p))``, and documents are taken in that order until the rest is
-reached, passing over those that do not fit.  As p is the same for all documents of a
-source, this is the order of u.  ``u`` comes from the document itself, so a rerun takes the same documents.
+taken of each of its documents for certain.  The rest is a sample of fixed size: every
+document of the source has the same chance and draws a uniform number u, and documents are
+taken in the order of u until the rest is reached, passing over those that do not fit.
+``u`` comes from the document itself, so a rerun takes the same documents.
 """
 
 from __future__ import annotations
