@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Bytes of text worked on at once; one longer text makes a slice of its own.
 SLICE_BYTES = 1 << 21
@@ -61,6 +62,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15
 
+#: Bytes up to which a substring's hash comes from running sums.  Sums modulo a power of two cannot
+#: tell some patterned strings of a thousand bytes apart.
+_SUMMED = 256
+
 
 @lru_cache(maxsize=None)
 def _byte_values() -> np.ndarray:
@@ -76,18 +81,25 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SubstringHash:
-    """64-bit hashes of any substrings of one byte array, each in constant time."""
+    """64-bit hashes of any substrings of one byte array, those of short ones in constant time."""
 
     def __init__(self, data: np.ndarray):
         n = len(data)
+        self._data = data
         up, self._down = _powers(max(SLICE_BYTES, 1 << int(n).bit_length()))
         self._sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_byte_values()[data] * up[:n], out=self._sums[1:])
 
     def at(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:end]`` for arrays of starts and ends."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts]
-                   + (ends - starts).astype(np.uint64))
+        found = mix((self._sums[ends] - self._sums[starts]) * self._down[starts]
+                    + (ends - starts).astype(np.uint64))
+        long = np.flatnonzero(ends - starts > _SUMMED)
+        if len(long):
+            raw = memoryview(np.ascontiguousarray(self._data))
+            found[long] = [xxhash.xxh3_64_intdigest(raw[a:b])
+                           for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+        return found
 
     def every(self, width: int) -> np.ndarray:
         """Hashes of all substrings of ``width`` bytes, by start."""
