@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickerlens.llm import hosttrust, langcrf, mixing
+from tickerlens.session import checkpoint_root
 from tests.llm.conftest import DOCS, words
 
 
@@ -29,6 +30,12 @@ def test_mix_meets_targets(spark):
     assert {(r.doc_id, r.taken) for r in again} == {(r.doc_id, r.taken) for r in rows}
 
 
+def test_targets_of_sources_that_are_full_at_one_level(spark):
+    sizes = spark.createDataFrame([("s0", 560), ("s1", 560), (None, 280)], "source string, size long")
+    found = {r.source: r.target for r in mixing.targets(sizes).collect()}
+    assert found == {"s0": 1120, "s1": pytest.approx(980 * 2 / 3), None: pytest.approx(980 / 3)}
+
+
 def test_mix_passes_over_documents_that_do_not_fit(spark):
     """Many short made-up texts and a very long one, each once, or twice for a part of them."""
     for seed, twice in ((0, 0), (1, 0), (2, 0), (3, 0), (4, 60), (5, 200)):
@@ -140,3 +147,19 @@ def test_pipeline(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} \
         <= {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_stages_keep_columns_named_like_results(spark):
+    """Documents without any language, with a column for each name that a stage adds."""
+    checkpoint_root(spark)
+    names = ["kept", "size", "u", "copies", "copy", "taken", "target", "row", "lang_pred", "lang_score", "word_score",
+             "n_bytes", "mark", "component"]
+    rows = [(i, words(i, 40) if i % 9 else None, None, f"s{i % 2}" if i % 5 else None, 7, *names) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{n} string" for n in names))
+    assert corpus_pipeline.language(spark, docs, "").count() == 40
+    labelled = docs.withColumn("lang", F.lit("xx"))
+    for given, (name, stage) in [(d, s) for d in (docs, labelled) for s in corpus_pipeline.STAGES[:-1]]:
+        kept = stage(spark, given, "").collect()
+        assert kept, name
+        assert all(r.asDict()[n] == n for r in kept for n in names), name

@@ -59,8 +59,8 @@ def targets(sizes: DataFrame, share: float = SHARE, most: float = MOST,
               - F.coalesce(F.sum("source_size").over(ahead), F.lit(0)) * most)
              / F.sum("weight").over(behind))
     sources = sources.select("source", "source_size", "weight", full.alias("full"), level.alias("level"))
-    # The first source that is not full sets the level of all behind it.
-    shared = F.min(F.when(F.col("full") > F.col("level"), F.struct("full", "level"))).over(everything)["level"]
+    # The first source that is not full sets the level of all behind it; their own would be lower.
+    shared = F.max(F.when(F.col("full") > F.col("level"), F.col("level"))).over(everything)
     target = F.least(F.col("source_size") * most, F.col("weight") * F.coalesce(shared, F.lit(float("inf"))))
     return sources.select("source", "source_size", target.alias("target"))
 
