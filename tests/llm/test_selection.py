@@ -36,6 +36,23 @@ def test_targets_of_sources_that_are_full_at_one_level(spark):
     assert found == {"s0": 1120, "s1": pytest.approx(980 * 2 / 3), None: pytest.approx(980 / 3)}
 
 
+@pytest.mark.parametrize("share", [0.3, 0.8, 1.4])
+def test_documents_are_taken_as_often_as_their_chance(spark, share):
+    """Eight lengths of text; each length's share of taken texts is near the chance solved for here."""
+    size = [2 ** (i % 8) for i in range(8000)]
+    docs = spark.createDataFrame([(i, "w " * n, None, "a", None, None) for i, n in enumerate(size)], DOCS)
+    rows = mixing.mix(docs, share=share)[0].collect()
+    rest = (share - int(share)) * sum(size)
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        unit = (low + high) / 2
+        low, high = (unit, high) if sum(min(1, unit * n.bit_length()) * n for n in size) < rest else (low, unit)
+    for n in set(size):
+        taken = np.mean([r.taken / n - int(share) for r in rows if r["size"] == n])
+        assert taken == pytest.approx(min(1, unit * n.bit_length()), abs=0.06)
+    assert sum(r.taken for r in rows) == pytest.approx(share * sum(size), abs=1)
+
+
 def test_mix_passes_over_documents_that_do_not_fit(spark):
     """Many short made-up texts and a very long one, each once, or twice for a part of them."""
     for seed, twice in ((0, 0), (1, 0), (2, 0), (3, 0), (4, 60), (5, 200)):

@@ -1,10 +1,11 @@
-"""Mixing sources to target weights by random order sampling.
+"""Mixing sources to target weights by Pareto order sampling.
 
 Every source gets a target number of words.  Whole copies that fit under the target are
-taken of each of its documents for certain.  The rest is a sample of fixed size: every
-document of the source has the same chance and draws a uniform number u, and documents are
-taken in the order of u until the rest is reached, passing over those that do not fit.
-``u`` comes from the document itself, so a rerun takes the same documents.
+taken of each of its documents for certain.  The rest is a sample of fixed size with unequal
+chances: the longer a document, the likelier it is taken.  Documents are ranked by the odds
+of a uniform number, divided by the odds of their inclusion, and taken in this order until the
+rest is reached, passing over those that do not fit.  The number comes from the document
+itself, so a rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -65,6 +66,40 @@ def targets(sizes: DataFrame, share: float = SHARE, most: float = MOST,
     return sources.select("source", "source_size", target.alias("target"))
 
 
+def _length(size: str) -> Column:
+    """Binary digits of a number of words: what a document's chance is in proportion to."""
+    return F.length(F.bin(size))
+
+
+def chances(sizes: DataFrame, due: DataFrame) -> DataFrame:
+    """``due`` with ``odds``: each source's odds of inclusion by the documents' length.
+
+    Chances are in proportion to that length and stop at 1.  They are set so that the words
+    taken add up to ``rest`` on average.
+    """
+    words = sizes.where("size > 0").groupBy("source", _length("size").alias("length")).agg(F.sum("size").alias("words"))
+    order = Window.partitionBy("source").orderBy(F.col("length").desc())
+    longer = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(F.col("words") * F.col("length")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    # If all longer ones are certain, this is the chance for each unit of length.
+    sums = words.select("source", "length", longer.alias("longer"), others.alias("others"))
+    unit = sums.alias("w").join(due.alias("t"), F.expr("w.source <=> t.source")).select(
+        "w.source", "length", ((F.col("rest") - F.col("longer")) / F.col("others")).alias("unit"))
+    chance = F.least(F.col("length") * F.max(F.when(F.col("unit") * F.col("length") <= 1, F.col("unit")))
+                     .over(Window.partitionBy("source")), F.lit(1 - 1e-6))
+    odds = (unit.withColumn("chance", F.greatest(chance, F.lit(1e-9))).groupBy("source")
+            .agg(F.map_from_entries(F.collect_list(F.struct("length", F.col("chance") / (1 - F.col("chance")))))
+                 .alias("odds")))
+    return (due.alias("t").join(odds.alias("o"), F.expr("t.source <=> o.source"), "left")
+            .select("t.*", "odds"))
+
+
+def _rank() -> Column:
+    """A document's odds divided by those of its inclusion, brought to between 0 and 1."""
+    rank = F.col("u") / (1 - F.col("u")) / F.coalesce(F.try_element_at("odds", _length("size")), F.lit(1.0))
+    return F.least(rank / (1 + rank), F.lit(1 - 2.0 ** -53))
+
+
 def _pass(draws: DataFrame, state: DataFrame) -> DataFrame:
     """Take each source's next documents that fit, up to the first that no longer does.
 
@@ -123,13 +158,15 @@ def _drawn(size: str) -> Column:
 def _draws(sizes: DataFrame, due: DataFrame) -> DataFrame:
     """Per source with a rest, which documents are taken once more: ``source, passes, closing``.
 
-    Documents are taken in the order of their draws.  One that does not fit what is still
+    Documents are taken in the order of their ranks.  One that does not fit what is still
     missing is passed over, and smaller ones behind it are taken, until no document brings
     the source nearer its target.  What is missing shrinks to a fraction with each pass, so
     there are few of them.
     """
     # Rows that repeat a document share its draw and are taken together.
-    draws = written(sizes.where("size > 0").groupBy("source", "u")
+    ranked = (sizes.where("size > 0").alias("m").join(due.alias("t"), F.expr("m.source <=> t.source"))
+              .select("m.source", "size", _rank().alias("u")))
+    draws = written(ranked.groupBy("source", "u")
                     .agg(F.sum("size").alias("size"), F.max("size").alias("each")), "draws")
     times = draws.groupBy("source").agg(F.max(F.col("size") / F.col("each")).alias("times"))
     state = written(
@@ -161,7 +198,8 @@ def mix(docs: DataFrame, share: float = SHARE, most: float = MOST,
     sizes = measure(docs, seed).checkpoint()
     copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     due = (targets(sizes, share, most, weights).withColumn("copies", copies)
-           .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size")).checkpoint())
+           .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size")))
+    due = chances(sizes, due).checkpoint()
     # A written table has a known size, so Spark sends a short one to the texts, not they to it.
     path = work_path(docs.sparkSession, "source-plan")
     (due.alias("t").join(_draws(sizes, due).alias("d"), F.expr("t.source <=> d.source"), "left")
@@ -173,9 +211,11 @@ def mix(docs: DataFrame, share: float = SHARE, most: float = MOST,
 def copies_of(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows of ``measure`` with the copies that the plan takes of each."""
     copies = F.col("copies") + _drawn("size").cast("int")
-    return (measured.alias("m").join(plan.alias("p"), F.expr("m.source <=> p.source"))
-            .select("m.*", "source_size", "target", copies.cast("int").alias("copies"),
-                    (F.col("size") * copies).cast("long").alias("taken")))
+    ranked = measured.alias("m").join(plan.alias("p"), F.expr("m.source <=> p.source")).select(
+        *[F.col(f"m.{c}") for c in measured.columns if c != "u"], _rank().alias("u"),
+        *[F.col(f"p.{c}") for c in plan.columns if c not in ("source", "odds")])
+    return ranked.select(*measured.columns, "source_size", "target", copies.cast("int").alias("copies"),
+                         (F.col("size") * copies).cast("long").alias("taken"))
 
 
 def run_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
