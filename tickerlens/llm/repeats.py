@@ -10,8 +10,8 @@ earliest go as a whole.  Where an anchor is left with several different pieces,
 repeatedly in one, these are compared on a Burrows-Wheeler transform (see ``bwt``).
 
 A passage that stands in very many documents leaves as many different pieces at its edges.
-Such pieces do not fit one comparison and are cut further, into single windows, of which
-equal ones are found by grouping.
+A transform of those would take too much memory; their windows are hashed instead, and equal
+ones are found by sorting the hashes.
 """
 
 from __future__ import annotations
@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm import bwt, texts
-from tickerlens.session import table_path, work_path, written
+from tickerlens.session import table_path, work_path
 
 #: Bytes that must repeat.
 LEAST = 100
 #: Bytes of an anchor.
 ANCHOR = 24
-#: Most bytes of one anchor's pieces that are compared on a transform, which takes up to 240 times
-#: their size in memory.  Smaller groups are put together up to this size.
+#: Bytes of pieces that are compared on one transform, which takes up to 240 times their size in
+#: memory.  Pieces of one anchor stay together; more than twice as many bytes are compared by hash.
 COMPARE_BYTES = 1 << 18
 
 #: Bits below the checksum that tells apart texts with the same id in a position.
@@ -181,12 +181,6 @@ def _own(lists: pa.Array, versions: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return row[mine], position[mine] - versions[row[mine]], entries.take(pa.array(mine))
 
 
-def _placed(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``doc, text`` and the ``places`` of pieces in documents that have any."""
-    lists = places.groupBy("doc").agg(F.collect_list(F.struct("position", "windows", "anchor")).alias("places"))
-    return docs.join(lists, "doc").select("doc", "text", "places")
-
-
 def _spell(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
     """The bytes of open pieces: ``anchor, doc, position, size, bytes``."""
 
@@ -202,30 +196,33 @@ def _spell(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
             yield _batch("anchor doc position size bytes", entries.field("anchor"),
                          rows.column(0).to_numpy()[row], entries.field("position"), size, spelt)
 
-    return _placed(docs, places).mapInArrow(
-        work, "anchor long, doc long, position long, size long, bytes binary")
-
-
-def _equal_windows(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
-    """Single windows of the pieces that have an equal window earlier, found without comparing pieces."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, ends in texts.slices(batches, "text"):
-            row, start, entries = _own(rows.column(2), _versions(data, ends))
-            n = entries.field("windows").to_numpy().astype(np.int64)
-            to = np.cumsum(n)
-            step = np.arange(int(n.sum())) - np.repeat(to - n, n)
-            hashes = texts.SubstringHash(data).every(least)[np.repeat(ends[row] + start, n) + step]
-            yield _batch("window doc position", hashes.view(np.int64), np.repeat(rows.column(0).to_numpy()[row], n),
-                         np.repeat(entries.field("position").to_numpy(), n) + step)
-
-    windows = _placed(docs, places).mapInArrow(work, "window long, doc long, position long")
-    # The earliest is found before the shuffle as far as possible, however many windows are equal.
-    place = F.struct("doc", "position")
-    first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last"))
-    return (windows.join(first, "window").where(place != F.col("first"))
-            .select("doc", "position", F.lit(1).alias("windows")))
+    lists = places.groupBy("doc").agg(F.collect_list(F.struct("position", "windows", "anchor")).alias("places"))
+    return (docs.join(lists, "doc").select("doc", "text", "places")
+            .mapInArrow(work, "anchor long, doc long, position long, size long, bytes binary"))
+
+
+def _hashed(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same result as ``bwt.repeated``, with a sixth of its memory: windows compared by hash."""
+    sizes = np.diff(ends)
+    n = sizes - least + 1
+    hashes, at = [], 0
+    while at < len(n):
+        to = max(int(np.searchsorted(ends, ends[at] + COMPARE_BYTES, "right")) - 1, at + 1)
+        every = texts.SubstringHash(data[ends[at]:ends[to]]).every(least)
+        inside = np.ones(len(every), np.bool_)
+        for border in (ends[at + 1:to] - ends[at]).tolist():
+            inside[border - least + 1:border] = False
+        hashes.append(every[inside])
+        at = to
+    found = np.concatenate(hashes)
+    order = np.argsort(found, kind="stable")
+    found = found[order]
+    new = np.ones(len(found) + 1, np.bool_)
+    new[1:-1] = found[1:] != found[:-1]
+    many = ~(new[:-1] & new[1:])
+    kind, order = np.cumsum(new[:-1])[many], order[many]
+    string = np.searchsorted(np.cumsum(n), order, "right")
+    return string, order - (np.cumsum(n) - n)[string], kind
 
 
 def _compare(spelt: DataFrame, least: int) -> DataFrame:
@@ -235,12 +232,15 @@ def _compare(spelt: DataFrame, least: int) -> DataFrame:
         for table in _whole_groups(batches, "anchor", COMPARE_BYTES, "size"):
             data, ends = texts.bytes_of(table["bytes"])
             doc, position = table["doc"].to_numpy(), table["position"].to_numpy()
-            string, start, kind = bwt.repeated(data, np.diff(ends), least)
+            string, start, kind = (_hashed(data, ends, least) if len(data) > 2 * COMPARE_BYTES
+                                   else bwt.repeated(data, np.diff(ends), least))
             doc, position = doc[string], position[string] + start
             order = np.lexsort((position, doc, kind))
             doc, position, kind = doc[order], position[order], kind[order]
             later = _later(kind, kind, doc, position)
             doc, position = doc[later], position[later]
+            if not len(doc):
+                continue
             order = np.lexsort((position, doc))
             doc, position = doc[order], position[order]
             new = np.ones(len(doc), np.bool_)
@@ -299,14 +299,8 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, doc_id: str = "doc_id",
     path = work_path(spark, "repeated-pieces")
     _settle(_find_pieces(docs.select("doc", "text"), least)).write.parquet(path)
     settled = spark.read.parquet(path)
-    opened, narrow = settled.where("open"), docs.select("doc", "text")
-    size = F.sum(F.col("windows") + F.lit(least - 1))
-    frequent = written(opened.groupBy("anchor").agg(size.alias("size")).where(F.col("size") > COMPARE_BYTES)
-                       .select("anchor"), "frequent-anchors")
-    compared = _compare(_spell(narrow, opened.join(frequent, "anchor", "left_anti"), least), least)
-    equal = _equal_windows(narrow, opened.join(frequent, "anchor", "left_semi"), least)
-    removed = (settled.where("NOT open").select("doc", "position", "windows")
-               .unionByName(compared).unionByName(equal))
+    compared = _compare(_spell(docs.select("doc", "text"), settled.where("open"), least), least)
+    removed = settled.where("NOT open").select("doc", "position", "windows").unionByName(compared)
     return _cut(docs, removed, least).select("own.*", "n_bytes", "n_removed", "n_spans", "kept")
 
 
