@@ -129,12 +129,20 @@ def run_mention_job_calendar(spark: SparkSession, tables_dir: str,
     With ``clean_posts_path`` the posts come from the clean post table, so only the
     range's day partitions are read.  Returns the rows as stored for ``[start, end)``.
     """
+    return store_counts(spark, MentionInputs.open(spark, tables_dir, clean_posts_path), forum, start, end, store_path)
+
+
+def store_counts(spark: SparkSession, inputs: MentionInputs, forum: str = DEFAULT_FORUM, start=None, end=None,
+                 store_path: str | None = None) -> DataFrame:
+    """Write the daily counts of ``[start, end)`` to the store and return them as stored.
+
+    Without a range all days that the posts cover are replaced.
+    """
     start, end = _range(start, end)
-    inputs = MentionInputs.open(spark, tables_dir, clean_posts_path)
-    rows = mention_rows(inputs, forum, start, end)
     store = MentionStore(spark, store_path or work_path(spark, "mention_store"))
-    # Days of the range that have lost all their mentions are emptied, too.
-    store.replace_days(rows, _days(start, end) if start and end else ())
+    # Days that have lost all their mentions are emptied, too.
+    days = _days(*_default_range(inputs, start, end, forum)) if store.exists() else ()
+    store.replace_days(mention_rows(inputs, forum, start, end), days)
     return P.in_date_range(store.read(), start, end)
 
 
@@ -213,12 +221,12 @@ def history_as_mentions(history: DataFrame) -> DataFrame:
 def seed_store(spark: SparkSession, tables_dir: str, store_path: str) -> MentionStore:
     """Copy the landed mention history into a new store in the current layout.
 
-    A store that exists already holds the history and is left as it is.
+    A store whose first write has finished already holds the history and is left as it is.
+    One that was stopped before is written again, day by day over what it left.
     """
     store = MentionStore(spark, store_path)
-    if store.exists():
-        return store
-    store.append(history_as_mentions(tables.read_mention_history(spark, tables_dir)))
+    if not store.complete():
+        store.write_day(history_as_mentions(tables.read_mention_history(spark, tables_dir)))
     return store
 
 
@@ -268,10 +276,10 @@ def run_mention_history_upsert(spark: SparkSession, tables_dir: str, start=None,
     return store.read()
 
 
-def _default_range(inputs: MentionInputs, start, end):
+def _default_range(inputs: MentionInputs, start, end, forum: str = DEFAULT_FORUM):
     start, end = _range(start, end)
     if start is None or end is None:
-        first, last = post_day_span(inputs)
+        first, last = post_day_span(inputs, forum)
         start = start or first or _dt.date(1970, 1, 1)
         end = end or ((last + _dt.timedelta(days=1)) if last else start)
     return start, end

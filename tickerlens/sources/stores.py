@@ -8,12 +8,17 @@ commit protocol applies like any other overwrite.  A plain append (the historica
 behaviour, where a repeated run doubles its rows) is kept for compatibility.
 
 The sentiment store is rebuilt whole on every run (overwrite).
+
+``Editions`` keeps tables that belong together, so that readers see either all of a refresh
+or nothing of it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -125,22 +130,53 @@ class LatestPosts:
 
 
 class MentionStore:
-    """Daily mention counts in Parquet, partitioned by ``run_date``."""
+    """Daily mention counts in Parquet, partitioned by ``run_date``.
+
+    While days are compacted, their rows also stand in a staged copy, named in a record beside
+    the store.  Reads take these days from the copy until the record says that they are in
+    place, and the next write puts them in place if a stop has left them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._moves = f"{self.path}_moves"
 
     # -- reads -------------------------------------------------------------------
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def complete(self) -> bool:
+        """Whether any write has finished; Spark leaves a marker file when one does."""
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def _open_move(self) -> str | None:
+        """Folder of the compacted days that are not known to be in place."""
+        if not path_exists(self.spark, self._moves):
+            return None
+        moves = self.spark.read.schema("staged string, done boolean").parquet(self._moves)
+        found = moves.groupBy("staged").agg(F.max("done").alias("done")).where("NOT done").first()
+        return found and found.staged
+
     def read(self) -> DataFrame:
         """The whole store in the current layout (an empty frame if never written)."""
         if not self.exists():
             return self.spark.createDataFrame([], schemas.MENTIONS)
-        return (self.spark.read.schema(schemas.MENTIONS).parquet(self.path)
-                .select(*schemas.MENTION_COLUMNS))
+        rows = self.spark.read.schema(schemas.MENTIONS).parquet(self.path).select(*schemas.MENTION_COLUMNS)
+        move = self._open_move()
+        if move is None:
+            return rows
+        staged = self.spark.read.schema(schemas.MENTIONS).parquet(move)
+        days = [r.run_date for r in staged.select("run_date").distinct().collect()]
+        return rows.where(~F.col("run_date").isin(days)).unionByName(staged)
+
+    def files(self) -> dict[_dt.date, int]:
+        """Number of data files of each day."""
+        if not self.exists():
+            return {}
+        found = (re.search(r"/run_date=(\d{4}-\d\d-\d\d)/", f)
+                 for f in self.spark.read.schema(schemas.MENTIONS).parquet(self.path).inputFiles())
+        return Counter(_dt.date.fromisoformat(day[1]) for day in found if day)
 
     # -- writes ------------------------------------------------------------------
     def _writer(self, rows: DataFrame, by_day: bool = True):
@@ -150,6 +186,7 @@ class MentionStore:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching what is stored (a rerun duplicates them)."""
+        self._put_in_place()
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace_days(self, rows: DataFrame, days: Iterable[_dt.date] = ()) -> None:
@@ -174,14 +211,90 @@ class MentionStore:
 
         ``by_day=False`` skips regrouping rows by day, for input already laid out so.
         """
+        self._put_in_place()
+        self._replace(rows, by_day)
+
+    def _replace(self, rows: DataFrame, by_day: bool = True) -> None:
         (self._writer(rows, by_day).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
+    def _record(self, staged: str, done: bool) -> None:
+        (self.spark.range(1).select(F.lit(staged).alias("staged"), F.lit(done).alias("done"))
+         .write.mode("append").parquet(self._moves))
+
+    def _put_in_place(self) -> None:
+        """Finish a compaction that was stopped; doing it twice changes nothing."""
+        move = self._open_move()
+        if move is not None:
+            self._replace(self.spark.read.schema(schemas.MENTIONS).parquet(move))
+            self._record(move, True)
+
+    def stage(self, days: Iterable[_dt.date]) -> None:
+        """Write a copy of some days, one file each, from which reads take them from now on."""
+        path = work_path(self.spark, "compacted_days")
+        (self.read().where(F.col("run_date").isin(list(days))).repartition("run_date")
+         .write.partitionBy("run_date").parquet(path))
+        self._record(path, False)
+
+    def compact(self) -> list[_dt.date]:
+        """Leave every day in one data file and return the days rewritten.
+
+        Days that have one file already stay as they are.  A stop at any point loses and
+        repeats no row.
+        """
+        self._put_in_place()
+        days = sorted(day for day, n in self.files().items() if n > 1)
+        if days:
+            self.stage(days)
+            self._put_in_place()
+        return days
+
     def clear_days(self, days: Iterable[_dt.date]) -> None:
         """Leave the listed days without rows; only days that hold some are written."""
+        self._put_in_place()
         clear_partitions(self.spark, self.path, schemas.MENTIONS, "run_date", days)
 
 
+class Editions:
+    """Tables that change together, such as the two stores behind a dashboard.
+
+    Every refresh writes new folders.  One row appended to a record makes them current, so a
+    reader finds all tables of one refresh, and a stop before that row leaves the old ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._record = f"{self.path}/editions"
+        self._written: dict[str, str] = {}
+
+    def _current(self) -> tuple[int, dict[str, str]]:
+        if not path_exists(self.spark, self._record):
+            return 0, {}
+        last = (self.spark.read.schema("edition long, tables map<string,string>").parquet(self._record)
+                .orderBy(F.col("edition").desc()).first())
+        return (last.edition, last.tables) if last else (0, {})
+
+    def read(self, name: str) -> DataFrame | None:
+        """A table of the current edition; ``None`` before the first one."""
+        path = self._current()[1].get(name)
+        return None if path is None else self.spark.read.parquet(path)
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table of the next edition and return it as stored."""
+        path = f"{self.path}/{name}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        self._written[name] = path
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def publish(self) -> None:
+        """Make the tables written since the last edition current; others stay as they are."""
+        edition, tables = self._current()
+        pairs = [F.lit(x) for pair in (tables | self._written).items() for x in pair]
+        (self.spark.range(1).select(F.lit(edition + 1).cast("long").alias("edition"), F.create_map(*pairs).alias("tables"))
+         .write.mode("append").parquet(self._record))
+        self._written = {}
+
+
 class DoneDays:
     """A record of completed days, kept as an append-only Parquet table."""
 
