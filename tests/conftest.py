@@ -10,6 +10,11 @@ import pytest
 from tickerlens.session import build_session
 
 
+# Python workers import the library from this repository.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [
+    os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
+
+
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

@@ -83,6 +83,32 @@ def test_tricky_page(spark):
     ]
 
 
+# A made-up page whose first cell holds a small table with a row, a cell and, in the last, a link of its own.
+NESTED_PAGE = """<table id="news-table">
+<tr><td><table><tr><td>Dec-05-22</td></tr></table> 09:30PM</td><td><a>Outer</a></td></tr>
+<tr><td>08:00PM</td><td><a>Same day</a><table><tr><td>x</td></tr></table></td></tr>
+<tr><td>07:00PM<table><tr><td>y z<td><a>In <i>both</i></a></table></td><td><a>Second</a></td></tr>
+</table>"""
+
+
+def test_tables_inside_rows(spark):
+    day = dt.date(2022, 12, 5)
+    assert _extract(spark, [("N", 200, dt.datetime(2022, 12, 6), NESTED_PAGE)]) == [
+        ("N", 0, day, "09:30PM", "Outer"), ("N", 2, day, "08:00PM", "Same day"),
+        ("N", 4, None, "zIn", "In both"), ("N", 5, None, "z", "In both")]
+
+
+def test_pages_are_parsed_once(spark, scratch):
+    """The second run gets the first page with other made-up content, which it must not read."""
+    t1, t2 = dt.datetime(2022, 12, 5), dt.datetime(2022, 12, 6)
+    first = _pages(spark, [("AMC", 200, t1, PAGE), ("BB", 200, t1, "no table"), ("GME", 404, t1, PAGE)])
+    second = _pages(spark, [("AMC", 200, t1, PAGE.replace("loss", "gain")), ("BB", 200, t1, PAGE), ("AMC", 200, t2, PAGE)])
+    assert N.headline_history(first, f"{scratch}/parsed").count() == 4
+    found = {(r.ticker, r.headline): r.snapshots for r in N.headline_history(second, f"{scratch}/parsed").collect()}
+    assert found == {("AMC", h): 2 for h in ("AMC gains", "Q&A goes well", "AMC loss widens", "AMC files report")}
+    assert spark.read.parquet(f"{scratch}/parsed").count() == 3
+
+
 def test_upper_case_id_is_no_news_table(spark):
     page = TRICKY_PAGE.split("<!--")[0]
     assert _extract(spark, [("TR", 200, dt.datetime(2022, 12, 6), page)]) == []

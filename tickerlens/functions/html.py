@@ -1,158 +1,147 @@
-"""News-table extraction from landed quote pages, as JVM Column expressions.
-
-A quote page carries a table whose element id is ``news-table``: one ``<tr>`` per
-headline, the first ``<td>`` holding ``Mon-DD-YY HH:MMAM`` on the first row of a
-day and only ``HH:MMAM`` on later rows, the first ``<a>`` holding the headline.
-
-The page is cut with regular expressions (no DOM is built).  Comments, scripts and
-styles hold no elements and go first.  Tags are read attribute by attribute, so a
-``>`` or an id inside a quoted value is only text.  The element ends where as many
-of its tags have closed as have opened.  The rows of one page are handled as an array
-with higher-order functions, so carrying a day's date down to its time-only rows
-needs no shuffle.
+"""News-table extraction from landed quote pages.
+
+A quote page carries an element whose id is ``news-table``: one ``<tr>`` per headline, the
+first ``<td>`` holding ``Mon-DD-YY HH:MMAM`` on the first row of a day and only ``HH:MMAM`` on
+later rows, the first ``<a>`` holding the headline.
+
+Rows may hold tables of their own, so which row a cell or link belongs to depends on the tags
+that are still open.  Patterns cannot keep count of those; a page is read once from its start
+in Arrow batches, and pages that do not name the id are not read at all.  Comments, scripts and
+styles hold no elements.  Tags are read attribute by attribute, so a ``>`` or an id inside a
+quoted value is only text.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass, field
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerlens.functions.binding import let
-from tickerlens.functions.entities import unescape
-
 NEWS_TABLE_ID = "news-table"
 
-#: Parts of a page whose content is not markup.
-NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)"
-
 #: An attribute's value with its equals sign: quoted or bare, never read again another way.
 VALUE = r"""=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 
 #: The rest of a tag after its name.
 ATTRIBUTES = rf"(?:[^=>]*+{VALUE})*+[^=>]*+>"
 
-#: An attribute that gives exactly the news-table id, with what stands before it.
-NEWS_TABLE_ATTRIBUTE = (rf"""[^=>]*?(?<=[\s"'/])(?i:id)\s*+=\s*+"""
-                        rf"""(?:"{NEWS_TABLE_ID}"|'{NEWS_TABLE_ID}'|{NEWS_TABLE_ID}(?=[\s>]))""")
-
-#: Opening tag of an element with that id, and its name.  Attributes are skipped by a possessive
-#: loop, which needs no stack however many there are.
-NEWS_TABLE_TAG = (rf"<([A-Za-z][A-Za-z0-9]*+)(?=[\s/])(?:(?!{NEWS_TABLE_ATTRIBUTE})[^=>]*+{VALUE})*+"
-                  rf"{NEWS_TABLE_ATTRIBUTE}{ATTRIBUTES}")
+#: What is no text: comments, scripts and styles with their content, tags, declarations.
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)"
+                    rf"|<(/?)([a-z][a-z0-9]*)(?:(?=[\s/])({ATTRIBUTES})|[^>]*>)|<[!?/][^>]*>", re.I | re.S)
 
-#: Tags are found from the page's start, so that none is seen inside another's attributes.  Each
-#: news-table tag gets its name behind it, between two marks; other tags get two bare marks before them.
-MARK = "\x01"
-NEXT_TAG = rf"({NEWS_TABLE_TAG})|(<[A-Za-z]{ATTRIBUTES})"
-MARKED_TAG = f"$1{MARK}$2{MARK}$3"
-NEWS_TABLE = rf"(?s){MARK}([A-Za-z][A-Za-z0-9]*+){MARK}(.*)"
-MARKS = f"{MARK}[A-Za-z0-9]*+{MARK}"
-
-#: A table row's content, ending at its closing tag or at the next row.
-TABLE_ROW = rf"(?is)<tr(?=[\s/>]){ATTRIBUTES}(.*?)(?=</tr\s*>|<tr[\s/>]|$)"
-
-#: First link's content, and first cell's content.
-FIRST_LINK = rf"(?is)<a(?=[\s/>]){ATTRIBUTES}(.*?)(?:</a\s*>|$)"
-FIRST_CELL = rf"(?is)<td(?=[\s/>]){ATTRIBUTES}(.*?)(?=</td\s*>|<td[\s/>]|</tr\s*>|$)"
-HAS_LINK = r"(?i)<a[\s/>]"
-HAS_CELL = r"(?i)<td[\s/>]"
-
-TAG = rf"</?[A-Za-z]{ATTRIBUTES}|<[!?/][^>]*>"
-PIECE = r"(?U)\S+"
+#: One attribute with its value.
+ATTRIBUTE = re.compile(rf"""([^\s"'/=>]+)\s*+({VALUE})|[^\s=>]+""")
 
 #: The news date format: English month, day, two-digit year of the 2000s.
 NEWS_DATE_FORMAT = "MMM-dd-yy"
 
-
-def marked(html: Column) -> Column:
-    """The page without comments, scripts and styles, its news-table tags marked."""
-    plain = F.regexp_replace(F.replace(html, F.lit(MARK), F.lit("")), NOT_MARKUP, "")
-    return F.regexp_replace(plain, NEXT_TAG, MARKED_TAG)
+RECORDS = pa.list_(pa.struct([("row_idx", pa.int32()), ("date_text", pa.string()), ("news_time", pa.string()),
+                              ("headline", pa.string())]))
+
+
+@dataclass
+class _Row:
+    """A table row: texts of its first link and first cell, and whether these are still open."""
+
+    link: list[str] | None = None
+    cell: list[str] | None = None
+    open: set[str] = field(default_factory=set)
+
+    def begin(self, part: str) -> None:
+        if getattr(self, part) is None:
+            setattr(self, part, [])
+            self.open.add(part)
+
+
+def _is_news_table(attributes: str | None) -> bool:
+    """Whether the first id among a tag's attributes is exactly the news table's."""
+    for name, value in ((m[1], m[2]) for m in ATTRIBUTE.finditer(attributes or "") if m[1]):
+        if name.lower() == "id":
+            return value[1:].strip().strip("\"'") == NEWS_TABLE_ID
+    return False
+
+
+def news_rows(html: str | None) -> list[_Row] | None:
+    """All rows of the first element with the news-table id; ``None`` when there is none."""
+    if html is None or NEWS_TABLE_ID not in html:
+        return None
+    root, depth, at = None, 0, 0
+    rows: list[_Row] = []
+    tables: list[_Row | None] = [None]  # the open row of each open table, outermost first
+    for tag in MARKUP.finditer(html):
+        if root is None:
+            if tag[3] and not tag[2] and _is_news_table(tag[4]):
+                root, depth, at = tag[3].lower(), 1, tag.end()
+            continue
+        text, at = html[at:tag.start()], tag.end()
+        for row in filter(None, tables):
+            for part in row.open:
+                getattr(row, part).append(text)
+        name, closing = (tag[3] or "").lower(), bool(tag[2])
+        if name == root:
+            depth += -1 if closing else 1
+            if not depth:
+                return rows
+        if name == "table":
+            if not closing:
+                tables.append(None)
+            elif len(tables) > 1:
+                tables.pop()
+        elif name == "tr":
+            tables[-1] = None if closing else _Row()
+            rows += [] if closing else [tables[-1]]
+        elif name == "td" and tables[-1]:
+            tables[-1].open.discard("cell")
+            if not closing:
+                tables[-1].begin("cell")
+        elif name == "a":
+            for row in filter(None, tables):
+                row.open.discard("link") if closing else row.begin("link")
+    for row in filter(None, tables if root else []):
+        for part in row.open:
+            getattr(row, part).append(html[at:])
+    return None if root is None else rows
+
+
+def page_records(html: str | None) -> list[dict]:
+    """``row_idx, date_text, news_time, headline`` of a page's rows, in document order.
+
+    Rows are numbered from 0.  Rows lacking a link or a cell are left out, as are rows whose
+    first cell has no text.  A cell with one piece is a time, which takes the date text of the
+    nearest earlier row that has one; two or more are a date text and a time.
+    """
+    found, date = [], None
+    for i, row in enumerate(news_rows(html) or []):
+        if row.link is None or row.cell is None:
+            continue
+        pieces = unescape("".join(row.cell)).split()
+        if pieces:
+            date = pieces[0] if len(pieces) > 1 else date
+            found.append({"row_idx": i, "date_text": date, "news_time": pieces[len(pieces) > 1],
+                          "headline": unescape("".join(row.link))})
+    return found
 
 
 def has_news_table(html: Column) -> Column:
     """Whether the page has an element whose id is exactly ``news-table``."""
-    return F.regexp_like(marked(html), F.lit(NEWS_TABLE))
-
+    def work(pages: pa.Array) -> pa.Array:
+        return pa.array([news_rows(page.as_py()) is not None for page in pages], pa.bool_())
 
-def _until_closed(name: Column, rest: Column) -> Column:
-    """``rest`` up to the tag that closes the element ``name`` it stands in."""
-    # Every piece but the first opens with a tag of that name.
-    pieces = F.split(rest, F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"[\s/>])")), -1)
+    return F.arrow_udf(work, "boolean")(html)
 
-    def step(state: Column, piece: Column) -> Column:
-        depth = (F.when(F.regexp_like(piece, F.concat(F.lit("(?i)^</"), name, F.lit(r"[\s/>]"))),
-                        state["depth"] - 1)
-                 .when(F.regexp_like(piece, F.concat(F.lit("(?i)^<"), name, F.lit(r"[\s/>]"))),
-                       state["depth"] + 1)
-                 .otherwise(state["depth"]))
-        inside = (state["depth"] > 0) & (depth > 0)
-        return F.struct(F.when(inside, depth).otherwise(F.lit(0)).alias("depth"),
-                        (state["kept"] + inside.cast("int")).alias("kept"))
-
-    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("kept"))
-    return let(pieces, lambda p: F.array_join(
-        F.slice(p, 1, F.aggregate(p, start, step)["kept"]), ""))
-
-
-def news_table(html: Column) -> Column:
-    """Content of the first element with the news-table id; null when absent."""
-    return let(marked(html), lambda m: let(
-        F.regexp_extract(m, NEWS_TABLE, 1),
-        lambda name: F.when(name != "", _until_closed(
-            name, F.regexp_replace(F.regexp_extract(m, NEWS_TABLE, 2), MARKS, "")))))
-
-
-def inner_text(fragment: Column) -> Column:
-    """Text of an HTML fragment: tags removed, entities decoded."""
-    return unescape(F.regexp_replace(fragment, F.lit(TAG), F.lit("")))
 
+def dated_records(html: Column) -> Column:
+    """The records of each page as an array (see ``page_records``)."""
+    def work(pages: pa.Array) -> pa.Array:
+        return pa.array([page_records(page.as_py()) for page in pages], RECORDS)
 
-def table_rows(table_html: Column) -> Column:
-    """Array of the table's ``<tr>`` contents in document order."""
-    return F.regexp_extract_all(table_html, F.lit(TABLE_ROW), F.lit(1))
+    return F.arrow_udf(work, "array<struct<row_idx:int,date_text:string,news_time:string,headline:string>>")(html)
 
 
 def parse_news_date(date_text: Column) -> Column:
     """The date text read as ``MMM-dd-yy``; null when it does not parse."""
     return F.try_to_date(date_text, NEWS_DATE_FORMAT)
-
-
-def dated_records(html: Column) -> Column:
-    """Array of ``struct(row_idx, date_text, news_time, headline)`` for one page.
-
-    Rows are numbered in document order from 0.  Rows lacking a link or a cell are
-    skipped, as are rows whose first cell has no text.  A cell with one piece is a
-    time (``date_text`` null); two or more are a date text and a time.
-    """
-    rows = table_rows(news_table(html))
-    numbered = F.transform(rows, lambda r, i: F.struct(i.alias("row_idx"), r.alias("tr")))
-    linked = F.filter(numbered, lambda x: F.regexp_like(x["tr"], F.lit(HAS_LINK))
-                      & F.regexp_like(x["tr"], F.lit(HAS_CELL)))
-    parsed = F.transform(linked, lambda x: F.struct(
-        x["row_idx"].alias("row_idx"),
-        F.regexp_extract_all(inner_text(F.regexp_extract(x["tr"], FIRST_CELL, 1)),
-                             F.lit(PIECE), F.lit(0)).alias("pieces"),
-        inner_text(F.regexp_extract(x["tr"], FIRST_LINK, 1)).alias("headline")))
-    kept = F.filter(parsed, lambda x: F.size(x["pieces"]) > 0)
-    return F.transform(kept, lambda x: F.struct(
-        x["row_idx"].alias("row_idx"),
-        F.when(F.size(x["pieces"]) >= 2, F.element_at(x["pieces"], 1)).alias("date_text"),
-        F.when(F.size(x["pieces"]) >= 2, F.element_at(x["pieces"], 2))
-        .otherwise(F.element_at(x["pieces"], 1)).alias("news_time"),
-        x["headline"].alias("headline")))
-
-
-def carry_dates(records: Column) -> Column:
-    """Give time-only records the date text of the nearest earlier record with one.
-
-    ``records`` must be a computed value (see ``let``), since it is read once per element.
-    """
-    def carried(x, i):
-        earlier = F.filter(F.slice(records, 1, i + 1), lambda y: y["date_text"].isNotNull())
-        last = F.when(F.size(earlier) > 0, F.element_at(earlier, -1)["date_text"])
-        return F.struct(x["row_idx"].alias("row_idx"),
-                        F.coalesce(x["date_text"], last).alias("date_text"),
-                        x["news_time"].alias("news_time"), x["headline"].alias("headline"))
-
-    return F.transform(records, carried)

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions.binding import let
+from tickerlens import schemas
 from tickerlens.functions.dates import utc_date_of
-from tickerlens.functions.html import carry_dates, dated_records, has_news_table, parse_news_date
+from tickerlens.functions.html import dated_records, has_news_table, parse_news_date
 from tickerlens.functions.text import ticker_of_page_key
 from tickerlens.session import written
+from tickerlens.sources.stores import path_exists
 
 
 def good_status() -> F.Column:
@@ -66,24 +67,46 @@ def page_headlines(pages: DataFrame, keep: tuple[str, ...] = ("ticker",)) -> Dat
 
     Columns: the ``keep`` columns, then ``row_idx, news_date, news_time, headline``.
     """
-    # The records are bound, since carrying dates reads them once per row.
-    rows = let(dated_records(F.col("html")), carry_dates)
-    exploded = pages.select(*keep, F.explode(rows).alias("r"))
+    return headline_rows(pages.select(*keep, dated_records(F.col("html")).alias("rows")), keep)
+
+
+def headline_rows(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The headlines of parsed pages, whose records are in ``rows``, one row each."""
+    exploded = parsed.select(*keep, F.explode("rows").alias("r"))
     return exploded.select(*keep, F.col("r.row_idx").cast("int").alias("row_idx"),
                            parse_news_date(F.col("r.date_text")).alias("news_date"),
                            F.col("r.news_time").alias("news_time"),
                            F.col("r.headline").alias("headline"))
 
 
-def headline_history(pages: DataFrame) -> DataFrame:
+SNAPSHOT = ("ticker", "page_key", "fetched_at")
+
+
+def parse_new_pages(pages: DataFrame, path: str) -> DataFrame:
+    """All good pages parsed, in a store that keeps each page's records once it was read.
+
+    Only pages that the store does not hold are parsed, also if they gave no headlines.
+    """
+    spark = pages.sparkSession
+    good = with_ticker(pages).where(good_status())
+    if path_exists(spark, path):
+        read = spark.read.schema(schemas.PARSED_PAGES).parquet(path).select("page_key", "fetched_at")
+        good = good.join(read, ["page_key", "fetched_at"], "left_anti")
+    (good.select(*SNAPSHOT, dated_records(F.col("html")).alias("rows")).write.mode("append").parquet(path))
+    return spark.read.schema(schemas.PARSED_PAGES).parquet(path)
+
+
+def headline_history(pages: DataFrame, store_path: str | None = None) -> DataFrame:
     """Every distinct headline on any good page, with first sighting and snapshots.
 
     Headline rows are extracted from every good page (no page is shuffled), then
     grouped: first per page snapshot, which folds exact repeated pages together,
-    then per headline.
+    then per headline.  With ``store_path`` pages read by earlier runs are not parsed again.
     """
-    good = with_ticker(pages).where(good_status())
-    rows = page_headlines(good, keep=("ticker", "page_key", "fetched_at"))
+    if store_path:
+        rows = headline_rows(parse_new_pages(pages, store_path), SNAPSHOT)
+    else:
+        rows = page_headlines(with_ticker(pages).where(good_status()), keep=SNAPSHOT)
     key = ["ticker", "news_date", "news_time", "headline"]
     per_snapshot = rows.groupBy(*key, "page_key", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
     return per_snapshot.groupBy(*key).agg(

@@ -35,14 +35,17 @@ def run_headline_extraction(spark, tables_dir, as_of=None, out_path: str | None
     return spark.read.schema(schemas.HEADLINES).parquet(path)
 
 
-def run_headline_history(spark, tables_dir) -> DataFrame:
-    """Every distinct headline of every good snapshot, with first sighting."""
-    return N.headline_history(_pages(spark, tables_dir))
+def run_headline_history(spark, tables_dir, parsed_path: str | None = None) -> DataFrame:
+    """Every distinct headline of every good snapshot, with first sighting.
 
+    With ``parsed_path`` each page is parsed once, whatever number of runs reads it.
+    """
+    return N.headline_history(_pages(spark, tables_dir), parsed_path)
 
-def run_headline_volume(spark, tables_dir) -> DataFrame:
+
+def run_headline_volume(spark, tables_dir, parsed_path: str | None = None) -> DataFrame:
     """Distinct headlines per ticker and day."""
-    return N.headline_volume(N.headline_history(_pages(spark, tables_dir)))
+    return N.headline_volume(N.headline_history(_pages(spark, tables_dir), parsed_path))
 
 
 def run_news_coverage_gaps(spark, tables_dir) -> DataFrame:

@@ -90,3 +90,16 @@ HEADLINES = T.StructType([
     T.StructField("news_time", T.StringType()),
     T.StructField("headline", T.StringType()),
 ])
+
+#: Pages as parsed, one row each: the records of their news tables.
+PARSED_PAGES = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("page_key", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("rows", T.ArrayType(T.StructType([
+        T.StructField("row_idx", T.IntegerType()),
+        T.StructField("date_text", T.StringType()),
+        T.StructField("news_time", T.StringType()),
+        T.StructField("headline", T.StringType()),
+    ]))),
+])
