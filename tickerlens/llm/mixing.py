@@ -66,6 +66,11 @@ def targets(sizes: DataFrame, share: float = SHARE, most: float = MOST,
     return sources.select("source", "source_size", target.alias("target"))
 
 
+def _by_source(rows: DataFrame, name: str) -> DataFrame:
+    """Write a table of one row per source: as one file, which later plans read in one short task."""
+    return written(rows.repartition(1), name)
+
+
 def _length(size: str) -> Column:
     """Binary digits of a number of words: what a document's chance is in proportion to."""
     return F.length(F.bin(size))
@@ -169,16 +174,16 @@ def _draws(sizes: DataFrame, due: DataFrame) -> DataFrame:
     draws = written(ranked.groupBy("source", "u")
                     .agg(F.sum("size").alias("size"), F.max("size").alias("each")), "draws")
     times = draws.groupBy("source").agg(F.max(F.col("size") / F.col("each")).alias("times"))
-    state = written(
+    state = _by_source(
         due.where("rest > 0").alias("s").join(times.alias("t"), F.expr("s.source <=> t.source"))
         .select("s.source", F.col("rest").alias("gap"), "times", F.lit(0.0).alias("start"),
                 F.expr("CAST(array() AS array<struct<start: double, stop: double, most: double>>)").alias("passes"),
                 F.expr("CAST(array() AS array<double>)").alias("closing")), "source-draws")
     while not state.where("start IS NOT NULL").isEmpty():
-        state = written(_pass(draws, state), "source-draws")
-    state = written(_close(draws, state), "source-draws")
+        state = _by_source(_pass(draws, state), "source-draws")
+    state = _by_source(_close(draws, state), "source-draws")
     while not state.where("start IS NOT NULL").isEmpty():
-        state = written(_close(draws, state), "source-draws")
+        state = _by_source(_close(draws, state), "source-draws")
     return state.select("source", "passes", "closing")
 
 
@@ -199,11 +204,11 @@ def mix(docs: DataFrame, share: float = SHARE, most: float = MOST,
     copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     due = (targets(sizes, share, most, weights).withColumn("copies", copies)
            .withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size")))
-    due = chances(sizes, due).checkpoint()
+    due = _by_source(chances(sizes, due), "source-targets")
     # A written table has a known size, so Spark sends a short one to the texts, not they to it.
     path = work_path(docs.sparkSession, "source-plan")
     (due.alias("t").join(_draws(sizes, due).alias("d"), F.expr("t.source <=> d.source"), "left")
-     .select("t.*", "passes", "closing").write.parquet(path))
+     .select("t.*", "passes", "closing").repartition(1).write.parquet(path))
     plan = docs.sparkSession.read.parquet(path)
     return copies_of(sizes, plan), plan
 
