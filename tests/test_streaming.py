@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from tickerlens import schemas
 from tickerlens.operators import news as N
 from tickerlens.plans import mention_jobs as J
 from tickerlens.sources import tables
@@ -58,6 +61,24 @@ def test_daily_counts_survive_restart(spark, sf001, scratch):
     assert _bag(got, cols) == _bag(exp, cols)
 
 
+def test_newer_copies_move_their_counts(spark, sf001, scratch):
+    """Made-up posts: one gets another title, one moves to another day, one to another forum."""
+    day, w = 86_400, "wallstreetbets"
+    first, second = (r.symbol for r in tables.read_assets(spark, sf001).where(
+        "length(symbol) = 4 AND NOT contains(symbol, '.')").select("symbol").distinct().orderBy("symbol").limit(2).collect())
+    landings = [[(1, day, day + 1, w, "a", first, None), (2, day, day + 1, w, "a", first, None),
+                 (3, 5 * day, 5 * day + 1, w, "a", second, None)],
+                [(1, day, day + 9, w, "a", second, None), (2, 2 * day, 2 * day + 9, w, "a", first, None),
+                 (3, 5 * day, 5 * day + 9, "stocks", "a", second, None)], [(1, day, day + 1, w, "a", first, None)]]
+    for rows in landings:
+        spark.createDataFrame(rows, schemas.POSTS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        daily = mentions.daily_mention_counts(spark, f"{scratch}/in", sf001, f"{scratch}/d", f"{scratch}/dc")
+        sliding = mentions.sliding_mention_counts(spark, f"{scratch}/in", sf001, f"{scratch}/s", f"{scratch}/sc")
+    assert _bag(daily, daily.columns) == sorted([(second, dt.date(1970, 1, 2), 1), (first, dt.date(1970, 1, 3), 1)])
+    assert {(r.symbol, r.mention_count) for r in sliding.collect()} == {(first, 1), (second, 1)}
+    assert sliding.count() == 8
+
+
 def test_sliding_windows_match_batch(spark, sf001, scratch):
     landing = _land(tables.read_posts(spark, sf001), "retrieved_utc", f"{scratch}/in", 3)
     got = mentions.sliding_mention_counts(spark, landing, sf001, f"{scratch}/out",

@@ -1,32 +1,34 @@
 """Mention counting over a stream of landed posts.
 
 Posts arrive as files in landing order (by ``retrieved_utc``) and are read with
-``readStream`` and a declared schema.  A post can land several times (re-fetches)
-and long after it was written, so:
-
-* ``post_id`` is de-duplicated with streaming state (``dropDuplicates``), so a
-  re-delivered post counts once whatever batch it lands in;
-* the daily count is a stateful aggregation whose state and progress live in the
-  checkpoint folder, so a restart resumes without losing or double counting;
-* the watermarked variant bounds state by finalising each day once the event-time
-  watermark passes it, and drops posts that arrive later than the allowed lateness.
-
-Each query writes through ``foreachBatch``; the complete-mode sinks overwrite the
-result table with each batch's full answer (idempotent per batch), and the append
-sink writes each batch's finalised rows under its batch id (a replayed batch
-replaces its own output).
+``readStream`` and a declared schema.  A post can land several times, with another title or
+forum, and long after it was written.  So counts have to be corrected, not only added to:
+
+* the daily and the sliding counts keep the latest copy of every post, by day.  Each batch
+  replaces the copies that it brings newer ones of and counts only the days anew that this
+  touches;
+* the touched days are recorded under the batch before anything changes, so a batch that is
+  replayed after a stop counts the same days again;
+* the watermarked variant keeps only open days in streaming state.  It finalises each day once
+  the event-time watermark passes it, and drops posts that arrive later than allowed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlens import schemas
 from tickerlens.functions.dates import utc_date_from_epoch, utc_date_of
 from tickerlens.functions.text import candidate_tokens
 from tickerlens.operators import mentions as M
+from tickerlens.operators import posts as P
+from tickerlens.session import written
 from tickerlens.sources import tables
+from tickerlens.sources.stores import LatestPosts, clear_partitions, path_exists
 
 DEFAULT_FORUM = "wallstreetbets"
 
@@ -56,12 +58,57 @@ def stream_tokens(posts: DataFrame, pattern: str | None, listed: DataFrame,
     return tokens.join(listed, "token", "left_semi").withColumnRenamed("token", "symbol")
 
 
-def _overwrite_sink(path: str):
+#: Copies of posts as the stream keeps them, partitioned by their UTC day.
+KEPT_POSTS = T.StructType([f for f in schemas.POSTS.fields if f.name in (
+    "post_id", "retrieved_utc", "created_utc", "subreddit", "title")] + [T.StructField("run_date", T.DateType())])
+
+
+def _recount_sink(spark: SparkSession, out_path: str, counts: Callable[[DataFrame], DataFrame], schema: T.StructType):
+    """Keep the latest copies and the ``counts`` of the days they lie on.
+
+    ``counts`` turns posts into rows of ``schema``, which has the posts' ``run_date``.
+    """
+    posts = LatestPosts(spark, f"{out_path}_posts", KEPT_POSTS, "run_date")
+    touched_path = f"{out_path}_touched"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        landed = P.with_post_date(P.latest_copies(batch, ["created_utc", "subreddit", "title"]))
+        found, days = posts.changes(landed)
+        if path_exists(spark, touched_path):
+            before = spark.read.schema("day date, batch_id long").parquet(touched_path)
+            days |= {r.day for r in before.where(F.col("batch_id") == batch_id).collect()}
+        if not days:
+            return
+        (spark.createDataFrame([(day, batch_id) for day in days], "day date, batch_id long").coalesce(1)
+         .write.mode("append").parquet(touched_path))
+        posts.apply(found, days)
+        rows = written(counts(posts.read().where(F.col("run_date").isin(list(days)))), "recounted_days")
+        clear_partitions(spark, out_path, schema, "run_date",
+                         days - {r.run_date for r in rows.select("run_date").distinct().collect()})
+        (rows.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_date").parquet(out_path))
+
     return write
 
 
+def _run(posts: DataFrame, sink, checkpoint: str) -> None:
+    """Process all landed files that the checkpoint does not know yet."""
+    (posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+DAILY = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("mention_count", T.LongType()),
+                      T.StructField("run_date", T.DateType())])
+
+#: Counts of a window, by the day of the posts in it.
+SLIDING = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+                        *DAILY.fields])
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _append_by_batch_sink(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -75,16 +122,12 @@ def daily_mention_counts(spark: SparkSession, landing_dir: str, tables_dir: str,
     """Keep per-symbol daily counts current over the post stream; run until the
     landed files are consumed, then return the result table."""
     pattern, listed = _static_inputs(spark, tables_dir)
-    posts = read_post_stream(spark, landing_dir, files_per_batch).dropDuplicates(["post_id"])
-    counts = (stream_tokens(posts, pattern, listed, forum)
-              .groupBy("symbol", "run_date").agg(F.count(F.lit(1)).alias("mention_count")))
-    query = (counts.writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_overwrite_sink(out_path))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out_path).select(
-        "symbol", "run_date", F.col("mention_count").cast("long"))
+
+    def counts(posts: DataFrame) -> DataFrame:
+        return M.daily_counts(stream_tokens(posts, pattern, listed, forum)).select(*DAILY.names)
+
+    _run(read_post_stream(spark, landing_dir, files_per_batch), _recount_sink(spark, out_path, counts, DAILY), checkpoint)
+    return _stored(spark, out_path, DAILY).select("symbol", "run_date", "mention_count")
 
 
 def watermarked_daily_counts(spark: SparkSession, landing_dir: str, tables_dir: str,
@@ -128,16 +171,16 @@ def sliding_mention_counts(spark: SparkSession, landing_dir: str, tables_dir: st
     epoch; a token counts in every window holding its post's creation time.
     """
     pattern, listed = _static_inputs(spark, tables_dir)
-    posts = read_post_stream(spark, landing_dir, files_per_batch).dropDuplicates(["post_id"])
-    tokens = stream_tokens(posts, pattern, listed, forum)
-    counts = (tokens.groupBy(F.window("created_at", width, slide).alias("w"), "symbol")
-              .agg(F.count(F.lit(1)).alias("mention_count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "symbol", "mention_count"))
-    query = (counts.writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_overwrite_sink(out_path))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out_path).select(
-        "window_start", "window_end", "symbol", F.col("mention_count").cast("long"))
+
+    def counts(posts: DataFrame) -> DataFrame:
+        tokens = stream_tokens(posts, pattern, listed, forum)
+        return (tokens.groupBy(F.window("created_at", width, slide).alias("w"), "symbol", "run_date")
+                .agg(F.count(F.lit(1)).alias("mention_count"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "symbol", "mention_count", "run_date"))
+
+    _run(read_post_stream(spark, landing_dir, files_per_batch), _recount_sink(spark, out_path, counts, SLIDING),
+         checkpoint)
+    # A window around midnight has posts of two days.
+    return (_stored(spark, out_path, SLIDING).groupBy("window_start", "window_end", "symbol")
+            .agg(F.sum("mention_count").alias("mention_count")))
