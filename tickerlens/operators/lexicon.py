@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.sources import tables
 
 VALENCE_TOLERANCE = 0.05
 SPREAD_TOLERANCE = 0.0001
@@ -70,3 +71,8 @@ def lexicon_matches(rows: DataFrame, lexicon: DataFrame,
     return looked.groupBy(*keys).agg(
         F.count(v).cast("int").alias("matches"),
         F.coalesce(F.sum(v), F.lit(0.0)).alias("valence_sum"))
+
+
+def load_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lexicon; an entry that disagrees with its own ratings fails the load."""
+    return require_valid(tables.read_lexicon(spark, tables_dir))

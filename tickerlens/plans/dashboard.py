@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.functions.dates import as_date
-from tickerlens.operators.lexicon import require_valid
+from tickerlens.operators.lexicon import load_lexicon
 from tickerlens.plans.mention_jobs import MentionInputs, history_as_mentions, mention_rows, post_day_span
 from tickerlens.plans.reports import DEFAULT_START
 from tickerlens.plans.sentiment_jobs import sentiment_table
@@ -52,7 +52,7 @@ def refresh(spark: SparkSession, tables_dir: str, editions: Editions) -> None:
                   .unionByName(mention_rows(inputs)))
     mentions = editions.write("mentions", stored)
     editions.write("sentiment", sentiment_table(tables.read_news_pages(spark, tables_dir),
-                                                require_valid(tables.read_lexicon(spark, tables_dir)), mentions))
+                                                load_lexicon(spark, tables_dir), mentions))
     editions.publish()
 
 

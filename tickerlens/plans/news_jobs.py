@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlens import schemas
 from tickerlens.operators import news as N
-from tickerlens.operators.lexicon import lexicon_matches
+from tickerlens.operators.lexicon import lexicon_matches, load_lexicon
 from tickerlens.plans.mention_jobs import MentionInputs, calendar_counts
 from tickerlens.session import work_path
 from tickerlens.sources import tables
@@ -62,7 +62,7 @@ def run_page_fetch_status(spark, tables_dir) -> DataFrame:
 def run_lexicon_matches(spark, tables_dir) -> DataFrame:
     """Lexicon coverage per headline of the latest pages."""
     rows = headlines_of_latest_pages(_pages(spark, tables_dir))
-    return lexicon_matches(rows, tables.read_lexicon(spark, tables_dir))
+    return lexicon_matches(rows, load_lexicon(spark, tables_dir))
 
 
 def mentions_vs_news_volume(counts: DataFrame, volume: DataFrame) -> DataFrame:

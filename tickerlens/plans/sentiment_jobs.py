@@ -17,13 +17,13 @@ from tickerlens import schemas
 from tickerlens.functions.dates import as_date, utc_date_of
 from tickerlens.operators import news as N
 from tickerlens.operators import sentiment as S
-from tickerlens.operators.lexicon import require_valid
+from tickerlens.operators.lexicon import load_lexicon
 from tickerlens.plans import reports
 from tickerlens.plans.mention_jobs import (MentionInputs, calendar_counts, listed_tokens, post_day_span,
                                            seed_store, upsert_range)
 from tickerlens.session import work_path, written
 from tickerlens.sources import tables
-from tickerlens.sources.stores import MentionStore, write_sentiment
+from tickerlens.sources.stores import MentionStore, clear_partitions, path_exists, write_sentiment
 
 #: Days of news that count as recent for the sentiment ranking.
 RECENT_DAYS = 7
@@ -61,7 +61,7 @@ def sentiment_table(pages: DataFrame, lexicon: DataFrame, mentions: DataFrame,
 
 
 def _inputs(spark, tables_dir):
-    return (tables.read_news_pages(spark, tables_dir), tables.read_lexicon(spark, tables_dir),
+    return (tables.read_news_pages(spark, tables_dir), load_lexicon(spark, tables_dir),
             tables.read_mention_history(spark, tables_dir))
 
 
@@ -84,7 +84,7 @@ def run_attach_scores(spark, tables_dir) -> DataFrame:
 def run_sentiment_job(spark, tables_dir, as_of=None, store_path: str | None = None):
     """Rebuild the sentiment store for the tracked tickers and read it back."""
     pages, lexicon, history = _inputs(spark, tables_dir)
-    table = sentiment_table(pages, require_valid(lexicon), history, as_of)
+    table = sentiment_table(pages, lexicon, history, as_of)
     path = store_path or work_path(spark, "sentiment_store")
     write_sentiment(table, path)
     return spark.read.schema(schemas.SENTIMENT).parquet(path)
@@ -122,14 +122,22 @@ def run_sentiment_store_history(spark, tables_dir, run_dates=None,
     """
     pages, lexicon, history = _inputs(spark, tables_dir)
     pages = N.with_ticker(pages).withColumn("run_date", utc_date_of(F.col("fetched_at")))
-    if run_dates is not None:
-        pages = pages.where(F.col("run_date").isin([as_date(d) for d in run_dates]))
+    days = pages.select("run_date").distinct()
+    asked = None if run_dates is None else [as_date(d) for d in run_dates]
+    if asked is not None:
+        pages = pages.where(F.col("run_date").isin(asked))
     pages = pages.join(tracked_tickers(history), "ticker", "left_semi")
     latest = N.latest_pages(pages, within=("run_date",))
     rows = written(N.page_headlines(latest, keep=("run_date", "ticker")), "headline_rows")
-    scored = S.attach_compound(rows, S.score_texts(rows, require_valid(lexicon)))
+    scored = S.attach_compound(rows, S.score_texts(rows, lexicon))
     path = store_path or work_path(spark, "sentiment_runs")
-    (S.daily_sentiment(scored, within=("run_date",)).hint("rebalance", "run_date")
+    daily = written(S.daily_sentiment(scored, within=("run_date",)), "run_sentiment")
+    if path_exists(spark, path):
+        # Runs that find no headlines any more lose their old rows.
+        ran = asked if asked is not None else [r.run_date for r in days.collect()]
+        clear_partitions(spark, path, schemas.SENTIMENT_RUNS, "run_date",
+                         set(ran) - {r.run_date for r in daily.select("run_date").distinct().collect()})
+    (daily.hint("rebalance", "run_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(path))
     return (spark.read.schema(schemas.SENTIMENT_RUNS).parquet(path)
@@ -156,7 +164,7 @@ def run_forum_sentiment(spark, tables_dir, clean_posts_path: str | None = None)
     """The forum's own mood per ticker and day, to set beside the news sentiment."""
     inputs = MentionInputs.open(spark, tables_dir, clean_posts_path)
     tokens = listed_tokens(inputs, keep=("post_id", "title", "run_date"))
-    return forum_sentiment(tokens, require_valid(tables.read_lexicon(spark, tables_dir)))
+    return forum_sentiment(tokens, load_lexicon(spark, tables_dir))
 
 
 def sentiment_leaderboard(sentiment: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
@@ -248,10 +256,10 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of, mention_store: st
     store = MentionStore(spark, mention_store)
     inputs = MentionInputs.open(spark, tables_dir, clean_posts_path)
     upsert_range(spark, store, inputs, day, day + _dt.timedelta(days=1))
-    pages, lexicon = tables.read_news_pages(spark, tables_dir), tables.read_lexicon(spark, tables_dir)
+    pages, lexicon = tables.read_news_pages(spark, tables_dir), load_lexicon(spark, tables_dir)
     # The run fetches its pages on its own day, so that whole day counts.
     until = _dt.datetime.combine(as_date(as_of), _dt.time.max, tzinfo=_dt.timezone.utc)
-    table = sentiment_table(pages, require_valid(lexicon), store.read(), until)
+    table = sentiment_table(pages, lexicon, store.read(), until)
     write_sentiment(table, sentiment_store)
     return spark.read.schema(schemas.SENTIMENT).parquet(sentiment_store)
 

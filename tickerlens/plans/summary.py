@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import news as N
 from tickerlens.operators import sentiment as S
+from tickerlens.operators.lexicon import load_lexicon
 from tickerlens.plans import analytics as A
 from tickerlens.plans.mention_jobs import MentionInputs, listed_tokens
 from tickerlens.session import written
@@ -48,4 +49,4 @@ def run_ticker_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = MentionInputs.load(spark, tables_dir)
     reach = A.mention_reach(listed_tokens(inputs, keep=("post_id", "author", "run_date")))
     history = N.headline_history(tables.read_news_pages(spark, tables_dir))
-    return ticker_day_summary(reach, news_days(history, tables.read_lexicon(spark, tables_dir)))
+    return ticker_day_summary(reach, news_days(history, load_lexicon(spark, tables_dir)))
