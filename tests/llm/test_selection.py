@@ -69,7 +69,10 @@ def test_mix_of_odd_and_empty_tables(odd_docs, no_docs):
     assert mixing.mix(no_docs)[0].count() == 0
 
 
-def test_rules_and_trust(spark):
+@pytest.mark.parametrize("frequent", [1000, 6, 1])
+def test_rules_and_trust(spark, monkeypatch, frequent):
+    """All hosts are frequent, two of them, or none."""
+    monkeypatch.setattr(hosttrust, "FREQUENT", frequent)
     page = lambda *to: "".join(f'<a href="https://{h}/x">' for h in to)
     rows = [(1, "http://Good.ORG/a?b", page("liked.net")), (2, "https://bad.com/de/1#x", None),
             (3, "http://liked.net/", page("far.net")), (4, "http://fan.net/", page("bad.com")),
@@ -88,6 +91,29 @@ def test_rules_and_trust(spark):
     assert hosttrust.judge(pages.limit(0), rules).count() == 0
 
 
+def test_trust_equals_the_fixed_point(spark):
+    """Trust along links and distrust against them, solved as linear equations."""
+    checkpoint_root(spark)
+    rng = np.random.default_rng(8)
+    weight = rng.integers(1, 5, (9, 9)) * (rng.random((9, 9)) < 0.3)
+    np.fill_diagonal(weight, 0)
+    weight[3] = 0  # links to nobody
+    edges = [(f"h{a}", f"h{b}", float(weight[a, b])) for a, b in zip(*np.nonzero(weight))]
+    seeds = np.zeros((9, 2))
+    seeds[0], seeds[1], seeds[4] = (0.75, 0), (0.25, 0.5), (0, 0.5)
+    found = hosttrust.spread(
+        spark.createDataFrame(edges, "src string, dst string, weight double"),
+        spark.createDataFrame([(f"h{i}", *map(float, s)) for i, s in enumerate(seeds) if s.any()],
+                              "host string, trust double, distrust double"), damping=0.3, tolerance=1e-6)
+    got = np.zeros((9, 2))
+    for r in found.collect():
+        got[int(r.host[1:])] = r.trust, r.distrust
+    for column, links in enumerate((weight, weight.T)):
+        shares = links / np.maximum(links.sum(axis=1), 1)[:, None]
+        want = np.linalg.solve(np.eye(9) - 0.3 * shares.T, 0.7 * seeds[:, column])
+        assert np.abs(got[:, column] - want).max() < 1e-6
+
+
 def test_forward_backward_equals_plain_recursion():
     rng = np.random.default_rng(0)
     scores, moves = rng.normal(size=(200, 3)) * 3, rng.normal(size=(3, 3))

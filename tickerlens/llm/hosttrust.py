@@ -26,6 +26,9 @@ TOLERANCE = 1e-3
 #: A host is blocked if its distrust is over this many times its trust.
 THRESHOLD = 1.0
 
+#: A host with more than one in so many pages is frequent; so there are fewer frequent hosts than this.
+FREQUENT = 1000
+
 #: Rounds between checkpoints.
 _ROUNDS_PER_JOB = 5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -57,6 +60,18 @@ def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
                 F.struct(F.length("rule").alias("n"), "rule", "rule_path", "rule_verdict")))).alias("rules")))
 
 
+def join_hosts(pages: DataFrame, hosts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """All ``pages`` with the columns of ``hosts``, which has at most one row for a host.
+
+    Pages are dealt out by host, but for those of the ``frequent`` hosts: they would meet in one
+    task, so they stay where they are and the few rows of their hosts are sent to them.
+    """
+    few = F.broadcast(frequent)
+    sent = F.broadcast(hosts.join(few, "host", "left_semi"))
+    return (pages.join(few, "host", "left_semi").join(sent, "host", "left")
+            .unionByName(pages.join(few, "host", "left_anti").join(hosts, "host", "left")))
+
+
 def links(pages: DataFrame) -> DataFrame:
     """Links between hosts and on how many pages each stands: ``src, dst, weight``.
 
@@ -97,14 +112,14 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING,
             .checkpoint())
     sent = seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"),
                         (F.col("distrust") * (1 - damping)).alias("distrust")).checkpoint()
-    scores = sent
-    for round_no in range(1, math.ceil(math.log(tolerance, damping)) + 1):
+    scores, rounds = sent, math.ceil(math.log(tolerance, damping))
+    for round_no in range(1, rounds + 1):
         passed = arcs.join(scores, "host").select(
             F.col("to").alias("host"), (F.col("trust") * F.col("onward") * damping).alias("trust"),
             (F.col("distrust") * F.col("backward") * damping).alias("distrust"))
         scores = (passed.unionByName(sent).groupBy("host")
                   .agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
-        if round_no % _ROUNDS_PER_JOB == 0:
+        if round_no % _ROUNDS_PER_JOB == 0 or round_no == rounds:
             scores = scores.checkpoint()
     return scores
 
@@ -125,9 +140,12 @@ def judge(pages: DataFrame, rules: DataFrame, damping: float = DAMPING, threshol
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
     host, path = host_and_path(F.col("url"))
     named = own.withColumn("host", host).withColumn("path", path)
-    fitting = host_rules(named.select("host").distinct(), rules)
+    hosts = named.groupBy("host").agg(F.count("*").alias("n")).checkpoint()
+    n_pages = hosts.agg(F.sum("n")).first()[0] or 0
+    frequent = hosts.where(F.col("n") * FREQUENT > n_pages).select("host")
+    fitting = host_rules(hosts, rules).checkpoint()
     first = F.get(F.filter("rules", lambda r: F.col("path").startswith(r["rule_path"])), F.lit(0))
-    ruled = (named.select("page_id", "host", "path").join(fitting, "host", "left")
+    ruled = (join_hosts(named.select("page_id", "host", "path"), fitting, frequent)
              .withColumn("found", first)
              .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                      F.col("found.rule_verdict").alias("rule_verdict")).checkpoint())
@@ -139,7 +157,7 @@ def judge(pages: DataFrame, rules: DataFrame, damping: float = DAMPING, threshol
     scores = spread(links(named), seeds, damping)
     trust, distrust = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("trust", "distrust"))
     verdict = F.coalesce("rule_verdict", F.when(distrust > trust * threshold, "block").otherwise("allow"))
-    return (ruled.join(scores, "host", "left")
+    return (join_hosts(ruled, scores, frequent)
             .select("page_id", "host", "path", "rule", verdict.alias("verdict"), trust.alias("trust"),
                     distrust.alias("distrust")))
 
