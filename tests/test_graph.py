@@ -55,3 +55,11 @@ def test_pagerank_matches_power_iteration(spark, pairs):
     got = {row.node: row.rank for row in graph.weighted_pagerank(both).collect()}
     for n in nodes:
         assert got[n] == pytest.approx(r[idx[n]], rel=1e-6)
+
+
+def test_size_estimate_stays_small_over_many_rounds(spark):
+    # Long paths take many rounds of joins; the estimate must not multiply with them.
+    path = spark.range(64).selectExpr("id AS src", "id + 1 AS dst")
+    found = graph.connected_components(path)
+    assert {r.component for r in found.collect()} == {0}
+    assert "E+" not in found._jdf.queryExecution().optimizedPlan().stats().simpleString()

@@ -2,9 +2,9 @@
 
 Both algorithms keep the graph as DataFrames and run one join plus one aggregate
 per round, so rounds are distributed like any other job.  After one or a few rounds the
-current state is checkpointed to the session's checkpoint folder, which cuts the
-lineage (plans stay small) and lets a lost executor recompute from the last
-checkpoint rather than from round zero.
+current state is saved in the session's checkpoint folder, which cuts the lineage (plans
+stay small) and lets a lost executor recompute from the last state rather than from round
+zero.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.session import written
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionByName(
@@ -25,18 +27,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node takes the smallest label among itself and its neighbours, and then the label of the
     node that label names, so that labels travel along paths in ever longer jumps.  It ends
     when no label changes, however many rounds that takes.  Returns ``node, component``.
+
+    The rounds' states are tables, not checkpoints: a checkpoint keeps the estimated size of its
+    plan, whose digits double with every round of joins until they fill the driver's memory.
     """
-    links = _both_ways(edges).distinct().checkpoint()
-    labels = links.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.first("src"), F.min("dst")).alias("label")).checkpoint()
+    links = written(_both_ways(edges).distinct(), "graph-links")
+    labels = written(links.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.first("src"), F.min("dst")).alias("label")), "graph-labels")
     while True:
         offers = (links.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label", F.lit(None).cast("boolean").alias("own")))
         nearest = (labels.withColumn("own", F.lit(True)).unionByName(offers).groupBy("node")
                    .agg(F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")))
         jumps = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        labels = (nearest.join(jumps, "label", "left")
-                  .select("node", F.least("label", "further").alias("label"), "old").checkpoint())
+        labels = written(nearest.join(jumps, "label", "left")
+                         .select("node", F.least("label", "further").alias("label"), "old"), "graph-labels")
         if labels.where("label != old").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
         labels = labels.drop("old")
