@@ -102,3 +102,9 @@ def test_workers_hold_few_pages_at_once(spark, sf001):
     for rows in (N.page_headlines(N.with_ticker(pages)), N.pages_with_news(pages)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" in plan and "Arrow" not in plan
+
+
+def test_pages_are_read_once(spark, sf001):
+    for rows in (N.page_headlines(N.with_ticker(tables.read_news_pages(spark, sf001))),
+                 N.headline_history(tables.read_news_pages(spark, sf001))):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("BatchEvalPython") == 1

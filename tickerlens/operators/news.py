@@ -72,7 +72,8 @@ def page_headlines(pages: DataFrame, keep: tuple[str, ...] = ("ticker",)) -> Dat
 
 def headline_rows(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """The headlines of parsed pages, whose records are in ``rows``, one row each."""
-    exploded = parsed.select(*keep, F.explode("rows").alias("r"))
+    # A plain explode makes Spark filter out empty arrays first, for which it reads each page twice.
+    exploded = parsed.select(*keep, F.explode_outer("rows").alias("r")).where(F.col("r").isNotNull())
     return exploded.select(*keep, F.col("r.row_idx").cast("int").alias("row_idx"),
                            parse_news_date(F.col("r.date_text")).alias("news_date"),
                            F.col("r.news_time").alias("news_time"),
