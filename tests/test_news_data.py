@@ -108,3 +108,8 @@ def test_pages_are_read_once(spark, sf001):
     for rows in (N.page_headlines(N.with_ticker(tables.read_news_pages(spark, sf001))),
                  N.headline_history(tables.read_news_pages(spark, sf001))):
         assert rows._jdf.queryExecution().optimizedPlan().toString().count("BatchEvalPython") == 1
+
+
+def test_news_volume_beside_mentions_reads_pages_once(spark, sf001):
+    plan = news_jobs.run_mentions_vs_news_volume(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
